@@ -49,27 +49,33 @@ def current_deliveries(bars: DataFrame) -> DataFrame:
     """The current delivery per (symbol, trade_date): symbol, trade_date, close, loaded_at.
 
     One hash aggregate on the key with a partial (map-side) step, so repeats
-    collapse before the shuffle.  The close is kept even when unusable.
+    collapse before the shuffle.  ``max_by`` keeps the latest delivery's
+    close even when it is NULL or NaN (deliveries tied on loaded_at are
+    copies), and its fixed-width buffer keeps the aggregate hash-based.
     """
-    latest = F.max(F.struct("loaded_at", "close")).alias("cur")
     return (bars.select("symbol", "trade_date", "loaded_at", "close")
-            .groupBy("symbol", "trade_date").agg(latest)
-            .select("symbol", "trade_date", F.col("cur.close").alias("close"),
-                    F.col("cur.loaded_at").alias("loaded_at")))
+            .groupBy("symbol", "trade_date")
+            .agg(F.max_by("close", "loaded_at").alias("close"),
+                 F.max("loaded_at").alias("loaded_at")))
 
 
 def close_prices(bars: DataFrame, start: dt.date | str | None = None,
                  end: dt.date | str | None = None,
-                 symbols: DataFrame | None = None) -> DataFrame:
+                 symbols: DataFrame | None = None, by_symbol: bool = False) -> DataFrame:
     """Current adjusted close per (symbol, trade_date) with a usable close.
 
     ``start``/``end`` bound trade_date (end exclusive) and are pushed to the
     scan.  ``symbols`` (a one-column DataFrame of wanted symbols) is applied as
-    a semi join before the aggregate.
+    a semi join before the aggregate.  With ``by_symbol`` the bars are
+    hash-partitioned by symbol before the aggregate, so per-symbol windows
+    that follow need no second shuffle (a symbol's bars are bounded by its
+    trading days).
     """
     rows = bars.filter(date_range_filter("trade_date", start, end))
     if symbols is not None:
         rows = rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    if by_symbol:
+        rows = rows.repartition("symbol")
     cur = current_deliveries(rows)
     return cur.filter(usable(F.col("close"))).select("symbol", "trade_date", "close")
 
@@ -116,8 +122,8 @@ def price_delivery_audit(bars: DataFrame, late_days: int = 3) -> DataFrame:
                 .groupBy("symbol", "trade_date")
                 .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("loads"),
                      F.sum("late").alias("late"),
-                     F.max(F.struct("loaded_at", "close")).alias("cur")))
-    priced = usable(F.col("cur.close"))
+                     F.max_by("close", "loaded_at").alias("close")))
+    priced = usable(F.col("close"))
     return (per_date.groupBy("symbol").agg(
         F.sum("rows").alias("deliveries"),
         (F.sum("rows") - F.sum("loads")).alias("repeated"),
