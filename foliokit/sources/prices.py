@@ -66,18 +66,18 @@ def close_prices(bars: DataFrame, start: dt.date | str | None = None,
 
     ``start``/``end`` bound trade_date (end exclusive) and are pushed to the
     scan.  ``symbols`` (a one-column DataFrame of wanted symbols) is applied as
-    a semi join before the aggregate.  With ``by_symbol`` the bars are
-    hash-partitioned by symbol before the aggregate, so per-symbol windows
-    that follow need no second shuffle (a symbol's bars are bounded by its
-    trading days).
+    a semi join before the aggregate.  With ``by_symbol`` the de-duplicated
+    closes are then hash-partitioned by symbol, so per-symbol windows that
+    follow reuse that partitioning.  The raw bars are never shuffled by
+    symbol alone: re-deliveries of a hot symbol would all land in one task,
+    while after the dedupe a symbol holds at most one row per trading day.
     """
     rows = bars.filter(date_range_filter("trade_date", start, end))
     if symbols is not None:
         rows = rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    if by_symbol:
-        rows = rows.repartition("symbol")
     cur = current_deliveries(rows)
-    return cur.filter(usable(F.col("close"))).select("symbol", "trade_date", "close")
+    out = cur.filter(usable(F.col("close"))).select("symbol", "trade_date", "close")
+    return out.repartition("symbol") if by_symbol else out
 
 
 def lookback_prices(prices: DataFrame, as_of: dt.date | str, days: int) -> DataFrame:
