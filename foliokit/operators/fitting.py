@@ -39,14 +39,25 @@ def clipped_weight(num: Column, den: Column) -> Column:
 
 
 def fit_two_returns(aligned: DataFrame, key: str, p: str = "port_ret", a: str = "ret_a",
-                    b: str = "ret_b") -> DataFrame:
-    """Per key: w_a, w_b minimising the variance of p - w_a*a - w_b*b, and n_days."""
+                    b: str = "ret_b", periods_per_year: int = 252) -> DataFrame:
+    """Per key: w_a, w_b minimising the variance of p - w_a*a - w_b*b, n_days and tracking_error.
+
+    One grouped aggregate of population moments (partial aggregation happens
+    before the shuffle).  With x = a - b and y = p - b the residual variance
+    at the fitted w is var(y) - 2 w cov(x, y) + w^2 var(x), so the tracking
+    error needs no second pass over the rows.
+    """
     x = F.col(a) - F.col(b)
     y = F.col(p) - F.col(b)
+    w = F.col("w_a")
+    var = F.col("_vy") - F.lit(2.0) * w * F.col("_cxy") + w * w * F.col("_vx")
     return (aligned.groupBy(key)
             .agg(F.covar_pop(x, y).alias("_cxy"), F.var_pop(x).alias("_vx"),
-                 F.count(F.lit(1)).alias("n_days"))
-            .select(key, clipped_weight(F.col("_cxy"), F.col("_vx")).alias("w_a"), "n_days")
+                 F.var_pop(y).alias("_vy"), F.count(F.lit(1)).alias("n_days"))
+            .withColumn("w_a", clipped_weight(F.col("_cxy"), F.col("_vx")))
+            .select(key, "w_a", "n_days",
+                    F.sqrt(F.lit(float(periods_per_year)) * F.greatest(F.lit(0.0), var))
+                    .alias("tracking_error"))
             .withColumn("w_b", F.lit(1.0) - F.col("w_a")))
 
 
@@ -68,17 +79,21 @@ def tracking_error(aligned: DataFrame, key: str, weights: dict[str, Column],
 
 def fit_two_weights(aligned: DataFrame, key: str, p: str = "weight_p", a: str = "weight_a",
                     b: str = "weight_b") -> DataFrame:
-    """Per key: w_a, w_b minimising sum((p - w_a*a - w_b*b)^2), and that distance."""
+    """Per key: w_a, w_b minimising sum((p - w_a*a - w_b*b)^2), and that distance.
+
+    One grouped aggregate of sums of products; the distance at the fitted w
+    is sum(y^2) - 2 w sum(x y) + w^2 sum(x^2), so no second pass is needed.
+    """
     x = F.col(a) - F.col(b)
     y = F.col(p) - F.col(b)
-    fit = (aligned.groupBy(key)
-           .agg(F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"))
-           .select(key, clipped_weight(F.col("_sxy"), F.col("_sxx")).alias("w_a"))
-           .withColumn("w_b", F.lit(1.0) - F.col("w_a")))
-    resid = F.col(p) - F.col("w_a") * F.col(a) - F.col("w_b") * F.col(b)
-    dist = (aligned.join(fit, key).groupBy(key)
-            .agg(F.sum(resid * resid).alias("distance")))
-    return fit.join(dist, key)
+    w = F.col("w_a")
+    dist = F.col("_syy") - F.lit(2.0) * w * F.col("_sxy") + w * w * F.col("_sxx")
+    return (aligned.groupBy(key)
+            .agg(F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"),
+                 F.sum(y * y).alias("_syy"))
+            .withColumn("w_a", clipped_weight(F.col("_sxy"), F.col("_sxx")))
+            .select(key, "w_a", (F.lit(1.0) - w).alias("w_b"),
+                    F.greatest(F.lit(0.0), dist).alias("distance")))
 
 
 # --- simplex-constrained least squares ------------------------------------------
@@ -136,13 +151,14 @@ def simplex_fit(moments: DataFrame, key: str, n_assets: int, names: Sequence[str
     """Solve the simplex least-squares problem for every row of aggregated moments.
 
     ``moments`` holds the ``_m_i_j`` columns of ``moment_columns`` (index 0 is
-    the portfolio, 1..n the assets).  Returns key and one weight column per
-    name.  The per-row solve is a tiny dense problem, vectorised over an
+    the portfolio, 1..n the assets).  Returns key, one weight column per
+    name and the minimised objective (the residual variance, or sum of
+    squares, at the optimum).  The per-row solve is a tiny dense problem, vectorised over an
     Arrow batch of portfolios.
     """
     m_cols = [f"_m_{i}_{j}" for i, j in
               itertools.combinations_with_replacement(range(n_assets + 1), 2)]
-    schema = ", ".join([f"{key} long"] + [f"{n} double" for n in names])
+    schema = ", ".join([f"{key} long"] + [f"{n} double" for n in names] + ["objective double"])
 
     def solve(batches):
         for pdf in batches:
@@ -154,8 +170,8 @@ def simplex_fit(moments: DataFrame, key: str, n_assets: int, names: Sequence[str
                     v = vals[f"_m_{i}_{j}"]
                     v = 0.0 if v is None or (isinstance(v, float) and np.isnan(v)) else v
                     full[i, j] = full[j, i] = v
-                w, _ = _solve_simplex(full[1:, 1:], full[0, 1:], full[0, 0])
-                rows.append([vals[key], *w.tolist()])
-            yield pd.DataFrame(rows, columns=[key, *names])
+                w, f = _solve_simplex(full[1:, 1:], full[0, 1:], full[0, 0])
+                rows.append([vals[key], *w.tolist(), f])
+            yield pd.DataFrame(rows, columns=[key, *names, "objective"])
 
     return moments.select(key, *m_cols).mapInPandas(solve, schema)

@@ -124,11 +124,8 @@ def aligned_pair(spark: SparkSession, data_dir: str, gaps: str = "ffill",
 
 def fit_report(aligned: DataFrame, key: str = "statement_id") -> DataFrame:
     """w_a, w_b, tracking_error, n_days per key from port_ret, ret_a, ret_b rows."""
-    fit = FT.fit_two_returns(aligned, key)
-    te = FT.tracking_error(aligned.join(fit.select(key, "w_a", "w_b"), key), key,
-                           {"ret_a": F.col("w_a"), "ret_b": F.col("w_b")}, periods_per_year=PERIODS)
-    return fit.select(key, "w_a", "w_b").join(te, key).select(key, "w_a", "w_b",
-                                                              "tracking_error", "n_days")
+    return (FT.fit_two_returns(aligned, key, periods_per_year=PERIODS)
+            .select(key, "w_a", "w_b", "tracking_error", "n_days"))
 
 
 # --- queries -------------------------------------------------------------------
@@ -259,10 +256,11 @@ def multi_benchmark_return_fit(spark: SparkSession, data_dir: str,
     moments = aligned.groupBy("statement_id").agg(
         *FT.moment_columns("port_ret", names, centred=True))
     wnames = [f"w_{b.lower()}" for b in benchmarks]
+    # With centred moments the minimised objective is the residual variance.
     fit = FT.simplex_fit(moments, "statement_id", len(benchmarks), wnames)
-    te = FT.tracking_error(aligned.join(fit, "statement_id"), "statement_id",
-                           {n: F.col(w) for n, w in zip(names, wnames)}, periods_per_year=PERIODS)
-    return fit.join(te.select("statement_id", "tracking_error"), "statement_id")
+    return fit.select("statement_id", *wnames,
+                      F.sqrt(F.lit(float(PERIODS)) * F.greatest(F.lit(0.0), F.col("objective")))
+                      .alias("tracking_error"))
 
 
 def fit_return_blend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,10 +180,7 @@ def multi_index_weight_fit(spark: SparkSession, data_dir: str,
     moments = uni.groupBy("statement_id").agg(
         *FT.moment_columns("weight_p", wcols, centred=False))
     names = [f"w_{ix.lower()}" for ix in indexes]
+    # With plain sums of products the minimised objective is the squared distance.
     fit = FT.simplex_fit(moments, "statement_id", len(indexes), names)
-    resid = F.col("weight_p")
-    for c, n in zip(wcols, names):
-        resid = resid - F.col(n) * F.col(c)
-    dist = (uni.join(fit, "statement_id").groupBy("statement_id")
-            .agg(F.sum(resid * resid).alias("distance")))
-    return fit.join(dist, "statement_id").select("statement_id", *names, "distance")
+    return fit.select("statement_id", *names,
+                      F.greatest(F.lit(0.0), F.col("objective")).alias("distance"))
