@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 NEUTRAL_WEIGHT = 0.5
 
@@ -96,6 +97,22 @@ def fit_two_weights(aligned: DataFrame, key: str, p: str = "weight_p", a: str =
                     F.greatest(F.lit(0.0), dist).alias("distance")))
 
 
+def with_two_weight_fit(aligned: DataFrame, key: str, p: str = "weight_p",
+                        a: str = "weight_a", b: str = "weight_b") -> DataFrame:
+    """``aligned`` with the per-key fitted w_a and w_b of ``fit_two_weights`` on every row.
+
+    The sums are window aggregates over the key, so rows already
+    hash-partitioned by the key get their fit without a join back to a
+    grouped result (and without evaluating ``aligned`` twice).
+    """
+    x = F.col(a) - F.col(b)
+    y = F.col(p) - F.col(b)
+    whole = Window.partitionBy(key)
+    return (aligned.withColumn("w_a", clipped_weight(F.sum(x * y).over(whole),
+                                                     F.sum(x * x).over(whole)))
+            .withColumn("w_b", F.lit(1.0) - F.col("w_a")))
+
+
 # --- simplex-constrained least squares ------------------------------------------
 
 def moment_columns(p: str, assets: Sequence[str], centred: bool) -> list[Column]:

@@ -98,22 +98,25 @@ def _pair(uni: DataFrame) -> DataFrame:
                     "weight_b"))
 
 
-def bands_of(aligned: DataFrame, fit: DataFrame, band: float = BAND) -> DataFrame:
-    """Holding vs fitted blended index weight in percent, with a band label."""
+def bands_of(aligned: DataFrame, band: float = BAND) -> DataFrame:
+    """Holding vs fitted blended index weight in percent, with a band label.
+
+    The two-index fit is computed per statement on the same rows (window
+    sums over the statement), so the universe is built once.
+    """
     sleeve_pct = F.lit(100.0) * F.col("weight_p")
     index_pct = F.lit(100.0) * (F.col("w_a") * F.col("weight_a") + F.col("w_b") * F.col("weight_b"))
     diff = F.col("sleeve_pct") - F.col("index_pct")
     action = (F.when(diff > band, F.lit("OVERWEIGHT")).when(diff < -band, F.lit("UNDERWEIGHT"))
               .otherwise(F.lit("MATCH")))
-    return (aligned.join(fit.select("statement_id", "w_a", "w_b"), "statement_id")
+    return (FT.with_two_weight_fit(aligned, "statement_id")
             .withColumn("sleeve_pct", sleeve_pct).withColumn("index_pct", index_pct)
             .withColumn("diff_pct", diff).withColumn("action", action))
 
 
 def comparison_report(aligned: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` universe rows by holding weight, then rows with neither weight positive dropped."""
-    fit = FT.fit_two_weights(aligned, "statement_id")
-    banded = bands_of(aligned, fit)
+    banded = bands_of(aligned)
     order = Window.partitionBy("statement_id").orderBy(F.col("weight_p").desc(),
                                                         F.col("symbol").asc())
     return (banded.withColumn("rank", F.row_number().over(order).cast("int"))
@@ -146,7 +149,7 @@ def weight_distance(spark: SparkSession, data_dir: str, w_a: float = 0.5,
 def active_weight_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holding vs fitted index weight in percent with an over/match/under label."""
     al = align_weights(spark, data_dir)
-    return bands_of(al, FT.fit_two_weights(al, "statement_id")).select(
+    return bands_of(al).select(
         "statement_id", "symbol", "security", "sleeve_pct", "index_pct", "diff_pct", "action")
 
 
