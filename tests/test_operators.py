@@ -152,3 +152,16 @@ def test_fanout_join_equals_plain_join(spark):
     cols = ["pid", "symbol", "d"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
     assert got.count() == 450 * 3 + 2 * 3
+
+
+def test_window_weight_fit_equals_grouped_fit(spark):
+    rows = [(1, "A", 0.5, 0.4, 0.1), (1, "B", 0.3, 0.1, 0.6), (1, "C", 0.2, 0.5, 0.3),
+            (2, "A", 1.0, 0.2, 0.9), (2, "D", 0.0, 0.8, 0.1), (3, "A", 0.0, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "k long, symbol string, weight_p double, weight_a double, "
+                                     "weight_b double")
+    grouped = {r.k: r.w_a for r in FT.fit_two_weights(df, "k").collect()}
+    windowed = FT.with_two_weight_fit(df, "k").collect()
+    assert len(windowed) == len(rows)
+    for r in windowed:
+        assert math.isclose(r.w_a, grouped[r.k], rel_tol=1e-12, abs_tol=1e-15)
+        assert math.isclose(r.w_a + r.w_b, 1.0)
