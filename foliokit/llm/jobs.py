@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliokit.llm import compression_classifier, quality_rules
+from foliokit.llm import compression_classifier, ngram_join, quality_rules, source_mixing
 from foliokit.llm.storage import saved
 from foliokit.sources.tables import read_table
 
@@ -39,3 +39,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (_fold(4) == 2).alias("held_out"),
         compression_classifier.score(F.col("text"), model).alias("score")).withColumn(
             "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class of every document and how many others it is linked to."""
+    return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents repeated so that small sources weigh more, in random order."""
+    return source_mixing.mix(read_table(spark, data_dir, "documents"), copy="copy_no")
