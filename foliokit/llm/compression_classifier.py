@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 #: piece that is compressed: short, so that the dictionary counts throughout a
 #: long text.
 SAMPLE_CHARS, PIECE_BYTES = 2_000, 4_096
-#: Pieces of either label that a dictionary is built from, at most.
-MAX_PIECES = 8_000
-#: Labelled texts that the curve is fitted on, at most.
-MAX_CURVE_TEXTS = 4_000
+#: Texts of either label that the model is fitted on, and pieces of those that
+#: a dictionary is built from, at most.
+MAX_TEXTS, MAX_PIECES = 5_000, 8_000
 DICTIONARY_BYTES = 256_000
 #: Characters of a text that counts as half short.
 SHORT_CHARS = 50
@@ -96,23 +95,26 @@ def _dictionary(pieces: list[str]) -> bytes:
         return b"\n".join(data)[-DICTIONARY_BYTES:] or b"\n"
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Learn from `text` and `good` (1 or 0); rows with a null in either are left out.
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from the `text` of documents and the `good` (1 or 0) of their labels.
 
-    Bounded samples suffice: MAX_PIECES pieces of either label and
-    MAX_CURVE_TEXTS texts, drawn evenly by hash from all labelled rows.  Two
-    thirds of the texts serve the dictionaries, the others the curve.
+    Both have a doc_id.  A bounded sample suffices: MAX_TEXTS of either label,
+    drawn evenly by hash from all labels.  Two thirds of the texts serve the
+    dictionaries, the others the curve.  Null and empty texts and labels other
+    than 1 and 0 are left out.
     """
-    rows = labelled.where("text IS NOT NULL AND text != '' AND good IN (0, 1)").select("text", "good")
-    for_curve = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)) == 0
+    known = labels.where("doc_id IS NOT NULL").select("doc_id", "good")
+    drawn = [known.where(F.col("good") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TEXTS)
+             for label in (1, 0)]
+    rows = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    for_curve = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(SAMPLE_CHARS))
     pieces = rows.where(~for_curve).select("good", F.explode(F.transform(
         starts, lambda i: F.substr("text", i, F.lit(SAMPLE_CHARS)))).alias("piece"))
-    good, bad = ([x.piece for x in pieces.where(F.col("good") == label).orderBy(F.xxhash64("piece"), "piece")
-                  .limit(MAX_PIECES).collect()] for label in (1, 0))
-    good, bad = _dictionary(good), _dictionary(bad)
-    drawn = rows.where(for_curve).orderBy(F.xxhash64("text", F.lit(2)), "text", "good").limit(MAX_CURVE_TEXTS)
-    curve = drawn.select("good", _shrunk(F.col("text"), good, bad).alias("x"), _brevity(F.col("text")).alias("b"))
+    good, bad = (_dictionary([x.piece for x in pieces.where(F.col("good") == label).orderBy(
+        F.xxhash64("piece"), "piece").limit(MAX_PIECES).collect()]) for label in (1, 0))
+    curve = rows.where(for_curve).select(
+        "good", _shrunk(F.col("text"), good, bad).alias("x"), _brevity(F.col("text")).alias("b"))
     curve = curve.select("good", "x.gain", "x.size", "b").toPandas().to_numpy(float)
     if not len(curve):
         return Model(good, bad, (0.0, 0.0, 0.0, 0.0), 0.5)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliokit.llm import compression_classifier, ngram_join, quality_rules, source_mixing
+from foliokit.llm import compression_classifier, ngram_join, quality_rules, sentence_pieces, source_mixing
 from foliokit.llm.storage import saved
 from foliokit.sources.tables import read_table
 
@@ -28,8 +31,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_quality(spark: SparkSession, data_dir: str) -> compression_classifier.Model:
     """The quality model of all labelled documents outside the held-out fold."""
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
-    return compression_classifier.fit(docs.where(_fold(4) != 2).join(
-        labels.select("doc_id", F.col("quality").alias("good")), "doc_id").select("text", "good"))
+    return compression_classifier.fit(docs, labels.where(_fold(4) != 2).select("doc_id", F.col("quality").alias("good")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +51,16 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents repeated so that small sources weigh more, in random order."""
     return source_mixing.mix(read_table(spark, data_dir, "documents"), copy="copy_no")
+
+
+def piece_model() -> bytes:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text again."""
+    model = piece_model()
+    pieces = read_table(spark, data_dir, "documents").withColumn("pieces", sentence_pieces.encode(F.col("text"), model))
+    return pieces.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
+                         sentence_pieces.decode(F.col("pieces"), model).eqNullSafe(F.col("text")).alias("restored"))

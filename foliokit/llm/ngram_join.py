@@ -219,9 +219,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     `class_id` is the smallest doc_id that the document is linked to, directly
     or through others; `n_links` counts the other documents that it is itself
     linked to, equal copies included.  A document without words (null, empty or
-    white space) is alone in its class.  Repeated rows count as copies.
+    white space) is alone in its class.  Repeated rows count as copies; a
+    doc_id must not name different texts.  Rows without a doc_id are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = saved(docs.mapInArrow(_signed, "doc_id long, hash1 long, hash2 long, minhash binary"), "minhash")
     texts = saved(signed.groupBy("hash1", "hash2").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("minhash").alias("minhash")), "texts")
@@ -261,6 +262,15 @@ def _by_task(rows: DataFrame) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate class, the one with the smallest doc_id."""
+    """One document of each near-duplicate class, the one with the smallest doc_id.
+
+    Rows without a doc_id stay.  Of repeated rows one stays.
+    """
     others = saved(near_duplicates(docs).where("class_id != doc_id").select("doc_id").distinct(), "near-copies")
-    return join_small(docs, others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    kept = join_small(docs, others, "doc_id", "left_anti").select(docs.columns)
+    repeated = saved(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"),
+                     "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    return join_small(kept, repeated, "doc_id", "left_anti").select(docs.columns).union(
+        join_small(kept, repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))

@@ -72,6 +72,21 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         row = end
 
 
+def prefix_hashes(data: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Running hashes of the bytes, from which hash_spans() takes those of any span."""
+    n = len(data)
+    powers, inverse = (_POWERS[b] if n <= SLICE_BYTES else _powers(b, n) for b in (_BASE, _INVERSE))
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum((_FOLDED if fold_case else _LETTERS)[data] * powers[:n], out=total[1:])
+    return total, inverse
+
+
+def hash_spans(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the spans; equal bytes have equal hashes wherever they stand."""
+    total, inverse = sums
+    return mix((total[ends] - total[starts]) * inverse[starts])
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
     """Bounds and hashes of all words; `fold_case` hashes A-Z as a-z."""
     n = len(data)
@@ -81,8 +96,5 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
-    powers, inverse = (_POWERS[b] if n <= SLICE_BYTES else _powers(b, n) for b in (_BASE, _INVERSE))
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _LETTERS)[data] * powers[:n], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
+    hashes = hash_spans(prefix_hashes(data, fold_case), starts, ends)
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
