@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliokit.llm import compression_classifier, ngram_join, quality_rules, sentence_pieces, source_mixing
+from foliokit.llm import compression_classifier, log_bilinear, nearest_vectors, ngram_join, quality_rules, sentence_pieces, source_mixing
 from foliokit.llm.storage import saved
 from foliokit.sources.tables import read_table
 
@@ -64,3 +64,18 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = read_table(spark, data_dir, "documents").withColumn("pieces", sentence_pieces.encode(F.col("text"), model))
     return pieces.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
                          sentence_pieces.decode(F.col("pieces"), model).eqNullSafe(F.col("text")).alias("restored"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model that has not seen one fold."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(5) == 1)
+    training = docs.where(~F.col("held_out"))
+    table, counts = log_bilinear.count_tokens(training)
+    values = log_bilinear.train(training, counts)
+    return log_bilinear.score(docs, table, counts, values, F.col("doc_id"), F.col("held_out"))
