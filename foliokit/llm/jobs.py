@@ -60,10 +60,9 @@ def piece_model() -> bytes:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text again."""
-    model = piece_model()
-    pieces = read_table(spark, data_dir, "documents").withColumn("pieces", sentence_pieces.encode(F.col("text"), model))
-    return pieces.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                         sentence_pieces.decode(F.col("pieces"), model).eqNullSafe(F.col("text")).alias("restored"))
+    found = sentence_pieces.encode(F.col("text"), piece_model(), check=True)
+    return read_table(spark, data_dir, "documents").select("doc_id", found.alias("x")).select(
+        "doc_id", "x.pieces", F.size("x.pieces").alias("n_pieces"), "x.restored")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from foliokit.llm.words import hash_spans, prefix_hashes, text_slices
 
 #: Distinct words whose pieces a Python worker remembers, about 50 bytes each.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 #: Score of a character without a piece, below the worst piece.
 UNKNOWN_PENALTY = 10.0
 NEVER = np.iinfo(np.int32).max
@@ -282,44 +282,68 @@ def _encoder(vocabulary: Vocabulary) -> Encoder:
     return _ENCODERS[name]
 
 
-def encode(text: Column, model: bytes) -> Column:
-    """Piece ids of each text as an array; null for a null text, empty for an empty one."""
+class Decoder:
+    """Turns arrays of ids back into UTF-8 text."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.pool = np.frombuffer(b"".join(vocabulary.text), np.uint8)
+        self.n = np.array([*map(len, vocabulary.text), 0])
+        self.first = np.concatenate([[0], np.cumsum(self.n[:-1])])
+        self.prefix = vocabulary.prefix
+
+    def decode(self, ids: np.ndarray, first: np.ndarray) -> Iterator[bytes]:
+        """Text i has the ids from first[i] to first[i + 1].  Ids that no piece has are skipped."""
+        ids = np.where((ids < 0) | (ids >= len(self.n) - 1), len(self.n) - 1, ids)
+        data = self.pool[_ragged(self.first[ids], self.n[ids])].tobytes()
+        ends = np.concatenate([[0], np.cumsum(self.n[ids])])[first].tolist()
+        for start, end in zip(ends, ends[1:], strict=False):
+            yield data[start + (self.prefix and data[start : min(end, start + 1)] == b" ") : end]
+
+
+def _lists(parts: list[np.ndarray], ends: list[np.ndarray], nulls: pa.Array | None) -> pa.ListArray:
+    first = pa.array(np.concatenate(ends).astype(np.int32))
+    return pa.ListArray.from_arrays(first, pa.array(np.concatenate(parts)), mask=nulls)
+
+
+def encode(text: Column, model: bytes, check: bool = False) -> Column:
+    """Piece ids of each text as an array; null for a null text, empty for an empty one.
+
+    With `check` the ids are decoded at once, and the result is a struct of
+    `pieces` and `restored`, which says whether that gave the exact text.
+    """
     vocabulary = read_vocabulary(model)
 
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(vocabulary)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _encoder(vocabulary), Decoder(vocabulary)
         for texts in batches:
-            parts, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+            parts, ends, restored = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
             for _, data, offsets in text_slices(texts):
-                found, first = encoder.encode(data, offsets)
-                parts.append(found)
+                ids, first = encoder.encode(data, offsets)
+                parts.append(ids)
                 ends.append(first[1:] + ends[-1][-1])
-            yield pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(parts)),
-                                           mask=texts.is_null() if texts.null_count else None)
+                if check:
+                    own, at = data.tobytes(), offsets.tolist()
+                    restored += [x == own[a:b] for x, a, b in zip(decoder.decode(ids, first), at, at[1:], strict=False)]
+            pieces = _lists(parts, ends, texts.is_null() if texts.null_count else None)
+            yield pa.StructArray.from_arrays([pieces, pa.array(restored, pa.bool_())], ["pieces", "restored"]) if check else pieces
 
-    return ids(text)
+    encoded.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(encoded, "pieces array<int>, restored boolean" if check else "array<int>")(text)
 
 
 def decode(ids: Column, model: bytes) -> Column:
-    """Text of each array of ids.  Unknown and null ids have no text; bytes that are no text become U+FFFD."""
+    """Text of each array of ids.  Null ids and those that no piece has are skipped;
+    bytes that are no text become U+FFFD."""
     vocabulary = read_vocabulary(model)._replace(merges=None)
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pool = np.frombuffer(b"".join(vocabulary.text), np.uint8)
-        n = np.array([*map(len, vocabulary.text), 0])
-        first = np.concatenate([[0], np.cumsum(n[:-1])])
+        decoder = Decoder(vocabulary)
         for arrays in batches:
-            out: list[str | None] = []
-            for i in range(len(arrays)):
-                if not arrays[i].is_valid:
-                    out.append(None)
-                    continue
-                own = arrays[i].values.fill_null(-1).to_numpy(zero_copy_only=False)
-                own = np.where((own < 0) | (own >= len(n) - 1), len(n) - 1, own)
-                text = pool[_ragged(first[own], n[own])].tobytes()
-                out.append(text[vocabulary.prefix and text[:1] == b" " :].decode("utf-8", "replace"))
-            yield pa.array(out, pa.string())
+            n = arrays.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            own = arrays.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+            found = decoder.decode(own, np.concatenate([[0], np.cumsum(n)]))
+            yield pa.array([x.decode("utf-8", "replace") if valid else None for x, valid in zip(
+                found, arrays.is_valid().to_pylist(), strict=True)], pa.string())
 
     return texts(ids)
