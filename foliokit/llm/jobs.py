@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliokit.llm import compression_classifier, log_bilinear, nearest_vectors, ngram_join, quality_rules, sentence_pieces, source_mixing
+from foliokit.llm import compression_classifier, log_bilinear, nearest_vectors, ngram_join, page_wrappers, quality_rules, sentence_pieces, source_mixing
 from foliokit.llm.storage import saved
 from foliokit.sources.tables import read_table
 
@@ -78,3 +78,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     table, counts = log_bilinear.count_tokens(training)
     values = log_bilinear.train(training, counts)
     return log_bilinear.score(docs, table, counts, values, F.col("doc_id"), F.col("held_out"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    return page_wrappers.main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
