@@ -150,4 +150,5 @@ def judge(docs: DataFrame, measured: str, kept: str = "kept") -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with the columns they came with."""
     m, kept = free_name(docs, "measured"), free_name(docs, "kept")
-    return judge(docs.withColumn(m, measures(F.col("text"))), m, kept).where(F.col(kept)).drop(m, kept)
+    measured = saved(docs.withColumn(m, measures(F.col("text"))), "measured-documents")
+    return judge(measured, m, kept).where(F.col(kept)).drop(m, kept)
