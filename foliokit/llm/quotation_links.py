@@ -59,16 +59,15 @@ def link(messages: DataFrame) -> DataFrame:
                                      F.when(F.col("by_hash0") < F.col("message_id"), F.col("by_hash0"))).alias("answers"))
     linked = saved(parts.select("message_id", "text").join(answers, "message_id", "left"), "answers")
 
-    # Each pass doubles the distance that a message has been followed up.
-    steps = saved(linked.select("message_id", F.coalesce("answers", "message_id").alias("up"),
-                                F.col("answers").isNotNull().cast("int").alias("place")), "reply-steps")
-    while not steps.where("place > 0").isEmpty():
-        above = steps.select(F.col("message_id").alias("up"), F.col("up").alias("further"), F.col("place").alias("more"))
-        longer = saved(steps.join(above, "up").select("message_id", F.col("further").alias("up"),
-                                                      (F.col("place") + F.col("more")).alias("place")), "reply-steps")
-        same = longer.agg(F.sum("place")).first() == steps.agg(F.sum("place")).first()
-        steps = longer
-        if same:
-            break
+    # Each pass doubles the distance that a message has been followed up.  Only
+    # messages that have not reached a start are followed further.
+    up, place = F.coalesce("answers", "message_id").alias("up"), F.col("answers").isNotNull().cast("int").alias("place")
+    steps = saved(linked.select("message_id", up, place, F.col("answers").isNull().alias("done")), "reply-steps")
+    while not steps.where("NOT done").isEmpty():
+        above = steps.select(F.col("message_id").alias("at"), F.col("up").alias("further"), F.col("place").alias("more"),
+                             F.col("done").alias("ends"))
+        longer = steps.where("NOT done").join(above, F.col("up") == F.col("at")).select(
+            "message_id", F.col("further").alias("up"), (F.col("place") + F.col("more")).alias("place"), F.col("ends").alias("done"))
+        steps = saved(steps.where("done").union(longer), "reply-steps")
     return linked.join(steps, "message_id").select(
         F.col("up").alias("conversation_id"), "place", "message_id", "answers", "text")
