@@ -67,7 +67,8 @@ def align_returns(weights: DataFrame, prices: DataFrame, benchmarks: Sequence[st
     """One row per (statement, aligned date) with both gap policies.
 
     Columns: statement_id, trade_date, port_ffill, port_none and, per
-    benchmark b, ret_<b>_ffill and ret_<b>_none.  ``statements`` lists the
+    benchmark b, ret_<b>_ffill and ret_<b>_none; n_returns_none counts the
+    returns that exist without filling gaps.  ``statements`` lists the
     statements to align (default: those with priced weights).
     """
     ids = (statements if statements is not None
@@ -85,6 +86,7 @@ def align_returns(weights: DataFrame, prices: DataFrame, benchmarks: Sequence[st
     sums = [F.sum(F.when(F.col("role") == 0, F.col("weight") * r0)).alias("p")]
     sums += [F.sum(F.when(F.col("role") == i + 1, r0)).alias(f"b{i}")
              for i in range(len(benchmarks))]
+    sums.append(F.count("r").alias("n_returns"))
     # Partial sums per (statement, date, previous own date): the no-fill
     # policy keeps only legs whose previous price is the statement's previous
     # calendar date, found with a range frame over the calendar.
@@ -94,7 +96,8 @@ def align_returns(weights: DataFrame, prices: DataFrame, benchmarks: Sequence[st
     cells = cells.withColumn("prev_cal", F.max("trade_date").over(before))
     adjacent = F.col("prev_date") == F.col("prev_cal")
     out = [F.coalesce(F.sum("p"), F.lit(0.0)).alias("port_ffill"),
-           F.coalesce(F.sum(F.when(adjacent, F.col("p"))), F.lit(0.0)).alias("port_none")]
+           F.coalesce(F.sum(F.when(adjacent, F.col("p"))), F.lit(0.0)).alias("port_none"),
+           F.coalesce(F.sum(F.when(adjacent, F.col("n_returns"))), F.lit(0)).alias("n_returns_none")]
     for i, name in enumerate(role_columns(benchmarks)):
         out.append(F.coalesce(F.sum(f"b{i}"), F.lit(0.0)).alias(f"{name}_ffill"))
         out.append(F.coalesce(F.sum(F.when(adjacent, F.col(f"b{i}"))), F.lit(0.0))
@@ -107,6 +110,8 @@ def policy_view(aligned: DataFrame, benchmarks: Sequence[str], gaps: str) -> Dat
     """statement_id, trade_date, port_ret and one return column per benchmark."""
     suffix = {"ffill": "_ffill", "none": "_none"}[gaps]
     names = role_columns(benchmarks)
+    if gaps == "none":
+        aligned = aligned.filter("n_returns_none > 0")
     return aligned.select("statement_id", "trade_date",
                           F.col(f"port{suffix}").alias("port_ret"),
                           *[F.col(f"{n}{suffix}").alias(n) for n in names])

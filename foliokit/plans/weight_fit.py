@@ -1,18 +1,17 @@
 """Weight fit: which blend of index weights best matches a sleeve's stock weights.
 
 A statement's comparison universe is its held stock symbols plus every
-member of the compared indexes.  Index constituent lists are small, fixed
-reference data (one snapshot per index, a few hundred members at most), so
-they are read once with a size check and attached to each statement as a
-literal array; held symbols come from the statement's own lots.  All
-per-statement steps run on one hash partitioning by statement_id.
+member of the compared indexes.  The constituent lists are gathered into a
+single row, which is joined to every statement; held symbols come from the
+statement's own lots.  All per-statement steps run on one hash partitioning by
+statement_id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,33 +26,15 @@ MULTI_INDEXES = ("LC30", "TQ25", "DV20")
 CONSTITUENT_LABEL = "--- INDEX CONSTITUENT ---"
 BAND = 0.5  # percentage points
 TOP_K = 40
-# Largest constituent list accepted as a literal; larger indexes need a join plan.
-MAX_MEMBERS = 5000
 
 
-def index_members(index_weights: DataFrame, indexes: Sequence[str],
-                  max_members: int = MAX_MEMBERS) -> list[tuple]:
-    """(symbol, weight per index...) for the union of the indexes' members.
-
-    Reads the constituent rows after checking that there are at most
-    ``max_members`` of them.
-    """
+def index_members(index_weights: DataFrame, indexes: Sequence[str]) -> DataFrame:
+    """One row whose ``members`` array holds (symbol, w0, w1, ...) of all members of the indexes."""
     wanted = index_weights.filter(F.col("index_id").isin(*indexes))
-    pivot = wanted.groupBy("symbol").agg(*[
+    by_symbol = wanted.groupBy("symbol").agg(*[
         F.coalesce(F.max(F.when(F.col("index_id") == ix, F.col("weight"))), F.lit(0.0))
         .alias(f"w{i}") for i, ix in enumerate(indexes)])
-    rows = pivot.limit(max_members + 1).collect()
-    if len(rows) > max_members:
-        raise ValueError(f"more than {max_members} index members; not a small dimension")
-    return sorted(tuple(r) for r in rows)
-
-
-def member_array(members: list[tuple], n_indexes: int) -> Column:
-    """Literal array of structs (symbol, w0, w1, ...) for the member list."""
-    return F.array(*[
-        F.struct(F.lit(m[0]).alias("symbol"),
-                 *[F.lit(float(m[i + 1])).alias(f"w{i}") for i in range(n_indexes)])
-        for m in members])
+    return by_symbol.agg(F.collect_list(F.struct(*by_symbol.columns)).alias("members"))
 
 
 def comparison_universe(lots: DataFrame, index_weights: DataFrame, indexes: Sequence[str],
@@ -64,14 +45,13 @@ def comparison_universe(lots: DataFrame, index_weights: DataFrame, indexes: Sequ
     weight_sum with ``use_sum``) for held symbols and 0 otherwise.
     """
     members = index_members(index_weights, indexes)
-    n = len(indexes)
-    wcols = [f"w{i}" for i in range(n)]
+    wcols = [f"w{i}" for i in range(len(indexes))]
     weight_p = F.col("weight_sum") if use_sum else F.col("weight_last")
     held = lots.select("statement_id", "symbol", "security", F.lit(True).alias("held"),
                        weight_p.alias("weight_p"),
                        *[F.lit(None).cast("double").alias(c) for c in wcols])
     ids = lots.select("statement_id").distinct()
-    listed = (ids.select("statement_id", F.explode(member_array(members, n)).alias("m"))
+    listed = (ids.join(F.broadcast(members)).select("statement_id", F.explode("members").alias("m"))
               .select("statement_id", F.col("m.symbol").alias("symbol"),
                       F.lit(None).cast("string").alias("security"), F.lit(False).alias("held"),
                       F.lit(0.0).alias("weight_p"), *[F.col(f"m.{c}").alias(c) for c in wcols]))
