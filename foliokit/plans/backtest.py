@@ -10,6 +10,7 @@ several of them can persist it once (``BacktestInputs.returns``).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from foliokit.operators import returns as R
 from foliokit.operators import tax as T
 from foliokit.sources.models import model_portfolio_load
 from foliokit.sources.prices import close_prices
+from foliokit.session import new_run_dir, shared_dir
+from foliokit.sources.store import snapshot_rows, stored_or_written
 from foliokit.sources.tables import read_table
 
 AS_OF = dt.date(2026, 4, 17)
@@ -71,9 +74,13 @@ def tax_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- queries -----------------------------------------------------------------
 
-def model_portfolio_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allocation rows: portfolio_id, portfolio_name, symbol, weight."""
-    return allocations(spark, data_dir)
+def model_portfolio_load_query(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the allocations and the quarantined portfolios; returns the allocations read back."""
+    out = out_dir or new_run_dir(spark, "model_portfolios")
+    good, bad = model_portfolio_load(read_table(spark, data_dir, "model_portfolios"))
+    good.write.parquet(f"{out}/allocations")
+    bad.write.parquet(f"{out}/quarantine")
+    return spark.read.schema(good.schema).parquet(f"{out}/allocations")
 
 
 def covered_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,3 +198,36 @@ def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     names = read_table(spark, data_dir, "model_portfolios").select("portfolio_id",
                                                                    "portfolio_name")
     return format_aftertax_report(backtest_aftertax_report(spark, data_dir), names)
+
+
+def backtest_from_store(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 12, 31),
+                        path: str | None = None) -> DataFrame:
+    """After-tax report from the prices that were known on ``as_of`` and saved then.
+
+    The first run for a day saves the prices; later runs read them again, so
+    corrections that arrive afterwards change nothing.
+    """
+    of = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+    known = read_table(spark, data_dir, "daily_bars").filter(
+        F.col("loaded_at") < F.lit(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)))
+    store = stored_or_written(spark, path or f"{shared_dir(spark)}/foliokit/known_prices/{as_of}-{of}",
+                              snapshot_rows(known))
+    alloc = allocations(spark, data_dir)
+    start = as_of - dt.timedelta(days=LOOKBACK_DAYS)
+    prices = store.filter((F.col("trade_date") >= F.lit(start)) & (F.col("trade_date") < F.lit(as_of))).join(
+        alloc.select("symbol").distinct(), "symbol", "left_semi").select("symbol", "trade_date", "close")
+    returns = R.portfolio_daily_returns(alloc, prices)
+    last = returns.groupBy("portfolio_id").agg(F.max("trade_date").alias("last_price_date"))
+    return last.join(aftertax_report(returns, drag(spark, data_dir), as_of), "portfolio_id")
+
+
+def scenario_tax_drag_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each model portfolio's annual tax drag every asset class brings."""
+    lookup = tax_lookup(spark, data_dir)
+    taxed = F.col("weight") * F.col("income_yield") * F.col("tax_rate")
+    unknown = F.max((F.col("income_yield").isNull() | F.col("tax_rate").isNull()).cast("int")) == 1
+    classes = lookup.groupBy("portfolio_id", "asset_class").agg(
+        F.sum("weight").alias("weight"), F.when(~unknown, F.sum(taxed)).alias("class_drag"))
+    return classes.join(T.tax_drag(lookup), "portfolio_id").select(
+        "portfolio_id", "asset_class", "weight", "class_drag",
+        (F.col("class_drag") / F.nullif("tax_drag", F.lit(0.0))).alias("drag_share"))

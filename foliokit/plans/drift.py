@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 from foliokit.operators.joins import fanout_join
 from foliokit.plans.statements import sleeve
 from foliokit.sources.prices import close_prices
+from foliokit.functions.fmt import format_percent, format_signed_percent, format_text
 from foliokit.sources.tables import read_table
 
 WINDOW_START = dt.date(2025, 10, 16)
@@ -104,3 +105,14 @@ def drift_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_report(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Every statement's ``k`` largest stock lines by current weight, with drift."""
     return top_current_weights(drift_positions(spark, data_dir), k)
+
+
+def drift_report_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift report as text: names cut to width, shares and returns as percentages."""
+    even = lambda name: F.when(F.abs(name) < 1e-12, F.lit(0.0)).otherwise(F.col(name))
+    return drift_report(spark, data_dir).select(
+        "statement_id", "rank", format_text(F.col("security"), 45).alias("security"), "symbol",
+        format_percent(even("weight_then")).alias("weight_then"),
+        format_percent(even("weight_now")).alias("weight_now"),
+        format_signed_percent(even("drift")).alias("drift"),
+        format_signed_percent(even("holding_return"), 1).alias("holding_return"))

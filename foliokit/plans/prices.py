@@ -40,7 +40,7 @@ def price_delivery_audit(spark: SparkSession, data_dir: str, late_days: int = LA
 
 def store_path(spark: SparkSession) -> str:
     """The price store's folder under the shared folder."""
-    return f"{shared_dir(spark)}/foliokit/price_store"
+    return f"{shared_dir(spark)}/foliokit/price_snapshots"
 
 
 def price_store_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

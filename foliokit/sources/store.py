@@ -1,6 +1,6 @@
 """A stored price snapshot: writing it, auditing its freshness, refreshing it.
 
-The store is a Parquet folder partitioned by the trade date's year.  Each row
+The store is a Parquet folder partitioned by snapshot and the trade date's year.  Each row
 carries ``loaded_on``, the UTC date of the delivery it came from, so a later
 run can tell how current the stored prices are without asking the source.
 """
@@ -8,6 +8,7 @@ run can tell how current the stored prices are without asking the source.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,34 +29,34 @@ def snapshot_rows(bars: DataFrame) -> DataFrame:
                     F.year("trade_date").alias("year")))
 
 
-def _check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite a folder that holds something other than a price store."""
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        return  # nothing there yet
-    if not set(STORE_COLUMNS) <= set(existing.columns):
-        raise ValueError(f"{path} holds a table that is not a price store; not replacing it")
-
-
 def write_store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the snapshot at ``path`` with ``rows``; returns the rows read back.
+    """Store ``rows`` as the newest snapshot under ``path``; returns them read back.
 
-    Rows are hash-partitioned by year before the write so each year folder is
-    written by few tasks (few files), and the whole folder is overwritten, so
-    no row of an earlier snapshot survives.
+    A snapshot counts from the moment its write is complete, so a failed one
+    leaves the last in force, and readers see no row of an earlier one.  Years
+    with many rows are written by several tasks.
     """
-    spark = rows.sparkSession
-    _check_replaceable(spark, path)
-    (rows.select(*STORE_COLUMNS)
-     .repartition("year")
-     .write.mode("overwrite").partitionBy("year").parquet(path))
-    return read_store(spark, path)
+    (rows.select(*STORE_COLUMNS).hint("rebalance", "year")
+     .withColumn("snapshot", F.lit(time.time_ns()))
+     .write.mode("append").partitionBy("snapshot", "year").parquet(path))
+    return read_store(rows.sparkSession, path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored snapshot, columns in store order."""
-    return spark.read.parquet(path).select(*STORE_COLUMNS)
+    """The newest complete snapshot, columns in store order."""
+    stored = spark.read.parquet(path)
+    if "snapshot" not in stored.columns:
+        raise ValueError(f"{path} holds a table that is not a price store")
+    newest = stored.agg(F.max("snapshot")).first()[0]
+    return stored.filter(F.col("snapshot") == newest).select(*STORE_COLUMNS)
+
+
+def stored_or_written(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """The snapshot under ``path``, or ``rows`` written there if there is none yet."""
+    try:
+        return read_store(spark, path)
+    except AnalysisException:
+        return write_store(rows, path)
 
 
 def freshness(bars: DataFrame, as_of: dt.date) -> DataFrame:
