@@ -62,6 +62,17 @@ def fit_two_returns(aligned: DataFrame, key: str, p: str = "port_ret", a: str =
             .withColumn("w_b", F.lit(1.0) - F.col("w_a")))
 
 
+def with_two_return_fit(aligned: DataFrame, key: str, p: str = "port_ret", a: str = "ret_a",
+                        b: str = "ret_b") -> DataFrame:
+    """``aligned`` with the per-key w_a and w_b of ``fit_two_returns`` on every row."""
+    x = F.col(a) - F.col(b)
+    y = F.col(p) - F.col(b)
+    whole = Window.partitionBy(key)
+    return (aligned.withColumn("w_a", clipped_weight(F.covar_pop(x, y).over(whole),
+                                                     F.var_pop(x).over(whole)))
+            .withColumn("w_b", F.lit(1.0) - F.col("w_a")))
+
+
 def tracking_error(aligned: DataFrame, key: str, weights: dict[str, Column],
                    p: str = "port_ret", periods_per_year: int = 252) -> DataFrame:
     """Per key: sqrt(periods x population variance of p - sum(w_k * r_k)), and n_days.
@@ -80,21 +91,31 @@ def tracking_error(aligned: DataFrame, key: str, weights: dict[str, Column],
 
 def fit_two_weights(aligned: DataFrame, key: str, p: str = "weight_p", a: str = "weight_a",
                     b: str = "weight_b") -> DataFrame:
-    """Per key: w_a, w_b minimising sum((p - w_a*a - w_b*b)^2), and that distance.
+    """Per key: w_a, w_b minimising sum((p - w_a*a - w_b*b)^2), and that distance."""
+    sums = aligned.groupBy(key).agg(*moment_columns(p, [a, b], centred=False))
+    return fit_two_weights_from_sums(sums, key)
 
-    One grouped aggregate of sums of products; the distance at the fitted w
-    is sum(y^2) - 2 w sum(x y) + w^2 sum(x^2), so no second pass is needed.
+
+def fit_two_weights_from_sums(sums: DataFrame, key: str) -> DataFrame:
+    """``fit_two_weights`` from the ``_m_i_j`` sums of products of ``moment_columns``.
+
+    The fit needs sum(x y) and sum(x^2), which are differences of these sums.
     """
-    x = F.col(a) - F.col(b)
-    y = F.col(p) - F.col(b)
-    w = F.col("w_a")
-    dist = F.col("_syy") - F.lit(2.0) * w * F.col("_sxy") + w * w * F.col("_sxx")
-    return (aligned.groupBy(key)
-            .agg(F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"),
-                 F.sum(y * y).alias("_syy"))
-            .withColumn("w_a", clipped_weight(F.col("_sxy"), F.col("_sxx")))
-            .select(key, "w_a", (F.lit(1.0) - w).alias("w_b"),
-                    F.greatest(F.lit(0.0), dist).alias("distance")))
+    m = {ij: F.col(f"_m_{ij}") for ij in ("0_1", "0_2", "1_1", "1_2", "2_2")}
+    sxy = m["0_1"] - m["0_2"] - m["1_2"] + m["2_2"]
+    sxx = m["1_1"] - F.lit(2.0) * m["1_2"] + m["2_2"]
+    return (sums.withColumn("w_a", clipped_weight(sxy, sxx))
+            .withColumn("w_b", F.lit(1.0) - F.col("w_a"))
+            .select(key, "w_a", "w_b", squared_distance([F.col("w_a"), F.col("w_b")]).alias("distance")))
+
+
+def squared_distance(weights: Sequence[Column]) -> Column:
+    """sum((p - w_1*a_1 - w_2*a_2 - ...)^2) from the ``_m_i_j`` sums of products."""
+    signed = [F.lit(1.0), *[-w for w in weights]]
+    total = F.lit(0.0)
+    for i, j in itertools.combinations_with_replacement(range(len(signed)), 2):
+        total = total + F.lit(1.0 if i == j else 2.0) * signed[i] * signed[j] * F.col(f"_m_{i}_{j}")
+    return F.greatest(F.lit(0.0), total)
 
 
 def with_two_weight_fit(aligned: DataFrame, key: str, p: str = "weight_p",

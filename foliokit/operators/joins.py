@@ -1,15 +1,16 @@
 """Join helpers that stay safe when a few keys are very hot.
 
-Portfolios and statements hold symbols; prices are keyed by symbol.  Joining
-holdings to price history multiplies each holding by the symbol's history
-(one row per trading day, so bounded per key), and a widely held symbol, or a
-benchmark every statement is compared with, can hold a large share of all
-holdings.  A plain shuffle join would send that whole expansion to one task.
-
-``fanout_join`` spreads every key over enough buckets that no bucket holds
-more than ``rows_per_bucket`` left rows: left rows pick a bucket by hashing a
-spread column, and the (per-key bounded) right rows are copied once per
-bucket.  Cold keys get one bucket and cost nothing extra.
+Portfolios and statements hold symbols; prices are keyed by symbol.  A widely
+held symbol can have a large share of all holdings, and a plain shuffle join
+would send all of them to one task.
+
+``lookup_join`` is for right sides with few rows per key, such as one row per
+symbol: the right rows are copied a fixed number of times and each left row
+picks one copy, so a key's left rows meet them in many tasks.
+
+``fanout_join`` is for right sides with a longer, bounded history per key.  It
+gives each key only as many buckets as its left rows need, so the history of a
+rarely held symbol is not copied.
 """
 
 from __future__ import annotations
@@ -19,6 +20,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks over which the left rows of one key are spread when joined to a lookup table.
+COPIES = 32
+
+
+def lookup_join(left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str] | str,
+                how: str = "inner", copies: int = COPIES) -> DataFrame:
+    """``left.join(right, key, how)`` with each key's left rows spread over ``copies`` tasks.
+
+    ``how`` is inner, left, left_semi or left_anti: the copies of unmatched
+    right rows would show up in the other kinds.  ``spread_by`` names the left
+    columns whose hash picks the copy.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type: {how}")
+    spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
+    lhs = left.withColumn("_copy", F.pmod(F.xxhash64(*spread), F.lit(copies)).cast("int"))
+    rhs = right.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return lhs.join(rhs, [key, "_copy"], how).drop("_copy")
+
 
 def key_buckets(left: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
     """Per key, the number of buckets needed to cap left rows per bucket."""
@@ -37,7 +57,7 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str, spread_by: Sequence
     """
     spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
     buckets = key_buckets(left, key, rows_per_bucket)
-    lhs = (left.join(buckets, key)
+    lhs = (lookup_join(left, buckets, key, spread)
            .withColumn("_bucket", F.pmod(F.xxhash64(*spread), F.col("_buckets")).cast("int"))
            .drop("_buckets"))
     rhs = (right.join(buckets, key)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from foliokit.operators.joins import fanout_join
+from foliokit.operators.joins import fanout_join, lookup_join
 
 
 def running(keys: Sequence[str], order: str = "trade_date") -> Window:
@@ -65,7 +65,7 @@ def growth_and_drawdown(series: DataFrame, keys: Sequence[str], ret: str = "ret"
 def coverage(allocations: DataFrame, prices: DataFrame) -> DataFrame:
     """Per portfolio: n_symbols, n_unpriced (symbols with no price), covered."""
     priced = prices.select("symbol").distinct().withColumn("_priced", F.lit(True))
-    return (allocations.join(priced, "symbol", "left")
+    return (lookup_join(allocations, priced, "symbol", "portfolio_id", "left")
             .groupBy("portfolio_id")
             .agg(F.count(F.lit(1)).alias("n_symbols"),
                  F.count(F.when(F.col("_priced").isNull(), True)).alias("n_unpriced"))

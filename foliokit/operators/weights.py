@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from foliokit.operators.joins import lookup_join
+
 
 def sleeve_weights(sleeve: DataFrame) -> DataFrame:
     """Each line's market value over its statement's sleeve total (lots separate)."""
@@ -32,11 +34,10 @@ def collapse_lots(sleeve: DataFrame) -> DataFrame:
     (and security is that line's name); weight_sum: the sum over its lines;
     n_lots: its line count.  Weights divide by the sleeve total of all lines.
     """
-    w = sleeve_weights(sleeve.select("statement_id", "line_no", "symbol", "market_value"))
-    named = w.join(sleeve.select("statement_id", "line_no", "security"),
-                   ["statement_id", "line_no"])
+    total = F.sum("market_value").over(Window.partitionBy("statement_id"))
+    weighted = sleeve.withColumn("weight", F.try_divide(F.col("market_value"), total))
     last = F.max_by(F.struct("weight", "security"), "line_no")
-    return (named.groupBy("statement_id", "symbol")
+    return (weighted.groupBy("statement_id", "symbol")
             .agg(last.alias("_last"), F.sum("weight").alias("weight_sum"),
                  F.count(F.lit(1)).alias("n_lots"))
             .select("statement_id", "symbol", F.col("_last.security").alias("security"),
@@ -54,8 +55,8 @@ def priced_weights(sleeve: DataFrame, priced_symbols: DataFrame) -> DataFrame:
     Lots of one symbol are summed first; symbols absent from
     ``priced_symbols`` are dropped before rescaling.
     """
-    by_symbol = lots_summed(sleeve).join(priced_symbols.select("symbol").distinct(), "symbol",
-                                         "left_semi")
+    by_symbol = lookup_join(lots_summed(sleeve), priced_symbols.select("symbol").distinct(),
+                            "symbol", "statement_id", "left_semi")
     total = F.sum("value").over(Window.partitionBy("statement_id"))
     return by_symbol.select("statement_id", "symbol",
                             F.try_divide(F.col("value"), total).alias("weight"))

@@ -4,7 +4,7 @@ Each job reads the input tables from a data folder, curates current closes
 for the symbols the models hold over the backtest window, and builds every
 portfolio's daily return series on its complete dates.  The metric reports,
 curves and ranking all derive from that one series, so a caller that needs
-several of them can persist it once (``BacktestInputs.returns``).
+several of them can persist the result of ``daily_returns`` once.
 """
 
 from __future__ import annotations

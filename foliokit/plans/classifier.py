@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foliokit.functions.text import trim_ws
 from foliokit.operators import classify as K
+from foliokit.operators.joins import lookup_join
 from foliokit.sources import statements as S
 from foliokit.sources.tables import read_table
 
@@ -30,7 +31,8 @@ def unknown_symbol_lines(fields: DataFrame, securities: DataFrame) -> DataFrame:
     lines = (fields.filter(~S.is_report_row(F.col("symbol"), F.col("security")))
              .filter(F.col("symbol").isNotNull() & (sym != ""))
              .select("statement_id", "line_no", "security", sym.alias("symbol")))
-    return lines.join(securities.select("symbol"), "symbol", "left_anti")
+    return lookup_join(lines, securities.select("symbol"), "symbol", ["statement_id", "line_no"],
+                       "left_anti")
 
 
 def security_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ Share counts from the statement are held fixed and valued at the first and
 last dates of a window.  The dates are per statement: the first and last
 window dates on which any of its stocks has a price.
 
-Plan: per symbol, one aggregate over the window's closes gives its first and
-last priced dates and a date -> close map (bounded by the window's trading
-days).  Sleeve lines look their symbol up in that table (one row per symbol,
-so no holdings x dates expansion; hot symbols are spread by ``fanout_join``),
-then per-statement windows pick the dates and normalise the weights.
+Plan: one aggregate over the window's closes gives each symbol its first and
+last priced dates with their closes.  Those two closes are all that a statement
+can need: its window starts with the earliest first date among its symbols, so
+a symbol priced on that day has it as its own first date, and likewise at the
+end.  Sleeve lines look up that one row per symbol, then per-statement windows
+pick the dates and normalise the weights.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from foliokit.operators.joins import fanout_join
+from foliokit.operators.joins import lookup_join
 from foliokit.plans.statements import sleeve
 from foliokit.sources.prices import close_prices
 from foliokit.functions.fmt import format_percent, format_signed_percent, format_text
@@ -31,25 +32,26 @@ TOP_K = 35
 
 
 def symbol_window_prices(prices: DataFrame) -> DataFrame:
-    """Per symbol: first and last priced dates and a date -> close map."""
+    """Per symbol: its first and last priced dates and the closes on them."""
     return prices.groupBy("symbol").agg(
         F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
-        F.map_from_entries(F.collect_list(F.struct("trade_date", "close"))).alias("closes"))
+        F.min_by("close", "trade_date").alias("first_close"),
+        F.max_by("close", "trade_date").alias("last_close"))
 
 
 def endpoint_lookup(strict_sleeve: DataFrame, prices: DataFrame) -> DataFrame:
     """(statement_id, symbol, then_date, now_date, price_then, price_now) per held symbol."""
     held = strict_sleeve.select("statement_id", "symbol").distinct()
-    looked = (fanout_join(held, symbol_window_prices(prices), "symbol", "statement_id")
-              .unionByName(held.join(prices.select("symbol").distinct(), "symbol", "left_anti"),
-                           allowMissingColumns=True))
+    looked = lookup_join(held, symbol_window_prices(prices), "symbol", "statement_id", "left")
     per_stmt = Window.partitionBy("statement_id")
     return (looked.repartition("statement_id")
             .withColumn("then_date", F.min("first_date").over(per_stmt))
             .withColumn("now_date", F.max("last_date").over(per_stmt))
             .select("statement_id", "symbol", "then_date", "now_date",
-                    F.element_at("closes", F.col("then_date")).alias("price_then"),
-                    F.element_at("closes", F.col("now_date")).alias("price_now")))
+                    F.when(F.col("first_date") == F.col("then_date"), F.col("first_close"))
+                    .alias("price_then"),
+                    F.when(F.col("last_date") == F.col("now_date"), F.col("last_close"))
+                    .alias("price_now")))
 
 
 def drift_positions_of(strict_sleeve: DataFrame, endpoints: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ is unpriced); with no fill the return counts only when the symbol was also
 priced on the statement's previous calendar date.  Missing returns count as 0.
 
 Plan.  Per-symbol returns and previous priced dates are computed once per
-symbol.  Statement symbols and benchmark roles then meet that history in one
-skew-aware fan-out join (every statement holds the benchmarks, so they are
-the hottest keys), are hash-partitioned once by statement_id and reduced to
-one row per (statement, date) holding both gap policies.  The fit, tracking
+symbol.  Held symbols meet that history in a skew-aware fan-out join.  The
+benchmarks, which every statement is compared with, stay out of it: their
+histories are one small broadcast row.  Both are hash-partitioned once by
+statement_id and reduced to one row per (statement, date).  The fit, tracking
 error, curves and rolling fits are windows and aggregates on that same
 partitioning.
 """
@@ -58,63 +58,57 @@ def symbol_history(prices: DataFrame) -> DataFrame:
                          simple_return(F.col("close"), F.lag("close").over(w)).alias("r"))
 
 
-def role_columns(benchmarks: Sequence[str]) -> list[str]:
+def return_columns(benchmarks: Sequence[str]) -> list[str]:
     return [f"ret_{b.lower()}" for b in benchmarks]
 
 
+def benchmark_legs(prices: DataFrame, benchmarks: Sequence[str]) -> DataFrame:
+    """One row whose ``legs`` list the benchmarks' histories, with roles 1, 2, ... in their order.
+
+    Its size is bounded by the benchmarks and the window's trading days.
+    """
+    role = F.array_position(F.array(*[F.lit(b) for b in benchmarks]), F.col("symbol")).cast("int")
+    history = symbol_history(prices.filter(F.col("symbol").isin(*benchmarks)))
+    return history.agg(F.collect_list(F.struct(role.alias("role"), "trade_date", "prev_date", "r"))
+                       .alias("legs"))
+
+
 def align_returns(weights: DataFrame, prices: DataFrame, benchmarks: Sequence[str],
-                  statements: DataFrame | None = None) -> DataFrame:
-    """One row per (statement, aligned date) with both gap policies.
+                  gaps: str = "ffill") -> DataFrame:
+    """One row per statement and aligned date: port_ret and ret_<b> per benchmark b.
 
-    Columns: statement_id, trade_date, port_ffill, port_none and, per
-    benchmark b, ret_<b>_ffill and ret_<b>_none; n_returns_none counts the
-    returns that exist without filling gaps.  ``statements`` lists the
-    statements to align (default: those with priced weights).
+    ``gaps`` is "ffill" or "none".  With "none" a return counts only if its
+    symbol was also priced on the statement's previous calendar date, and
+    dates without any such return are dropped.
     """
-    ids = (statements if statements is not None
-           else weights.select("statement_id")).select("statement_id").distinct()
-    roles = F.explode(F.array(*[F.struct(F.lit(i + 1).alias("role"), F.lit(b).alias("symbol"))
-                                for i, b in enumerate(benchmarks)])).alias("r")
-    bench_rows = ids.select("statement_id", roles).select(
-        "statement_id", F.col("r.role").alias("role"), F.col("r.symbol").alias("symbol"),
-        F.lit(0.0).alias("weight"))
-    held = weights.select("statement_id", F.lit(0).alias("role"), "symbol", "weight")
-    keyed = held.unionByName(bench_rows)
-    rows = (fanout_join(keyed, symbol_history(prices), "symbol", "statement_id")
-            .repartition("statement_id"))
-    r0 = F.coalesce(F.col("r"), F.lit(0.0))
-    sums = [F.sum(F.when(F.col("role") == 0, F.col("weight") * r0)).alias("p")]
-    sums += [F.sum(F.when(F.col("role") == i + 1, r0)).alias(f"b{i}")
-             for i in range(len(benchmarks))]
-    sums.append(F.count("r").alias("n_returns"))
-    # Partial sums per (statement, date, previous own date): the no-fill
-    # policy keeps only legs whose previous price is the statement's previous
-    # calendar date, found with a range frame over the calendar.
-    cells = rows.groupBy("statement_id", "trade_date", "prev_date").agg(*sums)
-    before = (Window.partitionBy("statement_id").orderBy(F.unix_date("trade_date"))
-              .rangeBetween(Window.unboundedPreceding, -1))
-    cells = cells.withColumn("prev_cal", F.max("trade_date").over(before))
-    adjacent = F.col("prev_date") == F.col("prev_cal")
-    out = [F.coalesce(F.sum("p"), F.lit(0.0)).alias("port_ffill"),
-           F.coalesce(F.sum(F.when(adjacent, F.col("p"))), F.lit(0.0)).alias("port_none"),
-           F.coalesce(F.sum(F.when(adjacent, F.col("n_returns"))), F.lit(0)).alias("n_returns_none")]
-    for i, name in enumerate(role_columns(benchmarks)):
-        out.append(F.coalesce(F.sum(f"b{i}"), F.lit(0.0)).alias(f"{name}_ffill"))
-        out.append(F.coalesce(F.sum(F.when(adjacent, F.col(f"b{i}"))), F.lit(0.0))
-                   .alias(f"{name}_none"))
-    return (cells.filter(F.col("prev_cal").isNotNull())
-            .groupBy("statement_id", "trade_date").agg(*out))
-
-
-def policy_view(aligned: DataFrame, benchmarks: Sequence[str], gaps: str) -> DataFrame:
-    """statement_id, trade_date, port_ret and one return column per benchmark."""
-    suffix = {"ffill": "_ffill", "none": "_none"}[gaps]
-    names = role_columns(benchmarks)
-    if gaps == "none":
-        aligned = aligned.filter("n_returns_none > 0")
-    return aligned.select("statement_id", "trade_date",
-                          F.col(f"port{suffix}").alias("port_ret"),
-                          *[F.col(f"{n}{suffix}").alias(n) for n in names])
+    if gaps not in ("ffill", "none"):
+        raise ValueError(f"unknown gap policy: {gaps}")
+    held = fanout_join(weights.select("statement_id", "symbol", "weight"), symbol_history(prices),
+                       "symbol", "statement_id")
+    every = (weights.select("statement_id").distinct()
+             .join(F.broadcast(benchmark_legs(prices, benchmarks)))
+             .select("statement_id", F.inline("legs")))
+    legs = (held.select("statement_id", F.lit(0).alias("role"), "trade_date", "prev_date",
+                        (F.col("weight") * F.col("r")).alias("r"))
+            .unionByName(every).repartition("statement_id"))
+    names = ["port_ret", *return_columns(benchmarks)]
+    sums = [F.sum(F.when(F.col("role") == i, F.col("r"))).alias(n) for i, n in enumerate(names)]
+    if gaps == "ffill":
+        first = F.min("trade_date").over(Window.partitionBy("statement_id"))
+        dates = (legs.groupBy("statement_id", "trade_date").agg(*sums)
+                 .withColumn("first_date", first).filter(F.col("trade_date") > F.col("first_date")))
+    else:
+        # Sums per previous own date first, so that the calendar window runs
+        # over dates and not over every holding's return.
+        before = (Window.partitionBy("statement_id").orderBy(F.unix_date("trade_date"))
+                  .rangeBetween(Window.unboundedPreceding, -1))
+        dates = (legs.groupBy("statement_id", "trade_date", "prev_date")
+                 .agg(*sums, F.count("r").alias("n_returns"))
+                 .withColumn("prev_cal", F.max("trade_date").over(before))
+                 .filter((F.col("prev_date") == F.col("prev_cal")) & (F.col("n_returns") > 0)))
+        dates = dates.groupBy("statement_id", "trade_date").agg(*[F.sum(n).alias(n) for n in names])
+    return dates.select("statement_id", "trade_date",
+                        *[F.coalesce(n, F.lit(0.0)).alias(n) for n in names])
 
 
 def aligned_pair(spark: SparkSession, data_dir: str, gaps: str = "ffill",
@@ -122,9 +116,9 @@ def aligned_pair(spark: SparkSession, data_dir: str, gaps: str = "ffill",
     """Per statement and date: port_ret, ret_a, ret_b for the two benchmarks."""
     prices = window_prices(spark, data_dir)
     weights = rescale_priced(sleeve(spark, data_dir, "basic"), prices.select("symbol"))
-    view = policy_view(align_returns(weights, prices, benchmarks), benchmarks, gaps)
-    a, b = role_columns(benchmarks)
-    return view.withColumnRenamed(a, "ret_a").withColumnRenamed(b, "ret_b")
+    a, b = return_columns(benchmarks)
+    return (align_returns(weights, prices, benchmarks, gaps)
+            .withColumnRenamed(a, "ret_a").withColumnRenamed(b, "ret_b"))
 
 
 def fit_report(aligned: DataFrame, key: str = "statement_id") -> DataFrame:
@@ -195,9 +189,7 @@ def return_proxy_report_nofill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    aligned = aligned_pair(spark, data_dir, "ffill")
-    fit = FT.fit_two_returns(aligned, "statement_id").select("statement_id", "w_a", "w_b")
-    return aligned.join(fit, "statement_id")
+    return FT.with_two_return_fit(aligned_pair(spark, data_dir), "statement_id")
 
 
 def proxy_curves(spark: SparkSession, data_dir: str, base: float = GROWTH_BASE) -> DataFrame:
@@ -256,8 +248,8 @@ def multi_benchmark_return_fit(spark: SparkSession, data_dir: str,
     """Non-negative weights on several benchmarks, summing to 1, minimising tracking error."""
     prices = window_prices(spark, data_dir)
     weights = rescale_priced(sleeve(spark, data_dir, "basic"), prices.select("symbol"))
-    aligned = policy_view(align_returns(weights, prices, benchmarks), benchmarks, "ffill")
-    names = role_columns(benchmarks)
+    aligned = align_returns(weights, prices, benchmarks)
+    names = return_columns(benchmarks)
     moments = aligned.groupBy("statement_id").agg(
         *FT.moment_columns("port_ret", names, centred=True))
     wnames = [f"w_{b.lower()}" for b in benchmarks]

@@ -1,10 +1,11 @@
 """Weight fit: which blend of index weights best matches a sleeve's stock weights.
 
 A statement's comparison universe is its held stock symbols plus every
-member of the compared indexes.  The constituent lists are gathered into a
-single row, which is joined to every statement; held symbols come from the
-statement's own lots.  All per-statement steps run on one hash partitioning by
-statement_id.
+member of the compared indexes.  Reports that list the universe join the
+constituent lists, gathered into a single row, to every statement.  The fits
+and distances need only sums over it.  A member that is not held adds nothing
+to the sums with the statement's own weights, so these come from the held
+symbols alone; the sums between indexes are the same for every statement.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.window import Window
 
 from foliokit.operators import fitting as FT
 from foliokit.operators import weights as W
+from foliokit.operators.joins import lookup_join
 from foliokit.plans.statements import sleeve
 from foliokit.sources.tables import read_table
 
@@ -28,15 +30,39 @@ BAND = 0.5  # percentage points
 TOP_K = 40
 
 
-def index_members(index_weights: DataFrame, indexes: Sequence[str]) -> DataFrame:
-    """One row whose ``members`` array holds (symbol, w0, w1, ...) of all members of the indexes."""
+def member_weights(index_weights: DataFrame, indexes: Sequence[str]) -> DataFrame:
+    """Per member of any of the indexes: symbol and its weights w0, w1, ... in them."""
     wanted = index_weights.filter(F.col("index_id").isin(*indexes))
-    by_symbol = wanted.groupBy("symbol").agg(*[
+    return wanted.groupBy("symbol").agg(*[
         F.coalesce(F.max(F.when(F.col("index_id") == ix, F.col("weight"))), F.lit(0.0))
         .alias(f"w{i}") for i, ix in enumerate(indexes)])
+
+
+def index_members(index_weights: DataFrame, indexes: Sequence[str]) -> DataFrame:
+    """One row whose ``members`` array holds (symbol, w0, w1, ...) of all members of the indexes."""
+    by_symbol = member_weights(index_weights, indexes)
     return by_symbol.agg(F.collect_list(F.struct(*by_symbol.columns)).alias("members"))
 
 
+def universe_sums(lots: DataFrame, index_weights: DataFrame, indexes: Sequence[str]) -> DataFrame:
+    """Per statement, the sums of products of its own and the index weights over its universe.
+
+    Columns are named as by ``moment_columns``: 0 is the statement, 1.. the indexes.
+    """
+    index = member_weights(index_weights, indexes)
+    w = [F.col(f"w{i}") for i in range(len(indexes))]
+    p = F.col("weight_last")
+    zero = lambda total: F.coalesce(total, F.lit(0.0))
+    own = (lookup_join(lots.select("statement_id", "symbol", "weight_last"), index, "symbol",
+                       "statement_id", "left")
+           .groupBy("statement_id")
+           .agg(zero(F.sum(p * p)).alias("_m_0_0"),
+                *[zero(F.sum(p * c)).alias(f"_m_0_{i + 1}") for i, c in enumerate(w)]))
+    between = index.agg(*[zero(F.sum(w[i] * w[j])).alias(f"_m_{i + 1}_{j + 1}")
+                          for i in range(len(w)) for j in range(i, len(w))])
+    return own.join(F.broadcast(between))
+
+
 def comparison_universe(lots: DataFrame, index_weights: DataFrame, indexes: Sequence[str],
                         use_sum: bool = False) -> DataFrame:
     """Per statement and universe symbol: security, held, weight_p and w0.. index weights.
@@ -72,6 +98,13 @@ def aligned_weights(spark: SparkSession, data_dir: str, use_sum: bool = False,
     return uni
 
 
+def statement_sums(spark: SparkSession, data_dir: str,
+                   indexes: Sequence[str] = (INDEX_A, INDEX_B)) -> DataFrame:
+    """``universe_sums`` of every delivered statement."""
+    lots = W.collapse_lots(sleeve(spark, data_dir, "standard"))
+    return universe_sums(lots, read_table(spark, data_dir, "index_weights"), indexes)
+
+
 def _pair(uni: DataFrame) -> DataFrame:
     return (uni.withColumnRenamed("w0", "weight_a").withColumnRenamed("w1", "weight_b")
             .select("statement_id", "symbol", "security", "held", "weight_p", "weight_a",
@@ -115,15 +148,14 @@ def align_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_weight_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per statement, the two-index blend closest to its weights in squared distance."""
-    return FT.fit_two_weights(align_weights(spark, data_dir), "statement_id")
+    return FT.fit_two_weights_from_sums(statement_sums(spark, data_dir), "statement_id")
 
 
 def weight_distance(spark: SparkSession, data_dir: str, w_a: float = 0.5,
                     w_b: float = 0.5) -> DataFrame:
     """Squared distance to a fixed, given index blend."""
-    al = align_weights(spark, data_dir)
-    resid = F.col("weight_p") - F.lit(w_a) * F.col("weight_a") - F.lit(w_b) * F.col("weight_b")
-    return al.groupBy("statement_id").agg(F.sum(resid * resid).alias("distance"))
+    return statement_sums(spark, data_dir).select(
+        "statement_id", FT.squared_distance([F.lit(w_a), F.lit(w_b)]).alias("distance"))
 
 
 def active_weight_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +190,7 @@ def index_overweight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_index_weight_fit(spark: SparkSession, data_dir: str,
                            indexes: Sequence[str] = MULTI_INDEXES) -> DataFrame:
     """Non-negative weights on several indexes, summing to 1, closest to the sleeve."""
-    uni = aligned_weights(spark, data_dir, indexes=indexes)
-    wcols = [f"w{i}" for i in range(len(indexes))]
-    moments = uni.groupBy("statement_id").agg(
-        *FT.moment_columns("weight_p", wcols, centred=False))
+    moments = statement_sums(spark, data_dir, indexes)
     names = [f"w_{ix.lower()}" for ix in indexes]
     # With plain sums of products the minimised objective is the squared distance.
     fit = FT.simplex_fit(moments, "statement_id", len(indexes), names)

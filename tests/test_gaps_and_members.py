@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from foliokit.plans.return_fit import align_returns, policy_view
+from foliokit.plans.return_fit import align_returns
 from foliokit.plans.weight_fit import comparison_universe
 from foliokit.streaming.changelog import read_log
 from pyspark.sql.types import LongType, StructField, StructType
@@ -17,9 +17,8 @@ def test_dates_without_a_return_are_dropped_when_gaps_stay_open(spark):
         [("AAA" if i % 2 else "BBB", day, 10.0 + i) for i, day in enumerate(days)],
         "symbol string, trade_date date, close double")
     weights = spark.createDataFrame([(1, "AAA", 1.0)], "statement_id long, symbol string, weight double")
-    aligned = align_returns(weights, prices, ["BBB", "BBB"][:1])
-    assert policy_view(aligned, ["BBB"], "none").count() == 0
-    assert policy_view(aligned, ["BBB"], "ffill").count() == 3
+    assert align_returns(weights, prices, ["BBB"], "none").count() == 0
+    assert align_returns(weights, prices, ["BBB"], "ffill").count() == 3
 
 
 def test_universe_holds_every_member_of_a_large_index(spark):
