@@ -29,6 +29,7 @@ from foliokit.sources.tables import read_table
 WINDOW_START = dt.date(2025, 10, 16)
 WINDOW_END = dt.date(2026, 4, 16)  # inclusive
 TOP_K = 35
+MIN_TRADE = 1e-6  # shares
 
 
 def symbol_window_prices(prices: DataFrame) -> DataFrame:
@@ -86,6 +87,29 @@ def top_current_weights(positions: DataFrame, k: int = TOP_K) -> DataFrame:
                     "weight_now", "drift", "holding_return"))
 
 
+def rebalance_trades(positions: DataFrame) -> DataFrame:
+    """Per statement and symbol, the share trade that restores the window-start weights.
+
+    The current value of the symbols with both prices is kept and split among
+    them by what the same shares were worth at the start.  Other symbols, and
+    statements where either total is 0, have NULL trades.
+    """
+    whole = Window.partitionBy("statement_id")
+    tradable = (F.col("price_then") > 0) & (F.col("price_now") > 0)
+    held = (positions.groupBy("statement_id", "symbol")
+            .agg(F.sum("shares").alias("shares"), F.max("price_then").alias("price_then"),
+                 F.max("price_now").alias("price_now"))
+            .withColumn("then", F.when(tradable, F.col("shares") * F.col("price_then")))
+            .withColumn("now", F.when(tradable, F.col("shares") * F.col("price_now"))))
+    total_then, total_now = F.sum("then").over(whole), F.sum("now").over(whole)
+    target = F.when((total_then != 0) & (total_now != 0), total_now * F.col("then") / total_then)
+    trade = target / F.col("price_now") - F.col("shares")
+    return (held.withColumn("trade", trade)
+            .withColumn("trade_shares", F.when(F.abs("trade") < MIN_TRADE, F.lit(0.0)).otherwise(F.col("trade")))
+            .select("statement_id", "symbol", "shares", "price_now", "trade_shares",
+                    (F.col("trade_shares") * F.col("price_now")).alias("trade_value")))
+
+
 # --- queries -------------------------------------------------------------------
 
 def window_prices(spark: SparkSession, data_dir: str, start: dt.date = WINDOW_START,
@@ -109,6 +133,11 @@ def drift_report(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFram
     return top_current_weights(drift_positions(spark, data_dir), k)
 
 
+def drift_rebalance_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that would bring every statement's stocks back to their window-start weights."""
+    return rebalance_trades(drift_positions(spark, data_dir))
+
+
 def drift_report_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift report as text: names cut to width, shares and returns as percentages."""
     even = lambda name: F.when(F.abs(name) < 1e-12, F.lit(0.0)).otherwise(F.col(name))

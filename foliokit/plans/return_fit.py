@@ -260,8 +260,8 @@ def multi_benchmark_return_fit(spark: SparkSession, data_dir: str,
                       .alias("tracking_error"))
 
 
-def fit_return_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-benchmark fit for every model portfolio's daily returns.
+def portfolios_with_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model portfolio's daily returns next to both benchmarks' (0 where missing).
 
     Benchmark returns over the backtest window are bounded by the calendar,
     so they are broadcast to the portfolio returns.
@@ -275,11 +275,15 @@ def fit_return_blend(spark: SparkSession, data_dir: str) -> DataFrame:
              .groupBy("trade_date")
              .agg(F.max(F.when(F.col("symbol") == a, F.col("ret"))).alias("ret_a"),
                   F.max(F.when(F.col("symbol") == b, F.col("ret"))).alias("ret_b")))
-    aligned = (rets.join(F.broadcast(bench), "trade_date", "left")
-               .select("portfolio_id", "trade_date", F.col("ret").alias("port_ret"),
-                       F.coalesce("ret_a", F.lit(0.0)).alias("ret_a"),
-                       F.coalesce("ret_b", F.lit(0.0)).alias("ret_b")))
-    return fit_report(aligned, "portfolio_id")
+    return (rets.join(F.broadcast(bench), "trade_date", "left")
+            .select("portfolio_id", "trade_date", F.col("ret").alias("port_ret"),
+                    F.coalesce("ret_a", F.lit(0.0)).alias("ret_a"),
+                    F.coalesce("ret_b", F.lit(0.0)).alias("ret_b")))
+
+
+def fit_return_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-benchmark fit for every model portfolio's daily returns."""
+    return fit_report(portfolios_with_benchmarks(spark, data_dir), "portfolio_id")
 
 
 def approx_tracking_error_quantiles(spark: SparkSession, data_dir: str,

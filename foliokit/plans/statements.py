@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from foliokit.functions.text import money_value, shares_value, trim_ws
 from foliokit.operators import cleaning as C
@@ -193,6 +194,19 @@ def statement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/holdings")
 
 
+def statement_files_ingest(spark: SparkSession, data_dir: str, files_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Ingest a folder of statement CSV files named by statement id, with the manifest in ``data_dir``.
+
+    Holdings and quarantine are written as by ``statement_ingest``.
+    """
+    out = out_dir or new_run_dir(spark, "statement_files_ingest")
+    holdings, quarantine = S.statement_ingest(read_table(spark, data_dir, "statements"),
+                                              S.read_statement_files(spark, files_dir))
+    write_holdings(holdings, quarantine, out)
+    return spark.read.schema(holdings.schema).parquet(f"{out}/holdings")
+
+
 def holder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-statement holdings rows of every account, NULL symbols ignored."""
     holdings, _ = ingest(spark, data_dir)
@@ -207,6 +221,42 @@ def symbol_holder_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
                                       F.sum("market_value").alias("total_value"))
 
 
+def turnover(holdings: DataFrame) -> DataFrame:
+    """How each symbol's weight changed between an account's consecutive statements.
+
+    Every (date, symbol) weight is offered to two comparisons: as the new
+    weight on its own date and as the old one on the account's next date.  One
+    grouping then pairs them, without joining the holdings to themselves.
+    Weights are NULL on a date whose total is not above 0.
+    """
+    dates = Window.partitionBy("account_id").orderBy("as_of")
+    held = (holdings.filter(F.col("symbol").isNotNull()).groupBy("account_id", "as_of", "symbol")
+            .agg(F.coalesce(F.sum("market_value"), F.lit(0.0)).alias("value")))
+    per_date = (held.groupBy("account_id", "as_of").agg(F.sum("value").alias("total"))
+                .withColumn("total", F.when(F.col("total") > 0, F.col("total")))
+                .withColumn("prev_as_of", F.lag("as_of").over(dates))
+                .withColumn("prev_total", F.lag("total").over(dates))
+                .withColumn("next_as_of", F.lead("as_of").over(dates)))
+    sides = held.join(per_date.select("account_id", "as_of", "next_as_of"), ["account_id", "as_of"]).select(
+        "account_id", "symbol", F.inline(F.array(
+            F.struct("as_of", F.col("value").alias("after"), F.lit(0.0).alias("before")),
+            F.struct(F.col("next_as_of").alias("as_of"), F.lit(0.0).alias("after"), F.col("value").alias("before")))))
+    compared = per_date.filter(F.col("prev_as_of").isNotNull()).drop("next_as_of")
+    whole = Window.partitionBy("account_id", "as_of")
+    return (sides.groupBy("account_id", "as_of", "symbol").agg(F.sum("after").alias("after"), F.sum("before").alias("before"))
+            .join(compared, ["account_id", "as_of"])
+            .withColumn("weight_before", F.col("before") / F.col("prev_total"))
+            .withColumn("weight_after", F.col("after") / F.col("total"))
+            .withColumn("change", F.col("weight_after") - F.col("weight_before"))
+            .select("account_id", "as_of", "symbol", "prev_as_of", "weight_before", "weight_after", "change",
+                    (F.sum(F.abs("change")).over(whole) / 2).alias("turnover")))
+
+
+def statement_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight changes and turnover of every account from statement to statement."""
+    return turnover(ingest(spark, data_dir)[0])
+
+
 # HyperLogLog++ relative standard deviation for approximate holder counts.
 HOLDER_COUNT_RSD = 0.02
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from foliokit.functions.fmt import format_dollars, format_percent, format_signed_percent, format_text
 from foliokit.operators import fitting as FT
 from foliokit.operators import weights as W
 from foliokit.operators.joins import lookup_join
@@ -170,6 +171,24 @@ def weight_comparison_report(spark: SparkSession, data_dir: str, k: int = TOP_K)
     return comparison_report(align_weights(spark, data_dir), k)
 
 
+def weight_comparison_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight comparison as text, with each statement's stock value and number of lines."""
+    lines = sleeve(spark, data_dir, "standard")
+    lots = W.collapse_lots(lines)
+    aligned = _pair(comparison_universe(lots, read_table(spark, data_dir, "index_weights"), (INDEX_A, INDEX_B)))
+    even = lambda name: F.when(F.abs(name) < 1e-12, F.lit(0.0)).otherwise(F.col(name))
+    share = lambda name: F.col(name) / F.lit(100.0)
+    return (comparison_report(aligned).join(W.sleeve_summary(lines), "statement_id")
+            .withColumn("diff_pct", even("diff_pct")).withColumn("sleeve_pct", even("sleeve_pct"))
+            .withColumn("index_pct", even("index_pct"))
+            .select("statement_id", "rank", format_text(F.col("security"), 45).alias("security"), "symbol",
+                    format_percent(even("w_a")).alias("w_a"), format_percent(even("w_b")).alias("w_b"),
+                    format_percent(share("sleeve_pct")).alias("sleeve_pct"),
+                    format_percent(share("index_pct")).alias("index_pct"),
+                    format_signed_percent(share("diff_pct")).alias("diff_pct"), "action",
+                    format_dollars(F.col("total_value")).alias("total_value"), "n_lines"))
+
+
 def weight_comparison_report_sum_lots(spark: SparkSession, data_dir: str,
                                       k: int = TOP_K) -> DataFrame:
     """The same comparison with all lots of a symbol added together."""

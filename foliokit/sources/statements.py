@@ -15,7 +15,7 @@ reuse that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliokit.functions.text import RULER, money_value, shares_value, trim_ws
@@ -54,6 +54,22 @@ def field(fields: Column, position: Column) -> Column:
     return F.when(~value.isin(*MISSING_TOKENS), value)
 
 
+def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
+    """statement_id, line_no and line of every ``<statement_id>.csv`` file in a folder.
+
+    A file is read as one value, as a line's number is its place in the file;
+    statements are at most a few hundred lines long and many share a task.
+    Files with other names are skipped.
+    """
+    name = F.regexp_extract(F.col("_metadata.file_name"), r"^(\d+)\.csv$", 1)
+    lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)
+    return (spark.read.text(folder, wholetext=True)
+            .select(name.alias("name"), lines.alias("lines"))
+            .filter(F.col("name") != "")
+            .select(F.col("name").cast("long").alias("statement_id"), F.posexplode("lines").alias("at", "line"))
+            .select("statement_id", (F.col("at") + 1).alias("line_no"), "line"))
+
+
 def distinct_lines(statement_lines: DataFrame) -> DataFrame:
     """Statement lines with repeated (statement_id, line_no) rows counted once.
 
