@@ -21,6 +21,9 @@ from foliokit.functions.text import trim_ws
 
 TYPES = ("STOCK", "ETF", "MUTUAL_FUND", "MONEY_MARKET", "BOND")
 NUM_FEATURES = 1 << 14
+# Added to the count of every hashed feature.  With so many features a larger
+# value would outweigh the counts of types that have few securities.
+SMOOTHING = 0.01
 
 
 def feature_tokens(name: Column, symbol: Column) -> Column:
@@ -35,7 +38,7 @@ def feature_tokens(name: Column, symbol: Column) -> Column:
     return F.concat(words, shape)
 
 
-def train(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
+def train(labelled: DataFrame, smoothing: float = SMOOTHING) -> PipelineModel:
     """Fit on rows with ``tokens`` and ``security_type``; the model scores ``tokens``.
 
     The returned model maps tokens to features, predicts, and turns the

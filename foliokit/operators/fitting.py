@@ -13,7 +13,7 @@ fitted in one job.
 
 Fits over three or more assets on the simplex (weights >= 0, summing to 1)
 aggregate the second-moment matrix per portfolio in Spark and solve the small
-quadratic programme per row in a vectorised pandas UDF: every subset of
+quadratic programmes of a batch of portfolios together: every subset of
 assets is tried as the support, the equality-constrained optimum on each
 subset is solved exactly, and the best feasible one is kept.
 """
@@ -151,38 +151,39 @@ def moment_columns(p: str, assets: Sequence[str], centred: bool) -> list[Column]
     return out
 
 
-def _solve_simplex(q: np.ndarray, c: np.ndarray, s: float) -> tuple[np.ndarray, float]:
-    """Minimise s - 2 c.w + w.Q.w over w >= 0, sum w = 1 (k is small).
+def solve_simplex(q: np.ndarray, c: np.ndarray, s: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise s - 2 c.w + w.Q.w over w >= 0, sum w = 1 for many portfolios at once.
 
-    Every support subset is tried: on a subset the KKT system with the sum
-    constraint is solved exactly (least squares when singular), candidates
-    with negative weights are rejected, and the lowest objective wins.
+    ``q`` has shape (portfolios, k, k), ``c`` (portfolios, k) and ``s``
+    (portfolios,), with a small k.  Every subset of the assets is tried as the
+    support: the optimum under the sum constraint is solved exactly for all
+    portfolios together (the shortest solution where assets are
+    interchangeable), solutions with negative weights are rejected, and the
+    lowest objective wins.
     """
-    k = len(c)
-    best_w, best_f = None, np.inf
-    for size in range(1, k + 1):
-        for subset in itertools.combinations(range(k), size):
-            idx = list(subset)
-            qs = q[np.ix_(idx, idx)]
-            kkt = np.zeros((size + 1, size + 1))
-            kkt[:size, :size] = 2.0 * qs
-            kkt[:size, size] = 1.0
-            kkt[size, :size] = 1.0
-            rhs = np.concatenate([2.0 * c[idx], [1.0]])
-            sol = np.linalg.lstsq(kkt, rhs, rcond=None)[0]
-            ws = sol[:size]
-            if np.any(ws < -1e-12) or abs(ws.sum() - 1.0) > 1e-9:
-                continue
-            w = np.zeros(k)
-            w[idx] = np.clip(ws, 0.0, None)
-            w /= w.sum()
-            f = s - 2.0 * c @ w + w @ q @ w
-            if f < best_f - 1e-18:
-                best_w, best_f = w, f
-    if best_w is None:
-        best_w = np.full(k, 1.0 / k)
-        best_f = s - 2.0 * c @ best_w + best_w @ q @ best_w
-    return best_w, max(best_f, 0.0)
+    n, k = c.shape
+    value = lambda w: s - 2.0 * (c * w).sum(1) + np.einsum("ni,nij,nj->n", w, q, w)
+    best_w = np.full((n, k), 1.0 / k)
+    best_f = np.full(n, np.inf)
+    # Dividing the moments by their size leaves the weights as they are and
+    # keeps the equations well conditioned next to the constraint's ones.
+    size = np.trace(q, axis1=1, axis2=2) / k
+    size = np.where(size > 0, size, 1.0)
+    for m in range(1, k + 1):
+        for subset in map(list, itertools.combinations(range(k), m)):
+            kkt = np.zeros((n, m + 1, m + 1))
+            kkt[:, :m, :m] = 2.0 * q[:, subset][:, :, subset] / size[:, None, None]
+            kkt[:, :m, m] = kkt[:, m, :m] = 1.0
+            rhs = np.concatenate([2.0 * c[:, subset] / size[:, None], np.ones((n, 1))], axis=1)
+            part = np.einsum("nij,nj->ni", np.linalg.pinv(kkt, rcond=1e-14, hermitian=True), rhs)[:, :m]
+            valid = (part >= -1e-12).all(1) & (np.abs(part.sum(1) - 1.0) <= 1e-9)
+            part = np.where(valid[:, None], np.clip(part, 0.0, None), 1.0)
+            w = np.zeros((n, k))
+            w[:, subset] = part / part.sum(1, keepdims=True)
+            f = value(w)
+            better = valid & (f < best_f - 1e-18)
+            best_w[better], best_f[better] = w[better], f[better]
+    return best_w, np.maximum(np.where(np.isinf(best_f), value(best_w), best_f), 0.0)
 
 
 def simplex_fit(moments: DataFrame, key: str, n_assets: int, names: Sequence[str]) -> DataFrame:
@@ -191,25 +192,18 @@ def simplex_fit(moments: DataFrame, key: str, n_assets: int, names: Sequence[str
     ``moments`` holds the ``_m_i_j`` columns of ``moment_columns`` (index 0 is
     the portfolio, 1..n the assets).  Returns key, one weight column per
     name and the minimised objective (the residual variance, or sum of
-    squares, at the optimum).  The per-row solve is a tiny dense problem, vectorised over an
-    Arrow batch of portfolios.
+    squares, at the optimum).  Each Arrow batch of portfolios is solved at once.
     """
-    m_cols = [f"_m_{i}_{j}" for i, j in
-              itertools.combinations_with_replacement(range(n_assets + 1), 2)]
+    pairs = list(itertools.combinations_with_replacement(range(n_assets + 1), 2))
+    m_cols = [f"_m_{i}_{j}" for i, j in pairs]
     schema = ", ".join([f"{key} long"] + [f"{n} double" for n in names] + ["objective double"])
 
     def solve(batches):
         for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                vals = dict(zip([key, *m_cols], rec))
-                full = np.zeros((n_assets + 1, n_assets + 1))
-                for i, j in itertools.combinations_with_replacement(range(n_assets + 1), 2):
-                    v = vals[f"_m_{i}_{j}"]
-                    v = 0.0 if v is None or (isinstance(v, float) and np.isnan(v)) else v
-                    full[i, j] = full[j, i] = v
-                w, f = _solve_simplex(full[1:, 1:], full[0, 1:], full[0, 0])
-                rows.append([vals[key], *w.tolist(), f])
-            yield pd.DataFrame(rows, columns=[key, *names, "objective"])
+            full = np.zeros((len(pdf), n_assets + 1, n_assets + 1))
+            for (i, j), name in zip(pairs, m_cols):
+                full[:, i, j] = full[:, j, i] = pdf[name].fillna(0.0)
+            w, f = solve_simplex(full[:, 1:, 1:], full[:, 0, 1:], full[:, 0, 0])
+            yield pd.DataFrame({key: pdf[key], **dict(zip(names, w.T)), "objective": f})
 
     return moments.select(key, *m_cols).mapInPandas(solve, schema)

@@ -1,6 +1,6 @@
 """Model-portfolio daily returns kept current while price deliveries stream in.
 
-Each micro-batch logs its folded deliveries into the price change log (see
+Each micro-batch is merged into the current price table (see
 ``foliokit.streaming.prices``), finds the portfolios holding a symbol the
 batch touched, and recomputes those portfolios' whole return series from the
 current closes in the window.  The result is written as the portfolios' new
@@ -22,9 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StructType
 
 from foliokit.operators.returns import portfolio_daily_returns
-from foliokit.sources.prices import close_prices
+from foliokit.sources.prices import date_range_filter
 from foliokit.streaming.changelog import BATCH_COLUMN, newest_version, read_log, write_batch
-from foliokit.streaming.prices import LOG_SCHEMA, apply_bar_batch, changes_path
+from foliokit.streaming.prices import apply_bar_batch, current_prices
 
 RETURNS_SCHEMA = (StructType().add("portfolio_id", LongType()).add("trade_date", DateType())
                   .add("ret", DoubleType()))
@@ -37,15 +37,15 @@ def _path(table_dir: str, part: str) -> str:
 
 def apply_return_batch(batch: DataFrame, batch_id: int, table_dir: str, allocations: DataFrame,
                        start: dt.date, end: dt.date) -> None:
-    """Log one batch of bars and rewrite the returns of the portfolios it touches."""
+    """Merge one batch of bars and rewrite the returns of the portfolios it touches."""
     spark = batch.sparkSession
     prices_dir = _path(table_dir, "prices")
     folded = apply_bar_batch(batch, batch_id, prices_dir)
     touched = folded.select("symbol").distinct()
     affected = allocations.join(touched, "symbol", "left_semi").select("portfolio_id").distinct()
     alloc = allocations.join(affected, "portfolio_id", "left_semi")
-    log = read_log(spark, changes_path(prices_dir), LOG_SCHEMA)
-    prices = close_prices(log, start, end, symbols=alloc.select("symbol"))
+    prices = (current_prices(spark, prices_dir).filter(date_range_filter("trade_date", start, end))
+              .join(alloc.select("symbol").distinct(), "symbol", "left_semi"))
     write_batch(portfolio_daily_returns(alloc, prices), _path(table_dir, "returns"), batch_id)
     write_batch(affected, _path(table_dir, "portfolios"), batch_id)
 

@@ -130,7 +130,7 @@ def test_simplex_solver_beats_a_fine_grid():
         x = rng.normal(size=(50, 4))
         y = x @ rng.dirichlet(np.ones(4)) * rng.uniform(0.5, 1.5) + rng.normal(0, 0.3, 50)
         q, c, s = x.T @ x, x.T @ y, float(y @ y)
-        w, f = FT._solve_simplex(q, c, s)
+        w, f = (out[0] for out in FT.solve_simplex(q[None], c[None], np.array([s])))
         assert np.all(w >= 0) and math.isclose(w.sum(), 1.0)
         steps = 40
         best = math.inf

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from foliokit.operators import classify
 from foliokit.plans import backtest, drift, portfolio_studies, prices, return_fit, review, statements, weight_fit
+from foliokit.plans.classifier import labelled_securities
 from foliokit.sources.store import refresh_window
 from foliokit.streaming import prices as price_stream
+from foliokit.streaming import returns as return_stream
 from foliokit.streaming import statements as statement_stream
+from tests.conftest import data_root
 
 D13, D14, D15, D16 = (dt.date(2026, 4, d) for d in (13, 14, 15, 16))
 MARCH = dt.date(2026, 3, 31)
@@ -229,7 +235,35 @@ def test_streamed_statements_in_any_order_and_replayed(spark, data, scratch_dir,
 
 
 def test_streamed_prices_keep_the_latest_delivery(spark, data, scratch_dir):
+    assert price_stream.current_prices(spark, scratch_dir).count() == 0
     bars = spark.read.parquet(f"{data}/daily_bars.parquet")
-    price_stream.apply_bar_batch(bars.filter("close != 99"), 0, scratch_dir)
-    price_stream.apply_bar_batch(bars.filter("close = 99"), 1, scratch_dir)  # an older delivery that comes late
-    assert keyed(price_stream.current_prices(spark, scratch_dir), "symbol", "trade_date")["AAA", D13].close == 10.0
+    price_stream.apply_bar_batch(bars.filter("close != 99 AND symbol != 'BBB'"), 0, scratch_dir)
+    old = bars.filter("symbol = 'BBB'").withColumn("trade_date", F.date_sub("trade_date", 365))
+    for _ in range(2):  # a batch that is repeated after a failure
+        price_stream.apply_bar_batch(old, 1, scratch_dir)
+    price_stream.apply_bar_batch(bars.filter("close = 99"), 2, scratch_dir)  # an older delivery that comes late
+    price_stream.apply_bar_batch(bars.limit(0), 3, scratch_dir)
+    got = keyed(price_stream.current_prices(spark, scratch_dir), "symbol", "trade_date")
+    assert got["AAA", D13].close == 10.0 and got["BBB", dt.date(2025, 4, 16)].close == 10.0
+    assert len(got) == sum(c is not None for closes in CLOSES.values() for c in closes)
+
+
+def test_streamed_returns_follow_restated_closes(spark, data, scratch_dir):
+    bars = spark.read.parquet(f"{data}/daily_bars.parquet")
+    alloc = backtest.allocations(spark, data)
+    span = (dt.date(2026, 1, 1), dt.date(2026, 5, 1))
+    return_stream.apply_return_batch(bars, 0, scratch_dir, alloc, *span)
+    later = bars.filter("symbol = 'AAA' AND trade_date = '2026-04-16'").withColumn("close", F.lit(33.0)).withColumn(
+        "loaded_at", F.lit(day(dt.date(2026, 4, 20))))
+    return_stream.apply_return_batch(later, 1, scratch_dir, alloc, *span)
+    got = keyed(return_stream.current_returns(spark, scratch_dir), "trade_date")
+    assert {d: r.ret for d, r in got.items()} == {D14: approx(0.05), D16: approx(0.5 * 2 - 0.25)}
+
+
+def test_security_types_of_held_out_symbols(spark):
+    securities = spark.read.parquet(os.path.join(data_root(), "sf0.1", "securities.parquet"))
+    rows = labelled_securities(securities).withColumn("fold", F.crc32("symbol") % 4)
+    tested = classify.classify(classify.train(rows.filter("fold != 0")), rows.filter("fold = 0"))
+    right = tested.agg(F.avg((F.col("predicted_type") == F.col("security_type")).cast("double"))).first()[0]
+    largest = rows.groupBy("security_type").count().agg(F.max("count") / F.sum("count")).first()[0]
+    assert right > max(0.9, largest)
