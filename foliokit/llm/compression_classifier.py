@@ -70,8 +70,11 @@ def _shrunk(text: Column, good: bytes, bad: bytes) -> Column:
     return shrunk(text)
 
 
-def _fit_curve(features: np.ndarray, good: np.ndarray) -> tuple[float, ...]:
-    """Weights of the features and an offset of the most likely logistic curve, slightly damped."""
+def _fit_curve(features: np.ndarray, good: np.ndarray, counts_as: np.ndarray) -> tuple[float, ...]:
+    """Weights of the features and an offset of the most likely logistic curve, slightly damped.
+
+    Each row counts as so many.
+    """
     scale = np.append(features.std(axis=0), 1.0)
     scale[scale == 0] = 1.0
     x = np.column_stack([features, np.ones(len(features))]) / scale
@@ -79,7 +82,8 @@ def _fit_curve(features: np.ndarray, good: np.ndarray) -> tuple[float, ...]:
     damping = np.diag([1e-2] * features.shape[1] + [1e-6])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + damping, x.T @ (good - p) - damping @ weights)
+        step = np.linalg.solve((x * (counts_as * p * (1 - p))[:, None]).T @ x + damping,
+                               x.T @ (counts_as * (good - p)) - damping @ weights)
         weights += step
         if np.abs(step).max() < 1e-9:
             break
@@ -100,10 +104,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
     Both have a doc_id.  A bounded sample suffices: MAX_TEXTS of either label,
     drawn evenly by hash from all labels.  Two thirds of the texts serve the
-    dictionaries, the others the curve.  Null and empty texts and labels other
-    than 1 and 0 are left out.
+    dictionaries, the others the curve, where each label has the weight of its
+    share of all labels, however many of its texts were drawn.  Null and empty
+    texts and labels other than 1 and 0 are left out.
     """
     known = labels.where("doc_id IS NOT NULL").select("doc_id", "good")
+    n_good, n_bad = known.agg(*(F.count_if(F.col("good") == label) for label in (1, 0))).first()
     drawn = [known.where(F.col("good") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TEXTS)
              for label in (1, 0)]
     rows = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
@@ -118,7 +124,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     curve = curve.select("good", "x.gain", "x.size", "b").toPandas().to_numpy(float)
     if not len(curve):
         return Model(good, bad, (0.0, 0.0, 0.0, 0.0), 0.5)
-    return Model(good, bad, _fit_curve(curve[:, 1:], curve[:, 0]), float(curve[:, 0].mean()))
+    prior, is_good = n_good / (n_good + n_bad), curve[:, 0] == 1
+    counts_as = np.where(is_good, prior / max(1, is_good.sum()), (1 - prior) / max(1, (~is_good).sum()))
+    return Model(good, bad, _fit_curve(curve[:, 1:], curve[:, 0], counts_as / counts_as.mean()), prior)
 
 
 def score(text: Column, model: Model) -> Column:

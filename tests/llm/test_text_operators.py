@@ -99,3 +99,13 @@ def test_classifier_tells_held_out_texts_apart(spark):
     rows = docs.select("doc_id", compression_classifier.score(F.col("text"), model).alias("score")).collect()
     assert all((r.score >= 0.7) == (r.doc_id % 2 == 0) for r in rows if 400 <= r.doc_id < 600)
     assert all(r.score == model.prior for r in rows if r.doc_id >= 9000)
+
+
+def test_classifier_learns_the_share_of_good_texts_from_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(compression_classifier, "MAX_TEXTS", 150)
+    # Good and bad texts are alike, so that only their shares tell how likely a text is good.
+    docs = spark.createDataFrame([(i, " ".join(words(60, i, 300)), None, None, None) for i in range(1500)], DOCS)
+    model = compression_classifier.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 10 != 0) AS good"))
+    scores = [r[0] for r in docs.select(compression_classifier.score(F.col("text"), model)).collect()]
+    assert model.prior == 0.9
+    assert abs(sum(scores) / len(scores) - 0.9) < 0.05
