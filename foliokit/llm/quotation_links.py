@@ -3,7 +3,8 @@
 Quoted lines start with one > for every message between.  The passage quoted at
 the first level is the text of the message that is answered, so its hash finds
 that message; the passage at the second level tells apart messages with the
-same text.  Following the answers up to their start gives the conversation of
+same text.  Where only parts of a message are quoted, or parts of several, the
+hashes of paragraphs and lines find them.  Following the answers up to their start gives the conversation of
 each message and its place in the order of replies.
 """
 
@@ -22,10 +23,15 @@ def _level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), r"\s", ""))
 
 
-def passage(text: Column, level: int) -> Column:
-    """The lines of a text at one level of quotation, without their marks; level 0 is what the author wrote."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: _level(x) == level)
-    return F.trim(F.array_join(F.transform(lines, lambda x: F.regexp_replace(x, QUOTE + r"\s?", "") if level else x), "\n"))
+def _lines(text: Column) -> Column:
+    """The lines of a text without their quotation marks, and the level of each; level 0 is what the author wrote."""
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.struct(
+        _level(x).alias("level"), F.regexp_replace(x, QUOTE + r"\s?", "").alias("text")))
+
+
+def _passage(lines: Column, level: int) -> Column:
+    """All lines of one level as one text."""
+    return F.trim(F.array_join(F.transform(F.filter(lines, lambda x: x.level == level), lambda x: x.text), "\n"))
 
 
 def _hash(passage: Column) -> Column:
@@ -34,19 +40,48 @@ def _hash(passage: Column) -> Column:
     return F.when(even != "", F.xxhash64(even))
 
 
+def _parts(lines: Column, level: int) -> Column:
+    """Each paragraph of one level and each line of it: number of the paragraph, hash and length."""
+    # Lines of other levels end a paragraph, as empty lines do.
+    text = F.array_join(F.transform(lines, lambda x: F.when(x.level == level, x.text).otherwise("")), "\n")
+    found = F.flatten(F.transform(F.split(text, r"\n\s*\n"), lambda paragraph, i: F.transform(
+        F.array_union(F.array(F.trim(paragraph)), F.split(F.trim(paragraph), "\n")), lambda x: F.struct(
+            i.alias("paragraph"), _hash(x).alias("hash"), F.length(x).alias("chars")))))
+    return F.filter(found, lambda x: x.hash.isNotNull())
+
+
+def _partly_quoted(quoting: DataFrame, parts: DataFrame) -> DataFrame:
+    """The messages that the parts in `quoted` come from: that of the longest passage, and the others."""
+    sources = parts.select(F.col("message_id").alias("source"), F.explode("own").alias("hash")).groupBy("hash").agg(
+        F.min("source").alias("source"))
+    best = F.max(F.struct("chars", "source")).alias("best")
+    return quoting.select("message_id", F.explode("quoted").alias("part")).select("message_id", "part.*").join(
+        sources, "hash").where("source < message_id").groupBy("message_id", "paragraph", "source").agg(
+            F.sum("chars").alias("chars")).groupBy("message_id", "paragraph").agg(best).select("message_id", "best.*").groupBy(
+                "message_id").agg(best, F.collect_set("source").alias("sources")).select(
+                    "message_id", F.col("best.source").alias("source"), F.array_sort(F.array_except(
+                        "sources", F.array("best.source"))).alias("others"))
+
+
 def link(messages: DataFrame) -> DataFrame:
     """Replace quotations by links: one row per message in reply order.
 
     `messages` has an orderable `message_id` and `text`.  The result has
     `conversation_id` (the message that started it), `place` (0 for that one, 1
-    for answers to it, and so on), `message_id`, `answers` (null at a start) and
-    `text` without quotes.  A quoted text that several messages have is that of
-    the smallest message_id among them; a message never answers a later one.
+    for answers to it, and so on), `message_id`, `answers` (null at a start),
+    `also_quotes` and `text` without quotes.  A message that quotes paragraphs or
+    lines of several others answers the one with the longest passage;
+    `also_quotes` has the rest.  A quoted text that several messages have is that
+    of the smallest message_id among them; a message never answers a later one.
     Messages without an id are left out, and of repeated ids one counts.
     """
     parts = saved(messages.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min("text").alias("text")).select(
-        "message_id", *(passage(F.col("text"), i).alias(f"level{i}") for i in range(3))).select(
-            "message_id", F.col("level0").alias("text"), *(_hash(F.col(f"level{i}")).alias(f"hash{i}") for i in range(3))),
+        "message_id", _lines(F.col("text")).alias("lines")).select(
+            "message_id", *(_passage(F.col("lines"), i).alias(f"level{i}") for i in range(3)),
+            F.array_distinct(F.transform(_parts(F.col("lines"), 0), lambda x: x.hash)).alias("own"),
+            _parts(F.col("lines"), 1).alias("quoted")).select(
+                "message_id", F.col("level0").alias("text"), *(_hash(F.col(f"level{i}")).alias(f"hash{i}") for i in range(3)),
+                "own", "quoted"),
         "messages")
     # One original per hash: a text that thousands of messages share joins as one row.
     original = lambda *keys: parts.where("hash0 IS NOT NULL").groupBy(*(F.col(k).alias(f"of_{k}") for k in keys)).agg(
@@ -57,7 +92,11 @@ def link(messages: DataFrame) -> DataFrame:
         "of_hash0", "of_hash1").join(one, F.col("hash1") == F.col("of_hash0"), "left").select(
             "message_id", F.coalesce(F.when(F.col("by_hash0_hash1") < F.col("message_id"), F.col("by_hash0_hash1")),
                                      F.when(F.col("by_hash0") < F.col("message_id"), F.col("by_hash0"))).alias("answers"))
-    linked = saved(parts.select("message_id", "text").join(answers, "message_id", "left"), "answers")
+    whole = saved(answers, "whole-quotations")
+    partly = _partly_quoted(parts.where("hash1 IS NOT NULL").join(whole.where("answers IS NULL").select("message_id"), "message_id"), parts)
+    linked = saved(parts.select("message_id", "text").join(whole, "message_id", "left").join(partly, "message_id", "left").select(
+        "message_id", "text", F.coalesce("answers", "source").alias("answers"), F.when(F.size("others") > 0, F.col("others")).alias(
+            "also_quotes")), "answers")
 
     # Each pass doubles the distance that a message has been followed up.  Only
     # messages that have not reached a start are followed further.
@@ -70,4 +109,4 @@ def link(messages: DataFrame) -> DataFrame:
             "message_id", F.col("further").alias("up"), (F.col("place") + F.col("more")).alias("place"), F.col("ends").alias("done"))
         steps = saved(steps.where("done").union(longer), "reply-steps")
     return linked.join(steps, "message_id").select(
-        F.col("up").alias("conversation_id"), "place", "message_id", "answers", "text")
+        F.col("up").alias("conversation_id"), "place", "message_id", "answers", "also_quotes", "text")

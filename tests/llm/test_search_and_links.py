@@ -85,3 +85,14 @@ def test_quotations_become_reply_order(spark):
     assert [(r.conversation_id, r.place, r.answers) for _, r in sorted(rows.items())] == [
         (1, 0, None), (1, 1, 1), (1, 2, 2), (4, 0, None), (5, 0, None), (6, 0, None)]
     assert rows[3].text == "Fine."
+
+
+def test_quoted_parts_link_to_their_messages(spark):
+    # Made-up mail for the test.
+    mail = [(1, "Hello,\nshall we meet?\n\nThe room is free at noon."), (2, "Hello,\nthe budget is done."),
+            (3, "Good.\n> The room is free\n> at noon."), (4, "Yes.\n> Hello,\n> shall we meet?"), (5, "Thanks!\n> the budget is done."),
+            (6, "Both fine.\n> The room is free at noon.\nAnd\n> the budget is done.")]
+    rows = {r.message_id: r for r in quotation_links.link(spark.createDataFrame(mail, "message_id long, text string")).collect()}
+    assert {i: (r.conversation_id, r.answers, r.also_quotes) for i, r in rows.items()} == {
+        1: (1, None, None), 2: (2, None, None), 3: (1, 1, None), 4: (1, 1, None), 5: (2, 2, None), 6: (1, 1, [2])}
+    assert rows[6].text == "Both fine.\nAnd"
