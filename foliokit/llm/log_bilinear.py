@@ -37,6 +37,9 @@ END, BEFORE = 1, CLASSES
 #: Different tokens that a task counts before it passes the counts on.
 COUNTED = 2_000_000
 
+_LOWER = np.arange(256)
+_LOWER[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
+
 
 class Counts(NamedTuple):
     """Training counts: of all tokens, of different ones, and the most frequent ones, those first."""
@@ -59,8 +62,8 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
         tokens, group = np.full(first[-1], END, np.uint64), np.zeros(first[-1], np.int64)
         at = np.arange(len(words.hashes)) + np.repeat(np.arange(len(n)), n)
         tokens[at] = words.hashes
-        tail = words.data[words.ends - 1].astype(np.int64)
-        before = np.where(words.ends - words.starts > 1, words.data[np.maximum(words.ends - 2, 0)], 0)
+        tail = _LOWER[words.data[words.ends - 1]]
+        before = np.where(words.ends - words.starts > 1, _LOWER[words.data[np.maximum(words.ends - 2, 0)]], 0)
         group[at] = (tail * 31 + before * 17) % GROUPS
         yield row, tokens, group, first
 
@@ -89,7 +92,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_tokens(texts: DataFrame) -> tuple[DataFrame, Counts]:
     """Counts of all tokens of the training texts as a table, and what every task holds of them."""
     table = saved(texts.select("text").mapInArrow(_counted, "token long, group int, n long")
-                  .groupBy("token", "group").agg(F.sum("n").alias("n")), "token-counts")
+                  .groupBy("token").agg(F.min("group").alias("group"), F.sum("n").alias("n")), "token-counts")
     total, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     held = table.orderBy(F.desc("n"), "token").limit(HELD).toPandas()
     held = held.iloc[np.sort(np.unique(_slot(held.token.to_numpy(np.int64).view(np.uint64)), return_index=True)[1])]

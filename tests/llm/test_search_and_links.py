@@ -51,6 +51,13 @@ def test_language_model_beats_counts_on_unseen_texts(spark):
     assert sum(r.score for r in unseen) > 0.9 * sum(r.base_score for r in unseen)
 
 
+def test_words_in_any_case_are_counted_as_one_token(spark):
+    texts = spark.createDataFrame([("de la de",), ("De LA",), ("DE dE x",), ("de",)], "text string").repartition(4)
+    table, counts = log_bilinear.count_tokens(texts)
+    assert sorted(r.n for r in table.collect()) == [1, 2, 4, 6]
+    assert (counts.distinct, counts.total, sorted(counts.n.tolist())) == (4, 13, [1, 2, 4, 6])
+
+
 def test_main_text_is_the_article_of_each_host(spark):
     page = lambda host, i, body: (i, f"https://{host}/p{i}", f"<html><body><ul class=menu><li>Home</ul>{body}<footer>c</footer>")
     pages = [page("a.example", i, f"<article><h1>T&amp;{i}</h1><p>one<br>two {i}<p>three</article><div>Tip {i}</div>") for i in range(6)]
