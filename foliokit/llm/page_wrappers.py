@@ -109,6 +109,10 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
     return found
 
 
+def _checksum(text: str) -> int:
+    return crc32(text.encode("utf-8", "replace")) or 1
+
+
 def _wrapper(page: list[tuple[str, str]]) -> list[Item]:
     """The wrapper of a single page."""
     items: list[Item] = []
@@ -116,7 +120,7 @@ def _wrapper(page: list[tuple[str, str]]) -> list[Item]:
         if items and items[-1].path == path:
             items[-1] = items[-1]._replace(repeated=True, chars=items[-1].chars + len(text), text=0)
         else:
-            items.append(Item(path, 1, len(text), False, crc32(text.encode("utf-8", "replace")) or 1))
+            items.append(Item(path, 1, len(text), False, _checksum(text)))
     return items
 
 
@@ -136,8 +140,13 @@ def _align(a: list[Item], b: list[Item]) -> list[Item]:
     return out + a[i:] + b[j:]
 
 
+def _block(path: str, text: int) -> str:
+    """Name of a block with this path and checksum of its text."""
+    return f"{text} {path}"
+
+
 def _article(wrapper: list[Item]) -> tuple[str, list[str]]:
-    """The element that holds the article, and the paths in it whose text is part of the template.
+    """The element that holds the article, and the blocks in it that are part of the template.
 
     An element that says it is the article is believed.  Else it is the innermost
     one with most of the text that varies between pages and is not marked as aside.
@@ -150,21 +159,23 @@ def _article(wrapper: list[Item]) -> tuple[str, list[str]]:
             marked[path] = marked.get(path, 0) + x.chars
     if marked:
         return max(marked, key=lambda path: (marked[path], path)), []
-    fixed = [x.path for x in own if x.text and x.pages >= MIN_PAGES]
+    fixed = {_block(x.path, x.text) for x in own if x.text and x.pages >= MIN_PAGES}
     chars: dict[str, int] = {}
     for x in own:
         parts = x.path.split("/")
         for i in range(len(parts)):
             path = "/".join(parts[:i])
-            chars[path] = chars.get(path, 0) + x.chars * (x.path not in fixed)
+            chars[path] = chars.get(path, 0) + x.chars * (_block(x.path, x.text) not in fixed)
     rich = [path for path, n in chars.items() if n >= MOST * chars[""]]
-    return max(rich, key=lambda path: (len(path.split("/")) if path else 0, path), default=""), fixed
+    return max(rich, key=lambda path: (len(path.split("/")) if path else 0, path), default=""), sorted(fixed)
 
 
 def _extract(html: str | None, container: str, fixed: list[str]) -> str:
     """Text of the blocks inside the article's element; a page without it is read on its own."""
     page = [(path, text) for path, text in blocks(html) if "!" not in path]
-    own = [text for path, text in page if f"{path}/".startswith(f"{container}/" if container else "") and path not in fixed]
+    template = set(fixed)
+    own = [text for path, text in page if f"{path}/".startswith(f"{container}/" if container else "")
+           and not (template and _block(path, _checksum(text)) in template)]
     if page and (not own or "*" not in container and any("*" in path for path, _ in page)):
         container, _ = _article(_wrapper(page))
         own = [text for path, text in page if f"{path}/".startswith(f"{container}/" if container else "")]

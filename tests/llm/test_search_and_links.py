@@ -71,6 +71,14 @@ def test_main_text_is_the_article_of_each_host(spark):
     assert (found[20], found[21], found[22]) == ("", "", "alone")
 
 
+def test_text_repeated_on_some_pages_removes_only_itself(spark):
+    pages = [(i, f"https://d.example/{i}", f"<div id=text><p>story {i} is long</p>{'<h2>Note</h2><p>No advice</p>' * (i < 6)}</div>")
+             for i in range(12)]
+    found = {r.page_id: r.text for r in page_wrappers.main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"story {i} is long" for i in range(12)}
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.date(2024, 1, n)
     changes = spark.createDataFrame([("bad.example", True, day(5)), ("bad.example", False, day(10)), ("x.example/ads/", True, day(1)),
