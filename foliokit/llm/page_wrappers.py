@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from html import unescape
+from os.path import commonprefix
 from typing import NamedTuple
 from zlib import crc32
 
@@ -49,8 +50,6 @@ ARTICLE_NAMES = frozenset("main article articlebody post-content entry-content a
 
 #: Pages of a host that must agree on a text before it counts as part of the template.
 MIN_PAGES = 5
-#: Share of a host's text that the article's element must hold.
-MOST = 0.7
 #: Hosts whose wrappers a task holds before it passes them on.
 HELD_HOSTS = 10_000
 
@@ -149,7 +148,7 @@ def _article(wrapper: list[Item]) -> tuple[str, list[str]]:
     """The element that holds the article, and the blocks in it that are part of the template.
 
     An element that says it is the article is believed.  Else it is the innermost
-    one with most of the text that varies between pages and is not marked as aside.
+    one with all text that varies between pages and is not marked as aside.
     """
     own = [x for x in wrapper if "!" not in x.path]
     marked: dict[str, int] = {}
@@ -160,14 +159,8 @@ def _article(wrapper: list[Item]) -> tuple[str, list[str]]:
     if marked:
         return max(marked, key=lambda path: (marked[path], path)), []
     fixed = {_block(x.path, x.text) for x in own if x.text and x.pages >= MIN_PAGES}
-    chars: dict[str, int] = {}
-    for x in own:
-        parts = x.path.split("/")
-        for i in range(len(parts)):
-            path = "/".join(parts[:i])
-            chars[path] = chars.get(path, 0) + x.chars * (_block(x.path, x.text) not in fixed)
-    rich = [path for path, n in chars.items() if n >= MOST * chars[""]]
-    return max(rich, key=lambda path: (len(path.split("/")) if path else 0, path), default=""), sorted(fixed)
+    around = [x.path.split("/")[:-1] for x in own if _block(x.path, x.text) not in fixed]
+    return "/".join(commonprefix(around)), sorted(fixed)
 
 
 def _extract(html: str | None, container: str, fixed: list[str]) -> str:

@@ -79,6 +79,14 @@ def test_text_repeated_on_some_pages_removes_only_itself(spark):
     assert found == {i: f"story {i} is long" for i in range(12)}
 
 
+def test_article_keeps_what_stands_beside_its_largest_element(spark):
+    pages = [(i, f"https://e.example/{i}", f"<div>Our site</div><div id=page><h1>Title {i}</h1><div class=body><p>{'long text ' * 20}{i}</p>"
+              f"</div><div class=end>End {i}</div></div>") for i in range(8)]
+    found = {r.page_id: r.text for r in page_wrappers.main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n\n{'long text ' * 20}{i}\n\nEnd {i}" for i in range(8)}
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.date(2024, 1, n)
     changes = spark.createDataFrame([("bad.example", True, day(5)), ("bad.example", False, day(10)), ("x.example/ads/", True, day(1)),
