@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from foliokit.llm.storage import free_name, join_small, saved
 
-#: Parts of a host, and folders of a path, that an entry may have, at most.
-MAX_PARTS = 12
-
 
 def validity(changes: DataFrame) -> DataFrame:
     """Intervals in which each entry is listed, from its dated changes.
@@ -39,7 +36,7 @@ def covering_entries(url: Column) -> Column:
     rest = F.regexp_extract(plain, r"^https?://(?:[^/@]*@)?(.+)$", 1)
     host = F.regexp_replace(F.substring_index(rest, "/", 1), r":\d*$", "")
     labels, folders = F.split(host, r"\."), F.filter(F.split(rest, "/+"), lambda x, i: (i > 0) & (x != ""))
-    starts = lambda parts: F.sequence(F.lit(1), F.least(F.size(parts), F.lit(MAX_PARTS)))
+    starts = lambda parts: F.sequence(F.lit(1), F.size(parts))
     domains = F.transform(starts(labels), lambda n: F.array_join(F.slice(labels, -n, n), "."))
     paths = F.when(F.size(folders) > 0, F.transform(starts(folders), lambda n: F.concat_ws(
         "/", host, F.array_join(F.slice(folders, 1, n), "/")))).otherwise(F.array().cast("array<string>"))

@@ -100,6 +100,16 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     assert len(rows) == 7
 
 
+def test_entries_with_many_parts_match(spark):
+    host, path = ".".join([*"abcdefghijklmno", "example"]), "/".join(map(str, range(15)))
+    changes = spark.createDataFrame([(host, True, dt.date(2024, 1, 1)), (f"x.example/{path}", True, dt.date(2024, 1, 1))],
+                                    "entry string, listed boolean, changed_at date")
+    captures = spark.createDataFrame([(f"https://{host}/a", None), (f"https://x.example/{path}/b", None), ("https://x.example/0", None)],
+                                     "url string, fetched_at date")
+    assert {r.url: r.blocked for r in url_lists.judge(captures, changes).collect()} == {
+        f"https://{host}/a": True, f"https://x.example/{path}/b": True, "https://x.example/0": False}
+
+
 def test_quotations_become_reply_order(spark):
     # Made-up mail for the test.
     mail = [(1, "Shall we meet?"), (2, "Yes, at noon.\n> Shall we meet?"), (3, "Fine.\n> Yes, at  noon.\n>> Shall we meet?"),
