@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliokit.llm import compression_classifier, log_bilinear, nearest_vectors, ngram_join, page_wrappers, quality_rules, sentence_pieces, source_mixing
+from foliokit.llm import (compression_classifier, fill_in_middle, log_bilinear, nearest_vectors, ngram_join, page_wrappers,
+                          pair_merges, quality_rules, sentence_pieces, source_mixing)
 from foliokit.llm.storage import saved
 from foliokit.sources.tables import read_table
 
@@ -84,3 +85,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length."""
     return page_wrappers.main_text(read_table(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document was rearranged for filling gaps, and checksums of the result and of the text restored from it."""
+    moved = fill_in_middle.rearrange(F.col("text"), F.col("doc_id"))
+    return read_table(spark, data_dir, "documents").select("doc_id", moved.alias("x")).select(
+        "doc_id", "x.n", "x.form", "x.prefix_chars", "x.middle_chars", F.sha2("x.output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("x.output"), F.col("x.form")), 256).alias("restored_sha256"))
+
+
+def merged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every document, and checksums of its packed ids and of the text decoded from them."""
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    ids = pair_merges.encode(F.coalesce("text", F.lit("")), tokenizer)
+    return read_table(spark, data_dir, "documents").select("doc_id", ids.alias("ids")).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(pair_merges.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
