@@ -98,7 +98,7 @@ def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, and checksums of its packed ids and of the text decoded from them."""
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
-    ids = pair_merges.encode(F.coalesce("text", F.lit("")), tokenizer)
-    return read_table(spark, data_dir, "documents").select("doc_id", ids.alias("ids")).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(pair_merges.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+    found = pair_merges.encode(F.coalesce("text", F.lit("")), tokenizer, decoded=True)
+    return read_table(spark, data_dir, "documents").select("doc_id", found.alias("x")).select(
+        "doc_id", (F.octet_length("x.ids") / 4).cast("long").alias("n_tokens"), F.sha2("x.ids", 256).alias("ids_sha256"),
+        F.sha2("x.decoded", 256).alias("decoded_sha256"))

@@ -282,22 +282,34 @@ def _by_slices(values: pa.Array, kind: pa.DataType, change: Callable[[list], lis
     return pa.concat_arrays(done)
 
 
-def encode(text: Column, tokenizer: str) -> Column:
+def _names(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
+    """Decodes packed ids: the names of their tokens with a space between each two."""
+    names = {i: token.encode() for i, token in tokenizer.tokens.items()}
+    return lambda ids: b" ".join(names[i] for i in np.frombuffer(ids, "<u4").tolist() if i in names)
+
+
+def encode(text: Column, tokenizer: str, decoded: bool = False) -> Column:
     """Token ids of each text, packed as little-endian unsigned 32-bit integers.
 
     `tokenizer` is the content of a tokenizer's JSON file.  Files of training
     tokens hold ids in this form; `unpack` gives them as an array.  A null text
-    gives null, an empty one no ids.
+    gives null, an empty one no ids.  With `decoded` the result is a struct of the
+    `ids` and the text `decoded` from them, made in one go.
     """
     read_tokenizer(tokenizer)
 
-    @F.arrow_udf("binary")
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer)
+        names = _names(encoder.tokenizer)
         for texts in batches:
-            yield _by_slices(texts, pa.binary(), encoder.encode)
+            if decoded:
+                yield _by_slices(texts, pa.struct({"ids": pa.binary(), "decoded": pa.string()}),
+                                 lambda own: [(ids, names(ids)) for ids in encoder.encode(own)])
+            else:
+                yield _by_slices(texts, pa.binary(), encoder.encode)
 
-    return packed(text)
+    packed.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(packed, "ids binary, decoded string" if decoded else "binary")(text)
 
 
 def decode(ids: Column, tokenizer: str) -> Column:
@@ -305,13 +317,13 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
     Ids that no token has are skipped.
     """
-    tokens = {i: token.encode() for i, token in read_tokenizer(tokenizer).tokens.items()}
+    settings = read_tokenizer(tokenizer)
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names = _names(settings)
         for packed in batches:
-            yield _by_slices(packed, pa.string(), lambda own: [
-                b" ".join(tokens[i] for i in np.frombuffer(x, "<u4").tolist() if i in tokens) for x in own])
+            yield _by_slices(packed, pa.string(), lambda own: [*map(names, own)])
 
     return texts(ids)
 

@@ -70,6 +70,9 @@ def tokenizer_file() -> Path:
 def test_merged_pairs_equal_the_tokenizers_library(texts):
     path = tokenizer_file()
     content, library = path.read_text(encoding="utf-8"), Tokenizer.from_file(str(path))
+    both = pair_merges.encode(F.col("text"), content, decoded=True)
+    assert texts.select(both["ids"].eqNullSafe(pair_merges.encode(F.col("text"), content)).alias("same"),
+                        both["decoded"].eqNullSafe(pair_merges.decode(both["ids"], content)).alias("back")).where("NOT (same AND back)").isEmpty()
     ids = texts.select("text", pair_merges.encode(F.col("text"), content).alias("ids"))
     for r in ids.select("text", pair_merges.unpack(F.col("ids")).alias("ids"), pair_merges.decode(F.col("ids"), content).alias("back")).collect():
         if r.text is None:
