@@ -22,16 +22,26 @@ from pyspark.sql import functions as F
 
 #: Tasks over which the left rows of one key are spread when joined to a lookup table.
 COPIES = 32
+#: Bytes up to which a table is sent whole to every executor.
+BROADCAST_BYTES = 64 << 20
+
+
+def is_small(saved: DataFrame, row_bytes: int) -> bool:
+    """Whether a table fits into a broadcast, by its counted rows; ask this of stored tables, as it reads them."""
+    return saved.count() * row_bytes <= BROADCAST_BYTES
 
 
 def lookup_join(left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str] | str,
-                how: str = "inner", copies: int = COPIES) -> DataFrame:
+                how: str = "inner", copies: int = COPIES, small: bool = False) -> DataFrame:
     """``left.join(right, key, how)`` with each key's left rows spread over ``copies`` tasks.
 
     ``how`` is inner, left, left_semi or left_anti: the copies of unmatched
     right rows would show up in the other kinds.  ``spread_by`` names the left
-    columns whose hash picks the copy.
+    columns whose hash picks the copy.  A right side known to be ``small`` is
+    broadcast instead.
     """
+    if small:
+        return left.join(F.broadcast(right), key, how)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
@@ -48,13 +58,16 @@ def key_buckets(left: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
 
 
 def fanout_join(left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str] | str,
-                rows_per_bucket: int = 2000) -> DataFrame:
+                rows_per_bucket: int = 2000, small: bool = False) -> DataFrame:
     """Inner equi-join on ``key`` where ``right`` has a bounded number of rows per key.
 
     ``spread_by`` names the left columns hashed to pick a bucket (for example
     the portfolio id), so all rows of one portfolio and symbol land in the
-    same bucket.  The result equals ``left.join(right, key)``.
+    same bucket.  The result equals ``left.join(right, key)``.  A right side
+    known to be ``small`` is broadcast instead.
     """
+    if small:
+        return left.join(F.broadcast(right), key)
     spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
     buckets = key_buckets(left, key, rows_per_bucket)
     lhs = (lookup_join(left, buckets, key, spread)

@@ -49,14 +49,15 @@ def lots_summed(sleeve: DataFrame) -> DataFrame:
     return sleeve.groupBy("statement_id", "symbol").agg(F.sum("market_value").alias("value"))
 
 
-def priced_weights(sleeve: DataFrame, priced_symbols: DataFrame) -> DataFrame:
+def priced_weights(sleeve: DataFrame, priced_symbols: DataFrame, small: bool = False) -> DataFrame:
     """Weights by symbol over the statement's priced symbols only, summing to 1.
 
     Lots of one symbol are summed first; symbols absent from
-    ``priced_symbols`` are dropped before rescaling.
+    ``priced_symbols`` are dropped before rescaling.  ``small`` says that
+    these are few enough to be broadcast.
     """
     by_symbol = lookup_join(lots_summed(sleeve), priced_symbols.select("symbol").distinct(),
-                            "symbol", "statement_id", "left_semi")
+                            "symbol", "statement_id", "left_semi", small=small)
     total = F.sum("value").over(Window.partitionBy("statement_id"))
     return by_symbol.select("statement_id", "symbol",
                             F.try_divide(F.col("value"), total).alias("weight"))

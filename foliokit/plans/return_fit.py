@@ -8,13 +8,12 @@ date is its close over its own previous window close, minus 1 (0 on dates it
 is unpriced); with no fill the return counts only when the symbol was also
 priced on the statement's previous calendar date.  Missing returns count as 0.
 
-Plan.  Per-symbol returns and previous priced dates are computed once per
-symbol.  Held symbols meet that history in a skew-aware fan-out join.  The
-benchmarks, which every statement is compared with, stay out of it: their
-histories are one small broadcast row.  Both are hash-partitioned once by
-statement_id and reduced to one row per (statement, date).  The fit, tracking
-error, curves and rolling fits are windows and aggregates on that same
-partitioning.
+Plan.  The window's closes are saved once.  Each symbol's returns form one array,
+and a statement's returns are the weighted sum of its symbols' arrays (see
+``operators.panel``); the benchmarks' returns are the same for every statement and
+are added to that sum.  The few dates on which no benchmark has a return are
+aligned row by row.  All of it keeps the partitioning by statement_id, which the
+fit, tracking error, curves and rolling fits use again.
 """
 
 from __future__ import annotations
@@ -27,13 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from foliokit.operators import fitting as FT
-from foliokit.operators.joins import fanout_join
+from foliokit.operators.joins import fanout_join, is_small
+from foliokit.operators.panel import (WindowDates, return_arrays, summed_returns, symbol_history,
+                                      window_dates)
 from foliokit.operators.returns import running, simple_return, simple_returns
 from foliokit.operators.weights import priced_weights as rescale_priced
 from foliokit.plans import backtest as B
 from foliokit.plans.statements import sleeve
 from foliokit.sources.prices import BENCHMARKS, close_prices
-from foliokit.sources.tables import read_table
+from foliokit.sources.tables import read_table, saved
 
 AS_OF = dt.date(2026, 4, 17)
 LOOKBACK_DAYS = 730
@@ -47,75 +48,83 @@ PERIODS = 252
 def window_prices(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
                   days: int = LOOKBACK_DAYS) -> DataFrame:
     start = as_of - dt.timedelta(days=days)
-    return close_prices(read_table(spark, data_dir, "daily_bars"), start, as_of, by_symbol=True)
-
-
-def symbol_history(prices: DataFrame) -> DataFrame:
-    """Per symbol and priced date: the return since its previous window close and that date."""
-    w = Window.partitionBy("symbol").orderBy("trade_date")
-    return prices.select("symbol", "trade_date",
-                         F.lag("trade_date").over(w).alias("prev_date"),
-                         simple_return(F.col("close"), F.lag("close").over(w)).alias("r"))
+    return close_prices(read_table(spark, data_dir, "daily_bars"), start, as_of)
 
 
 def return_columns(benchmarks: Sequence[str]) -> list[str]:
     return [f"ret_{b.lower()}" for b in benchmarks]
 
 
-def benchmark_legs(prices: DataFrame, benchmarks: Sequence[str]) -> DataFrame:
-    """One row whose ``legs`` list the benchmarks' histories, with roles 1, 2, ... in their order.
-
-    Its size is bounded by the benchmarks and the window's trading days.
-    """
-    role = F.array_position(F.array(*[F.lit(b) for b in benchmarks]), F.col("symbol")).cast("int")
-    history = symbol_history(prices.filter(F.col("symbol").isin(*benchmarks)))
-    return history.agg(F.collect_list(F.struct(role.alias("role"), "trade_date", "prev_date", "r"))
-                       .alias("legs"))
-
-
 def align_returns(weights: DataFrame, prices: DataFrame, benchmarks: Sequence[str],
                   gaps: str = "ffill") -> DataFrame:
     """One row per statement and aligned date: port_ret and ret_<b> per benchmark b.
 
     ``gaps`` is "ffill" or "none".  With "none" a return counts only if its
     symbol was also priced on the statement's previous calendar date, and
-    dates without any such return are dropped.
+    dates without any such return are dropped.  ``prices`` should be a stored
+    table, as it is read several times; every symbol of ``weights`` is in it.
     """
     if gaps not in ("ffill", "none"):
         raise ValueError(f"unknown gap policy: {gaps}")
-    held = fanout_join(weights.select("statement_id", "symbol", "weight"), symbol_history(prices),
-                       "symbol", "statement_id")
-    every = (weights.select("statement_id").distinct()
-             .join(F.broadcast(benchmark_legs(prices, benchmarks)))
-             .select("statement_id", F.inline("legs")))
-    legs = (held.select("statement_id", F.lit(0).alias("role"), "trade_date", "prev_date",
+    names = ["port_ret", *return_columns(benchmarks)]
+    dates = window_dates(prices, benchmarks, gaps == "none")
+    arrays = return_arrays(prices, dates, gaps == "none")
+    n_symbols = prices.select("symbol").distinct().count()
+    summed = summed_returns(weights, arrays, n_symbols, len(dates.regular), "statement_id")
+    bench = prices.sparkSession.createDataFrame(
+        [([d for d, _, _ in dates.regular], *([r[i] for _, _, r in dates.regular] for i in range(len(benchmarks))))],
+        ", ".join(["trade_date array<date>", *(f"`{n}` array<double>" for n in names[1:])]))
+    aligned = summed.join(F.broadcast(bench)).select("statement_id", F.inline(F.arrays_zip(
+        "trade_date", F.col("returns").alias("port_ret"), *names[1:])))
+    # The window's first date has no returns.
+    if len(dates.other) > 1:
+        aligned = aligned.unionByName(_align_by_row(weights, prices, benchmarks, gaps, dates, names))
+    return aligned
+
+
+def _align_by_row(weights: DataFrame, prices: DataFrame, benchmarks: Sequence[str], gaps: str,
+                  dates: WindowDates, names: Sequence[str]) -> DataFrame:
+    """``align_returns`` for the dates that are not regular."""
+    regular = [d for d, _, _ in dates.regular]
+    other = prices.sparkSession.createDataFrame(
+        [(d, max((x for x in regular if x < d), default=None)) for d in dates.other], "trade_date date, last_regular date")
+    history = symbol_history(prices).join(F.broadcast(other), "trade_date")
+    role = F.array_position(F.array(*[F.lit(b) for b in benchmarks]), F.col("symbol")).cast("int")
+    held = fanout_join(weights.select("statement_id", "symbol", "weight"), history, "symbol", "statement_id")
+    # One small row, bounded by the benchmarks and the window's days.
+    bench = (history.filter(F.col("symbol").isin(*benchmarks))
+             .agg(F.collect_list(F.struct(role.alias("role"), "trade_date", "prev_date", "last_regular", "r")).alias("legs")))
+    every = weights.select("statement_id").distinct().join(F.broadcast(bench)).select("statement_id", F.inline("legs"))
+    legs = (held.select("statement_id", F.lit(0).alias("role"), "trade_date", "prev_date", "last_regular",
                         (F.col("weight") * F.col("r")).alias("r"))
             .unionByName(every).repartition("statement_id"))
-    names = ["port_ret", *return_columns(benchmarks)]
     sums = [F.sum(F.when(F.col("role") == i, F.col("r"))).alias(n) for i, n in enumerate(names)]
+    before = (Window.partitionBy("statement_id").orderBy(F.unix_date("trade_date"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    last_date = F.greatest("last_regular", F.max("trade_date").over(before))
     if gaps == "ffill":
-        first = F.min("trade_date").over(Window.partitionBy("statement_id"))
-        dates = (legs.groupBy("statement_id", "trade_date").agg(*sums)
-                 .withColumn("first_date", first).filter(F.col("trade_date") > F.col("first_date")))
+        found = (legs.groupBy("statement_id", "trade_date", "last_regular").agg(*sums)
+                 .withColumn("last_date", last_date).filter(F.col("last_date").isNotNull()))
     else:
-        # Sums per previous own date first, so that the calendar window runs
-        # over dates and not over every holding's return.
-        before = (Window.partitionBy("statement_id").orderBy(F.unix_date("trade_date"))
-                  .rangeBetween(Window.unboundedPreceding, -1))
-        dates = (legs.groupBy("statement_id", "trade_date", "prev_date")
-                 .agg(*sums, F.count("r").alias("n_returns"))
-                 .withColumn("prev_cal", F.max("trade_date").over(before))
-                 .filter((F.col("prev_date") == F.col("prev_cal")) & (F.col("n_returns") > 0)))
-        dates = dates.groupBy("statement_id", "trade_date").agg(*[F.sum(n).alias(n) for n in names])
-    return dates.select("statement_id", "trade_date",
-                        *[F.coalesce(n, F.lit(0.0)).alias(n) for n in names])
+        found = (legs.groupBy("statement_id", "trade_date", "last_regular", "prev_date").agg(*sums, F.count("r").alias("n"))
+                 .withColumn("last_date", last_date)
+                 .filter((F.col("prev_date") == F.col("last_date")) & (F.col("n") > 0))
+                 .groupBy("statement_id", "trade_date").agg(*[F.sum(n).alias(n) for n in names]))
+    return found.select("statement_id", "trade_date", *[F.coalesce(n, F.lit(0.0)).alias(n) for n in names])
+
+
+def weights_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Each statement's weights over its priced stocks, and the stored closes of the window."""
+    prices = saved(window_prices(spark, data_dir), "window-prices")
+    symbols = prices.select("symbol").distinct()
+    # A ticker takes less than 100 bytes in memory.
+    return rescale_priced(sleeve(spark, data_dir, "basic"), symbols, is_small(symbols, 100)), prices
 
 
 def aligned_pair(spark: SparkSession, data_dir: str, gaps: str = "ffill",
                  benchmarks: Sequence[str] = BENCHMARKS) -> DataFrame:
     """Per statement and date: port_ret, ret_a, ret_b for the two benchmarks."""
-    prices = window_prices(spark, data_dir)
-    weights = rescale_priced(sleeve(spark, data_dir, "basic"), prices.select("symbol"))
+    weights, prices = weights_and_prices(spark, data_dir)
     a, b = return_columns(benchmarks)
     return (align_returns(weights, prices, benchmarks, gaps)
             .withColumnRenamed(a, "ret_a").withColumnRenamed(b, "ret_b"))
@@ -246,8 +255,7 @@ def rolling_return_blend_fit(spark: SparkSession, data_dir: str,
 def multi_benchmark_return_fit(spark: SparkSession, data_dir: str,
                                benchmarks: Sequence[str] = MULTI_BENCHMARKS) -> DataFrame:
     """Non-negative weights on several benchmarks, summing to 1, minimising tracking error."""
-    prices = window_prices(spark, data_dir)
-    weights = rescale_priced(sleeve(spark, data_dir, "basic"), prices.select("symbol"))
+    weights, prices = weights_and_prices(spark, data_dir)
     aligned = align_returns(weights, prices, benchmarks)
     names = return_columns(benchmarks)
     moments = aligned.groupBy("statement_id").agg(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliokit.session import new_run_dir
+
 TABLES = ("securities", "daily_bars", "statements", "statement_lines", "model_portfolios",
           "index_weights", "tax_assumptions")
 
@@ -11,3 +13,14 @@ TABLES = ("securities", "daily_bars", "statements", "statement_lines", "model_po
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared storage and read it back.
+
+    For tables that a job uses several times: they are computed once, and a
+    lost executor costs no more than reading them again.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
