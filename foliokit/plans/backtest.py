@@ -210,8 +210,7 @@ def backtest_from_store(spark: SparkSession, data_dir: str, as_of: dt.date = dt.
     of = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
     known = read_table(spark, data_dir, "daily_bars").filter(
         F.col("loaded_at") < F.lit(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)))
-    store = stored_or_written(spark, path or f"{shared_dir(spark)}/foliokit/known_prices/{as_of}-{of}",
-                              snapshot_rows(known))
+    store = stored_or_written(spark, path or f"{shared_dir(spark)}/foliokit/known_prices/{of}", snapshot_rows(known), as_of)
     alloc = allocations(spark, data_dir)
     start = as_of - dt.timedelta(days=LOOKBACK_DAYS)
     prices = store.filter((F.col("trade_date") >= F.lit(start)) & (F.col("trade_date") < F.lit(as_of))).join(

@@ -1,4 +1,4 @@
-"""Model portfolios: fixed-weight allocations stored as parallel lists."""
+"""Model portfolios: fixed-weight allocations stored as parallel lists or as maps."""
 
 from __future__ import annotations
 
@@ -30,3 +30,20 @@ def model_portfolio_load(model_portfolios: DataFrame) -> tuple[DataFrame, DataFr
                    .select("portfolio_id", "portfolio_name",
                            F.col("leg.symbol").alias("symbol"), F.col("leg.weight").alias("weight")))
     return allocations, quarantine
+
+
+def allocations_from_maps(portfolios: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Turn portfolios given as a map from symbol to weight into allocation rows.
+
+    ``portfolios`` has portfolio_id, portfolio_name and the map ``weights``.
+    Returns (allocations, quarantine).  Symbols and weights are kept exactly as
+    given.  A portfolio without a map or with a NULL weight is quarantined whole;
+    an empty map gives no rows.
+    """
+    weights = F.col("weights")
+    reason = (F.when(weights.isNull(), "missing_map")
+              .when(F.exists(F.map_values(weights), lambda x: x.isNull()), "null_weight"))
+    checked = portfolios.select("portfolio_id", "portfolio_name", "weights", reason.alias("reason"))
+    return (checked.filter(F.col("reason").isNull())
+            .select("portfolio_id", "portfolio_name", F.explode("weights").alias("symbol", "weight")),
+            checked.filter(F.col("reason").isNotNull()).select("portfolio_id", "portfolio_name", "reason"))

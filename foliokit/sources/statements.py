@@ -1,7 +1,8 @@
 """Brokerage statements delivered as CSV text, one table row per file line.
 
 Layout of a statement: lines 1-4 are a preamble, line 5 is the header and
-each later non-empty line is a position (or a ruler, total or note line).
+each later non-empty line is a position (or a ruler, total or note line).  Where
+senders write preambles of other lengths, a table says how long each one is.
 Headers differ between senders, so the four needed columns (Security, Symbol,
 Shares, Market Value) are located by trimmed name in each file's own header.
 
@@ -32,8 +33,9 @@ MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 
 # One CSV field and the comma before it: a quoted field ("" escapes a quote)
 # or a run of non-comma characters.  Lines get a leading comma so that every
-# match consumes its separator (no zero-length matches to skip over).
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# match consumes its separator (no zero-length matches to skip over).  The
+# possessive quantifiers keep the matcher's stack small whatever a field's length.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def split_csv(line: Column) -> Column:
@@ -62,7 +64,8 @@ def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     Files with other names are skipped.
     """
     name = F.regexp_extract(F.col("_metadata.file_name"), r"^(\d+)\.csv$", 1)
-    lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)
+    # Only the last line's own end is removed, so an empty last line counts.
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n", -1)
     return (spark.read.text(folder, wholetext=True)
             .select(name.alias("name"), lines.alias("lines"))
             .filter(F.col("name") != "")
@@ -81,9 +84,10 @@ def distinct_lines(statement_lines: DataFrame) -> DataFrame:
             .dropDuplicates(["statement_id", "line_no"]))
 
 
-def header_positions(lines: DataFrame) -> DataFrame:
-    """Per statement, the 1-based positions of the needed columns in line 5.
+def header_positions(lines: DataFrame, header_line: str | int = HEADER_LINE) -> DataFrame:
+    """Per statement, the 1-based positions of the needed columns in its header.
 
+    ``header_line`` is the header's line number or a column that holds it.
     ``has_header`` is true when all four names are present after trimming.
     """
     names = F.transform(split_csv(F.col("line")), lambda x: trim_ws(x))
@@ -91,26 +95,38 @@ def header_positions(lines: DataFrame) -> DataFrame:
     has_all = F.lit(True)
     for p in pos.values():
         has_all = has_all & (p > 0)
-    return (lines.filter(F.col("line_no") == HEADER_LINE)
+    return (lines.filter(F.col("line_no") == _number(header_line))
             .select("statement_id", names.alias("names"))
             .select("statement_id", *[p.alias(f"pos_{k}") for k, p in pos.items()],
                     has_all.alias("has_header")))
 
 
-def statement_fields(statement_lines: DataFrame) -> DataFrame:
+def _number(line: str | int) -> Column:
+    return F.col(line) if isinstance(line, str) else F.lit(line)
+
+
+def statement_fields(statement_lines: DataFrame, preambles: DataFrame | None = None) -> DataFrame:
     """Parse each statement's lines after the header into its four text fields.
 
-    One row per non-empty line after line 5 (ruler and total lines included)
+    One row per non-empty line after the header (ruler and total lines included)
     of a statement whose header names all four columns.  Fields keep their
     exact text; a missing field or missing-value token gives NULL.
+
+    The header is line 5 unless ``preambles`` gives the number of lines before
+    it as ``n_lines`` per statement_id.  Then a statement that is missing there,
+    or has a NULL, gives no rows.
     """
     lines = distinct_lines(statement_lines)
-    return fields_of(lines, header_positions(lines))
+    if preambles is None:
+        return fields_of(lines, header_positions(lines))
+    before = preambles.groupBy("statement_id").agg((F.max("n_lines") + 1).alias("header_line"))
+    lines = lines.join(before, "statement_id")
+    return fields_of(lines, header_positions(lines, "header_line"), "header_line")
 
 
-def fields_of(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def fields_of(lines: DataFrame, headers: DataFrame, header_line: str | int = HEADER_LINE) -> DataFrame:
     """Join de-duplicated lines to their header positions and cut out the fields."""
-    body = lines.filter((F.col("line_no") > HEADER_LINE) & (F.col("line") != ""))
+    body = lines.filter((F.col("line_no") > _number(header_line)) & (F.col("line") != ""))
     joined = body.join(headers.filter("has_header"), "statement_id")
     fields = split_csv(F.col("line"))
     return joined.select(

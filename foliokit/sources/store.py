@@ -1,8 +1,13 @@
 """A stored price snapshot: writing it, auditing its freshness, refreshing it.
 
-The store is a Parquet folder partitioned by snapshot and the trade date's year.  Each row
-carries ``loaded_on``, the UTC date of the delivery it came from, so a later
-run can tell how current the stored prices are without asking the source.
+A store is a folder with one Parquet folder per snapshot, partitioned by the trade
+date's year, and a manifest with one row per finished snapshot.  The row is a
+single small file, written after the snapshot's data: before it appears, the
+earlier snapshot is in force, and after it, the new one.  Readers go by the
+manifest, so they never see parts of a snapshot or rows of an earlier one.
+
+Each price row carries ``loaded_on``, the UTC date of the delivery it came from, so a
+later run can tell how current the stored prices are without asking the source.
 """
 
 from __future__ import annotations
@@ -10,14 +15,16 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from foliokit.sources.prices import close_prices, current_deliveries, usable, utc_date
+from foliokit.sources.tables import read_or_empty
 
 STORE_COLUMNS = ("symbol", "trade_date", "close", "loaded_on", "year")
+STORE_SCHEMA = "symbol string, trade_date date, close double, loaded_on date, year int"
+MANIFEST = "snapshot long, as_of date"
 
 
 def snapshot_rows(bars: DataFrame) -> DataFrame:
@@ -29,34 +36,61 @@ def snapshot_rows(bars: DataFrame) -> DataFrame:
                     F.year("trade_date").alias("year")))
 
 
-def write_store(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as the newest snapshot under ``path``; returns them read back.
+def write_store(rows: DataFrame, path: str, as_of: dt.date | None = None) -> DataFrame:
+    """Store ``rows`` as the snapshot in force under ``path``; returns them read back.
 
-    A snapshot counts from the moment its write is complete, so a failed one
-    leaves the last in force, and readers see no row of an earlier one.  Years
-    with many rows are written by several tasks.
+    ``as_of`` is the day whose knowledge the prices represent, if any.  Years
+    with many rows are written by several tasks.  Earlier snapshots stay on
+    disk for readers that still use them; ``superseded`` names their folders.
     """
-    (rows.select(*STORE_COLUMNS).hint("rebalance", "year")
-     .withColumn("snapshot", F.lit(time.time_ns()))
-     .write.mode("append").partitionBy("snapshot", "year").parquet(path))
-    return read_store(rows.sparkSession, path)
-
-
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete snapshot, columns in store order."""
-    stored = spark.read.parquet(path)
-    if "snapshot" not in stored.columns:
-        raise ValueError(f"{path} holds a table that is not a price store")
-    newest = stored.agg(F.max("snapshot")).first()[0]
-    return stored.filter(F.col("snapshot") == newest).select(*STORE_COLUMNS)
-
-
-def stored_or_written(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """The snapshot under ``path``, or ``rows`` written there if there is none yet."""
-    try:
-        return read_store(spark, path)
-    except AnalysisException:
-        return write_store(rows, path)
+    spark, snapshot = rows.sparkSession, time.time_ns()
+    rows.select(*STORE_COLUMNS).hint("rebalance", "year").write.partitionBy("year").parquet(_folder(path, snapshot))
+    (spark.createDataFrame([(snapshot, as_of)], MANIFEST).coalesce(1)
+     .write.mode("append").parquet(f"{path}/manifest"))
+    return _snapshot(spark, path, snapshot)
+
+
+def _folder(path: str, snapshot: int) -> str:
+    return f"{path}/snapshots/{snapshot}"
+
+
+def _snapshot(spark: SparkSession, path: str, snapshot: int) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).parquet(_folder(path, snapshot))
+
+
+def snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Finished snapshots with their ``as_of``; none if nothing was stored under ``path`` yet."""
+    return read_or_empty(spark, f"{path}/manifest", MANIFEST)
+
+
+def read_store(spark: SparkSession, path: str, as_of: dt.date | None = None) -> DataFrame | None:
+    """The snapshot in force, columns in store order, or None if there is none.
+
+    With ``as_of`` it is the newest one that was stored for that day.
+    """
+    finished = snapshots(spark, path)
+    if as_of is not None:
+        finished = finished.filter(F.col("as_of") == F.lit(as_of))
+    newest = finished.agg(F.max("snapshot")).first()[0]
+    return None if newest is None else _snapshot(spark, path, newest)
+
+
+def superseded(spark: SparkSession, path: str, before: dt.datetime) -> list[str]:
+    """Folders of snapshots that another one replaced before a given time.
+
+    Once no reader that started earlier is left, they may be deleted; the
+    library itself deletes no snapshot.
+    """
+    newer = F.lead("snapshot").over(Window.partitionBy("as_of").orderBy("snapshot"))
+    replaced = (snapshots(spark, path).withColumn("newer", newer)
+                .filter(F.col("newer") < int(before.timestamp() * 1_000_000_000)))
+    return [_folder(path, r.snapshot) for r in replaced.orderBy("snapshot").collect()]
+
+
+def stored_or_written(spark: SparkSession, path: str, rows: DataFrame, as_of: dt.date) -> DataFrame:
+    """The snapshot stored for ``as_of`` under ``path``, or ``rows`` written as such if there is none."""
+    stored = read_store(spark, path, as_of)
+    return write_store(rows, path, as_of) if stored is None else stored
 
 
 def freshness(bars: DataFrame, as_of: dt.date) -> DataFrame:
