@@ -31,7 +31,7 @@ def is_small(saved: DataFrame, row_bytes: int) -> bool:
     return saved.count() * row_bytes <= BROADCAST_BYTES
 
 
-def lookup_join(left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str] | str,
+def lookup_join(left: DataFrame, right: DataFrame, key: Sequence[str] | str, spread_by: Sequence[str] | str,
                 how: str = "inner", copies: int = COPIES, small: bool = False) -> DataFrame:
     """``left.join(right, key, how)`` with each key's left rows spread over ``copies`` tasks.
 
@@ -40,14 +40,15 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str, spread_by: Sequence
     columns whose hash picks the copy.  A right side known to be ``small`` is
     broadcast instead.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if small:
-        return left.join(F.broadcast(right), key, how)
+        return left.join(F.broadcast(right), keys, how)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
     lhs = left.withColumn("_copy", F.pmod(F.xxhash64(*spread), F.lit(copies)).cast("int"))
     rhs = right.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    return lhs.join(rhs, [key, "_copy"], how).drop("_copy")
+    return lhs.join(rhs, [*keys, "_copy"], how).drop("_copy")
 
 
 def key_buckets(left: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
