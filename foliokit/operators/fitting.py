@@ -73,6 +73,39 @@ def with_two_return_fit(aligned: DataFrame, key: str, p: str = "port_ret", a: st
             .withColumn("w_b", F.lit(1.0) - F.col("w_a")))
 
 
+def trailing_moments(rows: DataFrame, key: str, order: str, x: Column, y: Column, window: int) -> DataFrame:
+    """``rows`` that end a full window, with the population moments ``_vx``, ``_vy`` and ``_cxy`` of its rows.
+
+    The rows of a key are cut into blocks as long as the window.  A window is then the
+    end of one block and the start of the next, whose running moments are merged.
+    So each row costs the same whatever the window, and as moments are never
+    subtracted, an outlier leaves no rounding error behind once it is out of the window.
+    """
+    ordered = Window.partitionBy(key).orderBy(order)
+    blocks = Window.partitionBy(key, "_block")
+
+    def running(by: Column) -> Column:
+        frame = blocks.orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.struct(F.count(F.lit(1)).over(frame).cast("double").alias("n"), F.avg("_x").over(frame).alias("x"),
+                        F.avg("_y").over(frame).alias("y"), F.var_pop("_x").over(frame).alias("xx"),
+                        F.var_pop("_y").over(frame).alias("yy"), F.covar_pop("_x", "_y").over(frame).alias("xy"))
+
+    numbered = (rows.withColumn("_x", x).withColumn("_y", y).withColumn("_row", F.row_number().over(ordered) - 1)
+                .withColumn("_block", F.floor(F.col("_row") / window)))
+    parts = (numbered.withColumn("_end", running(F.col("_row").desc())).withColumn("_start", running(F.col("_row").asc()))
+             .withColumn("_end", F.lag("_end", window - 1).over(ordered)).filter(F.col("_row") >= window - 1))
+
+    def merged(a: str, b: str) -> Column:
+        start, end = F.col("_start"), F.col("_end")
+        total = start["n"] + end["n"]
+        apart = (end[a] - start[a]) * (end[b] - start[b])
+        both = (start[a + b] * start["n"] + end[a + b] * end["n"]) / total + apart * start["n"] * end["n"] / (total * total)
+        # The start of a block is a whole window only at the block's last row.
+        return F.when(start["n"] == window, start[a + b]).otherwise(both)
+
+    return parts.select(*rows.columns, merged("x", "x").alias("_vx"), merged("y", "y").alias("_vy"), merged("x", "y").alias("_cxy"))
+
+
 def tracking_error(aligned: DataFrame, key: str, weights: dict[str, Column],
                    p: str = "port_ret", periods_per_year: int = 252) -> DataFrame:
     """Per key: sqrt(periods x population variance of p - sum(w_k * r_k)), and n_days.
@@ -99,14 +132,18 @@ def fit_two_weights(aligned: DataFrame, key: str, p: str = "weight_p", a: str =
 def fit_two_weights_from_sums(sums: DataFrame, key: str) -> DataFrame:
     """``fit_two_weights`` from the ``_m_i_j`` sums of products of ``moment_columns``.
 
-    The fit needs sum(x y) and sum(x^2), which are differences of these sums.
     """
+    return (sums.withColumn("w_a", two_weight_fit())
+            .withColumn("w_b", F.lit(1.0) - F.col("w_a"))
+            .select(key, "w_a", "w_b", squared_distance([F.col("w_a"), F.col("w_b")]).alias("distance")))
+
+
+def two_weight_fit() -> Column:
+    """w_a from the ``_m_i_j`` sums: sum(x y) and sum(x^2) are differences of these."""
     m = {ij: F.col(f"_m_{ij}") for ij in ("0_1", "0_2", "1_1", "1_2", "2_2")}
     sxy = m["0_1"] - m["0_2"] - m["1_2"] + m["2_2"]
     sxx = m["1_1"] - F.lit(2.0) * m["1_2"] + m["2_2"]
-    return (sums.withColumn("w_a", clipped_weight(sxy, sxx))
-            .withColumn("w_b", F.lit(1.0) - F.col("w_a"))
-            .select(key, "w_a", "w_b", squared_distance([F.col("w_a"), F.col("w_b")]).alias("distance")))
+    return clipped_weight(sxy, sxx)
 
 
 def squared_distance(weights: Sequence[Column]) -> Column:

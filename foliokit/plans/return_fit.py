@@ -231,19 +231,12 @@ def rolling_return_blend_fit(spark: SparkSession, data_dir: str,
                              window: int = ROLLING_WINDOW) -> DataFrame:
     """The two-benchmark fit refitted on each trailing ``window`` of aligned dates.
 
-    Sliding population moments over a row frame per statement; the tracking
-    error follows from the moments: var(y - w x) = var(y) - 2 w cov + w^2 var(x).
+    The tracking error follows from the windows' moments:
+    var(y - w x) = var(y) - 2 w cov + w^2 var(x).
     """
-    aligned = aligned_pair(spark, data_dir)
-    ordered = Window.partitionBy("statement_id").orderBy("trade_date")
-    frame = ordered.rowsBetween(-(window - 1), Window.currentRow)
     x = F.col("ret_a") - F.col("ret_b")
     y = F.col("port_ret") - F.col("ret_b")
-    mom = (aligned.withColumn("_rn", F.row_number().over(ordered))
-           .withColumn("_cxy", F.covar_pop(x, y).over(frame))
-           .withColumn("_vx", F.var_pop(x).over(frame))
-           .withColumn("_vy", F.var_pop(y).over(frame))
-           .filter(F.col("_rn") >= window))
+    mom = FT.trailing_moments(aligned_pair(spark, data_dir), "statement_id", "trade_date", x, y, window)
     wa = FT.clipped_weight(F.col("_cxy"), F.col("_vx"))
     var = F.col("_vy") - 2 * F.col("w_a") * F.col("_cxy") + F.col("w_a") ** 2 * F.col("_vx")
     return (mom.withColumn("w_a", wa)

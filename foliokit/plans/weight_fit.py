@@ -6,20 +6,22 @@ constituent lists, gathered into a single row, to every statement.  The fits
 and distances need only sums over it.  A member that is not held adds nothing
 to the sums with the statement's own weights, so these come from the held
 symbols alone; the sums between indexes are the same for every statement.
+The comparison report takes its few rows from the held symbols and the members
+that are not held, without listing the universe.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from foliokit.functions.fmt import format_dollars, format_percent, format_signed_percent, format_text
 from foliokit.operators import fitting as FT
 from foliokit.operators import weights as W
-from foliokit.operators.joins import lookup_join
+from foliokit.operators.joins import is_small, lookup_join
 from foliokit.plans.statements import sleeve
 from foliokit.sources.tables import read_table
 
@@ -29,6 +31,8 @@ MULTI_INDEXES = ("LC30", "TQ25", "DV20")
 CONSTITUENT_LABEL = "--- INDEX CONSTITUENT ---"
 BAND = 0.5  # percentage points
 TOP_K = 40
+#: Bytes that an index member takes in memory, at most.
+MEMBER_BYTES = 200
 
 
 def member_weights(index_weights: DataFrame, indexes: Sequence[str]) -> DataFrame:
@@ -45,23 +49,57 @@ def index_members(index_weights: DataFrame, indexes: Sequence[str]) -> DataFrame
     return by_symbol.agg(F.collect_list(F.struct(*by_symbol.columns)).alias("members"))
 
 
+def product_sums(n_indexes: int, p: str) -> list[Column]:
+    """Sums of products of a statement's own weights ``p`` and the index weights w0, w1, ... beside them."""
+    own = F.col(p)
+    return [F.coalesce(F.sum(own * x), F.lit(0.0)).alias(f"_m_0_{i}")
+            for i, x in enumerate([own, *(F.col(f"w{i}") for i in range(n_indexes))])]
+
+
+def sums_between(index: DataFrame, n_indexes: int) -> DataFrame:
+    """One row with the sums of products of the index weights, which are the same for every statement."""
+    w = [F.col(f"w{i}") for i in range(n_indexes)]
+    return index.agg(*[F.coalesce(F.sum(w[i] * w[j]), F.lit(0.0)).alias(f"_m_{i + 1}_{j + 1}")
+                       for i in range(n_indexes) for j in range(i, n_indexes)])
+
+
 def universe_sums(lots: DataFrame, index_weights: DataFrame, indexes: Sequence[str]) -> DataFrame:
     """Per statement, the sums of products of its own and the index weights over its universe.
 
     Columns are named as by ``moment_columns``: 0 is the statement, 1.. the indexes.
     """
     index = member_weights(index_weights, indexes)
-    w = [F.col(f"w{i}") for i in range(len(indexes))]
-    p = F.col("weight_last")
-    zero = lambda total: F.coalesce(total, F.lit(0.0))
     own = (lookup_join(lots.select("statement_id", "symbol", "weight_last"), index, "symbol",
-                       "statement_id", "left")
-           .groupBy("statement_id")
-           .agg(zero(F.sum(p * p)).alias("_m_0_0"),
-                *[zero(F.sum(p * c)).alias(f"_m_0_{i + 1}") for i, c in enumerate(w)]))
-    between = index.agg(*[zero(F.sum(w[i] * w[j])).alias(f"_m_{i + 1}_{j + 1}")
-                          for i in range(len(w)) for j in range(i, len(w))])
-    return own.join(F.broadcast(between))
+                       "statement_id", "left", small=is_small(index, MEMBER_BYTES))
+           .groupBy("statement_id").agg(*product_sums(len(indexes), "weight_last")))
+    return own.join(F.broadcast(sums_between(index, len(indexes))))
+
+
+def largest_compared(lots: DataFrame, index_weights: DataFrame, indexes: Sequence[str], k: int,
+                     use_sum: bool = False) -> DataFrame:
+    """Each statement's fitted blend and the ``k`` first symbols of its universe, by weight and then by symbol.
+
+    The universe itself is never built.  Its first ``k`` symbols are among the ``k``
+    largest held ones and the first ``k`` members, in the order of symbols, that are
+    not held.  Returns the columns of ``align_weights`` with rank, w_a and w_b.
+    """
+    index = member_weights(index_weights, indexes)
+    zeros = dict.fromkeys(("w0", "w1"), 0.0)
+    held = lookup_join(lots.select("statement_id", "symbol", "security", F.col("weight_sum" if use_sum else "weight_last").alias("weight_p")),
+                       index, "symbol", "statement_id", "left", small=is_small(index, MEMBER_BYTES)).fillna(zeros)
+    entry = lambda weight, security, held: F.struct(
+        (F.lit(0.0) - weight).alias("order"), "symbol", security.alias("security"), F.lit(held).alias("held"),
+        weight.alias("weight_p"), F.col("w0").alias("weight_a"), F.col("w1").alias("weight_b"))
+    members = index.agg(F.sort_array(F.collect_list(entry(F.lit(0.0), F.lit(CONSTITUENT_LABEL), False))).alias("members"))
+    own = held.groupBy("statement_id").agg(
+        *product_sums(2, "weight_p"), F.collect_list("symbol").alias("symbols"),
+        F.slice(F.sort_array(F.collect_list(entry(F.col("weight_p"), F.col("security"), True))), 1, k).alias("held"))
+    sums = own.join(F.broadcast(sums_between(index, 2).join(members)))
+    others = F.slice(F.filter("members", lambda x: ~F.array_contains("symbols", x["symbol"])), 1, k)
+    first = F.slice(F.sort_array(F.concat("held", others)), 1, k)
+    fit = FT.two_weight_fit()
+    return (sums.select("statement_id", fit.alias("w_a"), (F.lit(1.0) - fit).alias("w_b"), F.posexplode(first).alias("place", "x"))
+            .select("statement_id", (F.col("place") + 1).alias("rank"), "w_a", "w_b", "x.*").drop("order"))
 
 
 def comparison_universe(lots: DataFrame, index_weights: DataFrame, indexes: Sequence[str],
@@ -112,29 +150,29 @@ def _pair(uni: DataFrame) -> DataFrame:
                     "weight_b"))
 
 
-def bands_of(aligned: DataFrame, band: float = BAND) -> DataFrame:
-    """Holding vs fitted blended index weight in percent, with a band label.
-
-    The two-index fit is computed per statement on the same rows (window
-    sums over the statement), so the universe is built once.
-    """
+def labelled(compared: DataFrame, band: float = BAND) -> DataFrame:
+    """Add holding and fitted blended index weight in percent, their difference and a band label."""
     sleeve_pct = F.lit(100.0) * F.col("weight_p")
     index_pct = F.lit(100.0) * (F.col("w_a") * F.col("weight_a") + F.col("w_b") * F.col("weight_b"))
     diff = F.col("sleeve_pct") - F.col("index_pct")
     action = (F.when(diff > band, F.lit("OVERWEIGHT")).when(diff < -band, F.lit("UNDERWEIGHT"))
               .otherwise(F.lit("MATCH")))
-    return (FT.with_two_weight_fit(aligned, "statement_id")
-            .withColumn("sleeve_pct", sleeve_pct).withColumn("index_pct", index_pct)
+    return (compared.withColumn("sleeve_pct", sleeve_pct).withColumn("index_pct", index_pct)
             .withColumn("diff_pct", diff).withColumn("action", action))
 
 
-def comparison_report(aligned: DataFrame, k: int = TOP_K) -> DataFrame:
+def bands_of(aligned: DataFrame, band: float = BAND) -> DataFrame:
+    """``labelled`` rows of whole universes.
+
+    The two-index fit is computed per statement on the same rows (window
+    sums over the statement), so the universe is built once.
+    """
+    return labelled(FT.with_two_weight_fit(aligned, "statement_id"), band)
+
+
+def comparison_report(lots: DataFrame, index_weights: DataFrame, k: int = TOP_K, use_sum: bool = False) -> DataFrame:
     """Top ``k`` universe rows by holding weight, then rows with neither weight positive dropped."""
-    banded = bands_of(aligned)
-    order = Window.partitionBy("statement_id").orderBy(F.col("weight_p").desc(),
-                                                        F.col("symbol").asc())
-    return (banded.withColumn("rank", F.row_number().over(order).cast("int"))
-            .filter(F.col("rank") <= k)
+    return (labelled(largest_compared(lots, index_weights, (INDEX_A, INDEX_B), k, use_sum))
             .filter((F.col("sleeve_pct") > 0) | (F.col("index_pct") > 0))
             .select("statement_id", "rank", "symbol", "security", "w_a", "w_b", "sleeve_pct",
                     "index_pct", "diff_pct", "action"))
@@ -168,17 +206,17 @@ def active_weight_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_comparison_report(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """The fitted blend and each statement's largest holdings against it (last lot)."""
-    return comparison_report(align_weights(spark, data_dir), k)
+    return comparison_report(W.collapse_lots(sleeve(spark, data_dir, "standard")),
+                             read_table(spark, data_dir, "index_weights"), k)
 
 
 def weight_comparison_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight comparison as text, with each statement's stock value and number of lines."""
     lines = sleeve(spark, data_dir, "standard")
-    lots = W.collapse_lots(lines)
-    aligned = _pair(comparison_universe(lots, read_table(spark, data_dir, "index_weights"), (INDEX_A, INDEX_B)))
+    report = comparison_report(W.collapse_lots(lines), read_table(spark, data_dir, "index_weights"))
     even = lambda name: F.when(F.abs(name) < 1e-12, F.lit(0.0)).otherwise(F.col(name))
     share = lambda name: F.col(name) / F.lit(100.0)
-    return (comparison_report(aligned).join(W.sleeve_summary(lines), "statement_id")
+    return (report.join(W.sleeve_summary(lines), "statement_id")
             .withColumn("diff_pct", even("diff_pct")).withColumn("sleeve_pct", even("sleeve_pct"))
             .withColumn("index_pct", even("index_pct"))
             .select("statement_id", "rank", format_text(F.col("security"), 45).alias("security"), "symbol",
@@ -192,7 +230,8 @@ def weight_comparison_display(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_comparison_report_sum_lots(spark: SparkSession, data_dir: str,
                                       k: int = TOP_K) -> DataFrame:
     """The same comparison with all lots of a symbol added together."""
-    return comparison_report(_pair(aligned_weights(spark, data_dir, use_sum=True)), k)
+    return comparison_report(W.collapse_lots(sleeve(spark, data_dir, "standard")),
+                             read_table(spark, data_dir, "index_weights"), k, use_sum=True)
 
 
 def index_overweight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
