@@ -48,9 +48,12 @@ def compound(ret: Column, in_set: Column, min_obs: int) -> Column:
 
 
 def cagr(ret: Column, periods_per_year: int) -> Column:
-    """Aggregate: (product of (1 + ret)) ^ (periods / n) - 1, no minimum count."""
-    return F.pow(F.product(F.lit(1.0) + ret),
-                 F.try_divide(F.lit(float(periods_per_year)), F.count(ret))) - F.lit(1.0)
+    """Aggregate: (product of (1 + ret)) ^ (periods / n) - 1, no minimum count.
+
+    NULL when more than everything was lost, as such a growth has no yearly rate.
+    """
+    growth = F.product(F.lit(1.0) + ret)
+    return F.when(growth >= 0, F.pow(growth, F.try_divide(F.lit(float(periods_per_year)), F.count(ret))) - F.lit(1.0))
 
 
 def volatility(ret: Column, periods_per_year: int) -> Column:

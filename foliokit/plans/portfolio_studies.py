@@ -54,16 +54,19 @@ def return_ranges(returns: DataFrame, keys: Sequence[str],
     """Worst, median and best return over every run of ``horizon`` consecutive returns.
 
     A period's return is the ratio of two running growth factors, so its cost
-    does not depend on the horizon.  After a total loss growth stays at 0;
-    periods that begin later are undefined and left out.
+    does not depend on the horizon.  Returns of -1 are left out of the growth
+    and counted: a period with such a total loss in it has the return -1.
     """
     by_date = Window.partitionBy(*keys).orderBy("trade_date")
+    running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    factor = F.lit(1.0) + F.col("ret")
     growth = (returns.filter(F.col("ret").isNotNull()).withColumn("n", F.row_number().over(by_date))
-              .withColumn("growth", F.product(F.lit(1.0) + F.col("ret")).over(
-                  by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    spans = [F.struct(F.lit(h).alias("horizon"), F.when(F.col("n") >= h, F.try_divide(
-        F.col("growth"), F.when(F.col("n") == h, F.lit(1.0)).otherwise(F.lag("growth", h).over(by_date)))
-        - F.lit(1.0)).alias("period")) for h in horizons]
+              .withColumn("growth", F.product(F.when(factor != 0, factor).otherwise(1.0)).over(running))
+              .withColumn("losses", F.count(F.when(factor == 0, True)).over(running)))
+    before = lambda name, first, h: F.when(F.col("n") == h, F.lit(first)).otherwise(F.lag(name, h).over(by_date))
+    spans = [F.struct(F.lit(h).alias("horizon"), F.when(F.col("n") >= h, F.when(
+        F.col("losses") > before("losses", 0, h), -1.0).otherwise(F.col("growth") / before("growth", 1.0, h) - 1))
+        .alias("period")) for h in horizons]
     periods = (growth.select(*keys, "trade_date", F.array(*spans).alias("spans"))
                .select(*keys, "trade_date", F.inline("spans")).filter(F.col("period").isNotNull()))
     settled = F.round("period", 12)  # so that rounding noise neither breaks ties nor makes losses
