@@ -62,35 +62,41 @@ def growth_and_drawdown(series: DataFrame, keys: Sequence[str], ret: str = "ret"
 
 # --- model portfolios --------------------------------------------------------
 
-def coverage(allocations: DataFrame, prices: DataFrame) -> DataFrame:
+def coverage(allocations: DataFrame, prices: DataFrame, small: bool = False) -> DataFrame:
     """Per portfolio: n_symbols, n_unpriced (symbols with no price), covered."""
     priced = prices.select("symbol").distinct().withColumn("_priced", F.lit(True))
-    return (lookup_join(allocations, priced, "symbol", "portfolio_id", "left")
+    return (lookup_join(allocations, priced, "symbol", "portfolio_id", "left", small=small)
             .groupBy("portfolio_id")
             .agg(F.count(F.lit(1)).alias("n_symbols"),
                  F.count(F.when(F.col("_priced").isNull(), True)).alias("n_unpriced"))
             .withColumn("covered", F.col("n_unpriced") == 0))
 
 
-def covered_allocations(allocations: DataFrame, prices: DataFrame) -> DataFrame:
+def covered_allocations(allocations: DataFrame, prices: DataFrame, small: bool = False) -> DataFrame:
     """Allocation rows of portfolios whose every symbol has a price, with n_symbols."""
-    cov = coverage(allocations, prices).filter("covered").select("portfolio_id", "n_symbols")
+    cov = coverage(allocations, prices, small).filter("covered").select("portfolio_id", "n_symbols")
     return allocations.join(cov, "portfolio_id")
 
 
-def complete_panel(allocations: DataFrame, prices: DataFrame) -> DataFrame:
+def complete_panel(allocations: DataFrame, prices: DataFrame, small: bool = False) -> DataFrame:
     """Covered portfolios' (portfolio, symbol, weight, trade_date, close) on complete dates.
 
     A complete date is one on which every symbol of the portfolio is priced.
     The holdings-by-history expansion goes through ``fanout_join`` and is then
     hash-partitioned once by portfolio_id; every later window and aggregate
-    keys on portfolio_id and reuses that partitioning.
+    keys on portfolio_id and reuses that partitioning.  With prices known to be
+    ``small``, the allocations are partitioned instead and the prices broadcast
+    to them, so that no row of the expansion is shuffled.
     """
-    alloc = covered_allocations(allocations, prices).select(
+    alloc = covered_allocations(allocations, prices, small).select(
         "portfolio_id", "symbol", "weight", "n_symbols")
-    panel = (fanout_join(alloc, prices.select("symbol", "trade_date", "close"), "symbol",
-                         "portfolio_id")
-             .repartition("portfolio_id"))
+    closes = prices.select("symbol", "trade_date", "close")
+    if small:
+        # With a given number, the few allocations are not drawn together into one task.
+        tasks = int(alloc.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        panel = alloc.repartition(tasks, "portfolio_id").join(F.broadcast(closes), "symbol")
+    else:
+        panel = fanout_join(alloc, closes, "symbol", "portfolio_id").repartition("portfolio_id")
     n_priced = F.count(F.lit(1)).over(Window.partitionBy("portfolio_id", "trade_date"))
     return (panel.withColumn("_n_priced", n_priced)
             .filter(F.col("_n_priced") == F.col("n_symbols"))
@@ -102,14 +108,15 @@ def complete_dates(allocations: DataFrame, prices: DataFrame) -> DataFrame:
     return complete_panel(allocations, prices).select("portfolio_id", "trade_date").distinct()
 
 
-def portfolio_daily_returns(allocations: DataFrame, prices: DataFrame) -> DataFrame:
+def portfolio_daily_returns(allocations: DataFrame, prices: DataFrame, small: bool = False) -> DataFrame:
     """Daily return of each covered fixed-weight portfolio on its complete dates.
 
     Each symbol's return runs from the portfolio's previous complete date, so
     a return can span skipped days; ret = sum of weight x return with weights
     as given (daily rebalancing).  The first complete date has no return.
+    ``small`` says that the prices are few enough to be broadcast.
     """
-    panel = complete_panel(allocations, prices)
+    panel = complete_panel(allocations, prices, small)
     w = Window.partitionBy("portfolio_id", "symbol").orderBy("trade_date")
     legs = (panel.withColumn("_prev", F.lag("close").over(w))
             .withColumn("_rn", F.row_number().over(w))

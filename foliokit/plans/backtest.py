@@ -21,17 +21,20 @@ from foliokit.functions.fmt import format_date, format_percent, format_ratio, fo
 from foliokit.operators import metrics as M
 from foliokit.operators import returns as R
 from foliokit.operators import tax as T
+from foliokit.operators.joins import is_small
 from foliokit.sources.models import model_portfolio_load
 from foliokit.sources.prices import close_prices
 from foliokit.session import new_run_dir, shared_dir
 from foliokit.sources.store import snapshot_rows, stored_or_written
-from foliokit.sources.tables import read_table
+from foliokit.sources.tables import read_table, saved
 
 AS_OF = dt.date(2026, 4, 17)
 # Backtest look-back in calendar days before as_of (about ten years).
 LOOKBACK_DAYS = 3690
 GROWTH_BASE = 100_000.0
 TOP_N = 20
+#: Bytes that a symbol, a date and a close take in a broadcast table.
+PRICE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,10 @@ def backtest_prices(spark: SparkSession, data_dir: str, alloc: DataFrame,
 
 def daily_returns(spark: SparkSession, data_dir: str,
                   window: BacktestWindow = BacktestWindow()) -> DataFrame:
+    """Daily returns of the covered portfolios, from closes that are curated once and stored."""
     alloc = allocations(spark, data_dir)
-    return R.portfolio_daily_returns(alloc, backtest_prices(spark, data_dir, alloc, window))
+    prices = saved(backtest_prices(spark, data_dir, alloc, window), "backtest-prices")
+    return R.portfolio_daily_returns(alloc, prices, is_small(prices, PRICE_BYTES))
 
 
 def drag(spark: SparkSession, data_dir: str) -> DataFrame:

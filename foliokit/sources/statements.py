@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliokit.functions.text import RULER, money_value, shares_value, trim_ws
+from foliokit.sources.files import NumberedLines
 
 HEADER_LINE = 5
 NEEDED_COLUMNS = {"security": "Security", "symbol": "Symbol", "shares": "Shares",
@@ -59,18 +60,13 @@ def field(fields: Column, position: Column) -> Column:
 def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     """statement_id, line_no and line of every ``<statement_id>.csv`` file in a folder.
 
-    A file is read as one value, as a line's number is its place in the file;
-    statements are at most a few hundred lines long and many share a task.
-    Files with other names are skipped.
+    Many small files share a task, and a large one is streamed.  Files with
+    other names are skipped.
     """
-    name = F.regexp_extract(F.col("_metadata.file_name"), r"^(\d+)\.csv$", 1)
-    # Only the last line's own end is removed, so an empty last line counts.
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n", -1)
-    return (spark.read.text(folder, wholetext=True)
-            .select(name.alias("name"), lines.alias("lines"))
-            .filter(F.col("name") != "")
-            .select(F.col("name").cast("long").alias("statement_id"), F.posexplode("lines").alias("at", "line"))
-            .select("statement_id", (F.col("at") + 1).alias("line_no"), "line"))
+    spark.dataSource.register(NumberedLines)
+    statement = F.regexp_extract("file_name", r"^(\d+)\.csv$", 1)
+    return (spark.read.format("numbered_lines").option("suffix", ".csv").load(folder)
+            .filter(statement != "").select(statement.cast("long").alias("statement_id"), "line_no", "line"))
 
 
 def distinct_lines(statement_lines: DataFrame) -> DataFrame:

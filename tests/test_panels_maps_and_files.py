@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from foliokit.sources.files import lines_of, packed
 from foliokit.sources.models import allocations_from_maps
 from foliokit.sources.panels import read_price_panels
 from foliokit.sources.statements import read_statement_files, statement_fields
@@ -45,6 +46,17 @@ def test_long_quoted_fields_and_empty_last_lines(spark, scratch_dir):
     assert (row.symbol, row.shares, row.market_value, row.security) == ("AAA", "1", "2", long.replace('""', '"'))
 
 
+def test_lines_across_reads_and_files_across_tasks():
+    text = b"a\r\n\nlong line\nb\rc\n\xc3\xa9\n\nend"
+    for size in (1, 2, 5, 100):
+        chunks = iter([text[i : i + size] for i in range(0, len(text), size)])
+        assert list(lines_of(chunks)) == ["a", "", "long line", "b\rc", "é", "", "end"]
+    assert list(lines_of(iter([]))) == [] and list(lines_of(iter([b"\n"]))) == [""]
+    groups = packed([(str(i), 100_000 * i) for i in range(30)], 2_000_000)
+    assert sorted(x for g in groups for x in g) == sorted(str(i) for i in range(30))
+    assert all(len(g) == 1 or sum(100_000 * int(x) for x in g) < 2_000_000 for g in groups) and len(groups) < 30
+
+
 def test_preambles_of_any_length(spark):
     header, position = "Security,Symbol,Shares,Market Value", "Name,{},1,2"
     rows = [(i, k, line) for i, n in ((1, 0), (2, 3), (3, 6), (4, 1), (5, 1))
