@@ -149,42 +149,59 @@ def latest_statements(statements: DataFrame, eligible: DataFrame) -> DataFrame:
             .select("account_id", "as_of", F.col("latest.statement_id").alias("statement_id")))
 
 
+def checked_statements(statements: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The manifest rows with ``n_lines`` and the ``reason`` why a statement cannot be used, if any.
+
+    It is 'truncated' when its distinct line count differs from the declared
+    ``line_count``, and 'no_header' when it has lines but its header lacks a
+    needed column.
+    """
+    counts = lines.groupBy("statement_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    return (statements.select("statement_id", "account_id", "as_of", "received_at", "line_count")
+            .join(counts, "statement_id", "left")
+            .join(headers.select("statement_id", "has_header"), "statement_id", "left")
+            .withColumn("n_lines", F.coalesce("n_lines", F.lit(0)))
+            .withColumn("reason", F.when(F.col("n_lines") != F.col("line_count"), "truncated")
+                        .when((F.col("n_lines") > 0) & ~F.coalesce("has_header", F.lit(False)), "no_header"))
+            .drop("has_header"))
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    """The statements that cannot be used, and why."""
+    return checked.filter(F.col("reason").isNotNull()).select(
+        "statement_id", "account_id", "as_of", "line_count", "n_lines", "reason")
+
+
+def holdings_of(lines: DataFrame, headers: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Parsed position lines of the chosen statements, without ruler and total rows.
+
+    Security as given, symbol trimmed (NULL if empty), shares and market value
+    parsed (percent signs kept, so '12%' is 0).
+    """
+    fields = fields_of(lines.join(chosen.select("statement_id"), "statement_id", "left_semi"),
+                       headers)
+    sym = trim_ws(F.col("symbol"))
+    return (fields.filter(~is_report_row(F.col("symbol"), F.col("security")))
+            .join(chosen, "statement_id")
+            .select("account_id", "as_of", "statement_id", "line_no", "security",
+                    F.when(sym != "", sym).alias("symbol"),
+                    shares_value("shares").alias("shares"),
+                    money_value("market_value", strip_percent=False).alias("market_value")))
+
+
 def statement_ingest(statements: DataFrame, statement_lines: DataFrame
                      ) -> tuple[DataFrame, DataFrame]:
     """Load delivered statements into holdings; returns (holdings, quarantine).
 
-    A statement is quarantined when its distinct line count differs from the
-    declared ``line_count`` ('truncated') or when it has lines but its header
-    lacks a needed column ('no_header').  Of the rest, each (account_id, as_of)
-    keeps only its latest delivery.  Holdings hold that statement's parsed
-    position lines without ruler and total rows: security as given, symbol
-    trimmed (NULL if empty), shares and market value parsed (percent signs
-    kept, so '12%' is 0).
+    Statements that fail ``checked_statements`` are quarantined.  Of the rest,
+    each (account_id, as_of) keeps only its latest delivery.
     """
     lines = distinct_lines(statement_lines)
     headers = header_positions(lines)
-    counts = lines.groupBy("statement_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    checked = (statements.select("statement_id", "account_id", "as_of", "line_count")
-               .join(counts, "statement_id", "left")
-               .join(headers.select("statement_id", "has_header"), "statement_id", "left")
-               .withColumn("n_lines", F.coalesce("n_lines", F.lit(0)))
-               .withColumn("reason", F.when(F.col("n_lines") != F.col("line_count"), "truncated")
-                           .when((F.col("n_lines") > 0) & ~F.coalesce("has_header", F.lit(False)),
-                                 "no_header")))
-    quarantine = checked.filter(F.col("reason").isNotNull()).select(
-        "statement_id", "account_id", "as_of", "line_count", "n_lines", "reason")
+    checked = checked_statements(statements, lines, headers)
     eligible = checked.filter(F.col("reason").isNull()).select("statement_id")
     chosen = latest_statements(statements, eligible)
-    fields = fields_of(lines.join(chosen.select("statement_id"), "statement_id", "left_semi"),
-                       headers)
-    sym = trim_ws(F.col("symbol"))
-    holdings = (fields.filter(~is_report_row(F.col("symbol"), F.col("security")))
-                .join(chosen, "statement_id")
-                .select("account_id", "as_of", "statement_id", "line_no", "security",
-                        F.when(sym != "", sym).alias("symbol"),
-                        shares_value("shares").alias("shares"),
-                        money_value("market_value", strip_percent=False).alias("market_value")))
-    return holdings, quarantine
+    return holdings_of(lines, headers, chosen), quarantined(checked)
 
 
 def latest_holdings(holdings: DataFrame) -> DataFrame:
