@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from foliokit.llm.storage import saved
 
 QUOTE = r"^(?:\s?>)+"
+#: Share of a quoted paragraph that must come from one message, and share of the whole
+#: quotation that its paragraphs must make up.  A greeting that two messages share links neither.
+MOST, ENOUGH = 0.5, 0.2
 
 
 def _level(line: Column) -> Column:
@@ -41,26 +44,34 @@ def _hash(passage: Column) -> Column:
 
 
 def _parts(lines: Column, level: int) -> Column:
-    """Each paragraph of one level and each line of it: number of the paragraph, hash and length."""
+    """Each paragraph of one level and each line of it: number and length of the paragraph, hash and own length."""
     # Lines of other levels end a paragraph, as empty lines do.
     text = F.array_join(F.transform(lines, lambda x: F.when(x.level == level, x.text).otherwise("")), "\n")
     found = F.flatten(F.transform(F.split(text, r"\n\s*\n"), lambda paragraph, i: F.transform(
         F.array_union(F.array(F.trim(paragraph)), F.split(F.trim(paragraph), "\n")), lambda x: F.struct(
-            i.alias("paragraph"), _hash(x).alias("hash"), F.length(x).alias("chars")))))
+            i.alias("paragraph"), F.length(F.trim(paragraph)).alias("whole"), _hash(x).alias("hash"), F.length(x).alias("chars")))))
     return F.filter(found, lambda x: x.hash.isNotNull())
 
 
 def _partly_quoted(quoting: DataFrame, parts: DataFrame) -> DataFrame:
-    """The messages that the parts in `quoted` come from: that of the longest passage, and the others."""
+    """The messages that the parts in `quoted` come from: that of the weightiest passage, and the others.
+
+    A passage weighs less the more messages it stands in.
+    """
     sources = parts.select(F.col("message_id").alias("source"), F.explode("own").alias("hash")).groupBy("hash").agg(
-        F.min("source").alias("source"))
-    best = F.max(F.struct("chars", "source")).alias("best")
-    return quoting.select("message_id", F.explode("quoted").alias("part")).select("message_id", "part.*").join(
-        sources, "hash").where("source < message_id").groupBy("message_id", "paragraph", "source").agg(
-            F.sum("chars").alias("chars")).groupBy("message_id", "paragraph").agg(best).select("message_id", "best.*").groupBy(
-                "message_id").agg(best, F.collect_set("source").alias("sources")).select(
-                    "message_id", F.col("best.source").alias("source"), F.array_sort(F.array_except(
-                        "sources", F.array("best.source"))).alias("others"))
+        F.min("source").alias("source"), F.count(F.lit(1)).alias("n"))
+    length = F.reduce(F.array_distinct(F.transform("quoted", lambda x: F.struct(x.paragraph, x.whole))), F.lit(0),
+                      lambda total, x: total + x.whole)
+    paragraphs = quoting.select("message_id", length.alias("length"), F.explode("quoted").alias("part")).select(
+        "message_id", "length", "part.*").join(sources, "hash").where("source < message_id").groupBy(
+            "message_id", "length", "paragraph", "whole", "source").agg(
+                F.sum("chars").alias("chars"), F.sum(F.col("chars") / F.col("n")).alias("weight")).where(
+                    F.col("chars") >= MOST * F.col("whole")).groupBy("message_id", "length", "paragraph", "whole").agg(
+                        F.max(F.struct("weight", "source")).alias("best"))
+    found = paragraphs.groupBy("message_id", "length", "best.source").agg(
+        F.sum("whole").alias("covered"), F.max("best.weight").alias("weight")).where(F.col("covered") >= ENOUGH * F.col("length"))
+    return found.groupBy("message_id").agg(F.max(F.struct("weight", "source")).alias("best"), F.collect_set("source").alias("sources")).select(
+        "message_id", F.col("best.source").alias("source"), F.array_sort(F.array_except("sources", F.array("best.source"))).alias("others"))
 
 
 def link(messages: DataFrame) -> DataFrame:
@@ -70,8 +81,9 @@ def link(messages: DataFrame) -> DataFrame:
     `conversation_id` (the message that started it), `place` (0 for that one, 1
     for answers to it, and so on), `message_id`, `answers` (null at a start),
     `also_quotes` and `text` without quotes.  A message that quotes paragraphs or
-    lines of several others answers the one with the longest passage;
-    `also_quotes` has the rest.  A quoted text that several messages have is that
+    lines of several others answers the one with the longest and rarest passage;
+    `also_quotes` has the rest.  Lines that make up little of a quotation, such as
+    a greeting, link nothing.  A quoted text that several messages have is that
     of the smallest message_id among them; a message never answers a later one.
     Messages without an id are left out, and of repeated ids one counts.
     """

@@ -120,6 +120,16 @@ def test_quotations_become_reply_order(spark):
     assert rows[3].text == "Fine."
 
 
+def test_a_shared_greeting_links_nothing(spark):
+    # Invented mail: the quoted question was never delivered, and only its greeting stands in other messages.
+    lost = "Where is the budget report that the board asked for last week?"
+    mail = [(1, "Hi,\nlunch on Monday?"), (2, "Hi,\n\nis the printer broken again?"), (3, f"It is on your desk.\n> Hi,\n> {lost}"),
+            (4, f"It is on your desk.\n> Hi,\n>\n> {lost}"), (5, "No, it works.\n> Hi,\n>\n> is the printer broken again?\n> It was last week."),
+            (6, "Gladly.\n> lunch on Monday?")]
+    rows = quotation_links.link(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert {r.message_id: r.answers for r in rows} == {1: None, 2: None, 3: None, 4: None, 5: 2, 6: 1}
+
+
 def test_quoted_parts_link_to_their_messages(spark):
     # Made-up mail for the test.
     mail = [(1, "Hello,\nshall we meet?\n\nThe room is free at noon."), (2, "Hello,\nthe budget is done."),
