@@ -21,9 +21,11 @@ from pyspark.sql.window import Window
 from foliokit.functions.fmt import format_dollars, format_percent, format_signed_percent, format_text
 from foliokit.operators import fitting as FT
 from foliokit.operators import weights as W
+from foliokit.operators.cleaning import stock_sleeve
 from foliokit.operators.joins import is_small, lookup_join
-from foliokit.plans.statements import sleeve
-from foliokit.sources.tables import read_table
+from foliokit.plans.statements import ingest, sleeve
+from foliokit.sources.statements import statement_fields
+from foliokit.sources.tables import read_table, saved
 
 INDEX_A = "LC30"
 INDEX_B = "TQ25"
@@ -56,11 +58,16 @@ def product_sums(n_indexes: int, p: str) -> list[Column]:
             for i, x in enumerate([own, *(F.col(f"w{i}") for i in range(n_indexes))])]
 
 
-def sums_between(index: DataFrame, n_indexes: int) -> DataFrame:
-    """One row with the sums of products of the index weights, which are the same for every statement."""
+def between_sums(n_indexes: int) -> list[Column]:
+    """Sums of products of the index weights w0, w1, ... among each other."""
     w = [F.col(f"w{i}") for i in range(n_indexes)]
-    return index.agg(*[F.coalesce(F.sum(w[i] * w[j]), F.lit(0.0)).alias(f"_m_{i + 1}_{j + 1}")
-                       for i in range(n_indexes) for j in range(i, n_indexes)])
+    return [F.coalesce(F.sum(w[i] * w[j]), F.lit(0.0)).alias(f"_m_{i + 1}_{j + 1}")
+            for i in range(n_indexes) for j in range(i, n_indexes)]
+
+
+def sums_between(index: DataFrame, n_indexes: int) -> DataFrame:
+    """One row with the ``between_sums``, which are the same for every statement."""
+    return index.agg(*between_sums(n_indexes))
 
 
 def universe_sums(lots: DataFrame, index_weights: DataFrame, indexes: Sequence[str]) -> DataFrame:
@@ -150,6 +157,43 @@ def _pair(uni: DataFrame) -> DataFrame:
                     "weight_b"))
 
 
+def fits_by_date(lots: DataFrame, dated: DataFrame, index_history: DataFrame, index_a: str = INDEX_A,
+                 index_b: str = INDEX_B) -> DataFrame:
+    """The two-index fit of each statement with the member lists in force on its own date.
+
+    ``dated`` has account_id, as_of and statement_id of the statements to fit, and
+    ``index_history`` the whole member list of every review.  A list is in force
+    until the next one of its index.  Statements older than either index's first list
+    give no row.  ``prev_w_a`` is the account's fit on its date before.
+    """
+    members = index_history.filter(F.col("index_id").isin(index_a, index_b)).groupBy("index_id", "effective_date", "symbol").agg(
+        F.max("weight").alias("weight"))
+    small = is_small(members, MEMBER_BYTES)
+    of = lambda index, side: members.filter(F.col("index_id") == index).select(
+        "symbol", F.col("effective_date").alias(f"list_{side}"), F.col("weight").alias("w0" if side == "a" else "w1"))
+    a, b = of(index_a, "a"), of(index_b, "b")
+    # One row with the dates of all reviews.
+    reviews = index_history.agg(*[F.array_sort(F.collect_set(F.when(F.col("index_id") == i, F.col("effective_date")))).alias(f"dates_{s}")
+                                  for i, s in ((index_a, "a"), (index_b, "b"))])
+    in_force = lambda side: F.try_element_at(F.filter(f"dates_{side}", lambda d: d <= F.col("as_of")), F.lit(-1)).alias(f"list_{side}")
+    listed = dated.join(F.broadcast(reviews)).select("account_id", "as_of", "statement_id", in_force("a"), in_force("b")).dropna()
+    zeros = dict.fromkeys(("w0", "w1"), 0.0)
+    held = lots.select("statement_id", "symbol", "weight_last").join(listed, "statement_id")
+    for side, own in (("a", a), ("b", b)):
+        held = lookup_join(held, own, ["symbol", f"list_{side}"], "statement_id", "left", small=small)
+    own_sums = held.fillna(zeros).groupBy("account_id", "as_of", "statement_id", "list_a", "list_b").agg(*product_sums(2, "weight_last"))
+    # Sums between the lists, one row for each pair of reviews.
+    pairs = listed.select("list_a", "list_b").distinct()
+    between = (pairs.join(a, "list_a").select("list_a", "list_b", "symbol", "w0", F.lit(0.0).alias("w1"))
+               .unionByName(pairs.join(b, "list_b").select("list_a", "list_b", "symbol", F.lit(0.0).alias("w0"), "w1"))
+               .groupBy("list_a", "list_b", "symbol").agg(F.sum("w0").alias("w0"), F.sum("w1").alias("w1")))
+    sums = own_sums.join(between.groupBy("list_a", "list_b").agg(*between_sums(2)), ["list_a", "list_b"])
+    fits = FT.fit_two_weights_from_sums(sums, "statement_id")
+    by_date = Window.partitionBy("account_id").orderBy("as_of")
+    return listed.join(fits, "statement_id").select(
+        "account_id", "as_of", "statement_id", "list_a", "list_b", "w_a", "w_b", "distance", F.lag("w_a").over(by_date).alias("prev_w_a"))
+
+
 def labelled(compared: DataFrame, band: float = BAND) -> DataFrame:
     """Add holding and fitted blended index weight in percent, their difference and a band label."""
     sleeve_pct = F.lit(100.0) * F.col("weight_p")
@@ -234,6 +278,14 @@ def weight_comparison_report_sum_lots(spark: SparkSession, data_dir: str,
                              read_table(spark, data_dir, "index_weights"), k, use_sum=True)
 
 
+def index_fit_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's index blend at every statement date, by the member lists of that date."""
+    dated = saved(ingest(spark, data_dir)[0].select("account_id", "as_of", "statement_id").distinct(), "dated-statements")
+    lines = read_table(spark, data_dir, "statement_lines").join(dated, "statement_id", "left_semi")
+    return fits_by_date(W.collapse_lots(stock_sleeve(statement_fields(lines), "standard")), dated,
+                        read_table(spark, data_dir, "index_history"))
+
+
 def index_overweight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol across statements: how often it is over, in line with or under the blend."""
     bands = active_weight_bands(spark, data_dir)

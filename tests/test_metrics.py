@@ -179,3 +179,29 @@ def test_comparison_takes_the_first_of_the_whole_universe(spark, use_sum):
     for at, r in found.items():
         assert (r.symbol, r.security, r.action) == (expected[at].symbol, expected[at].security, expected[at].action)
         assert (r.w_a, r.index_pct, r.diff_pct) == pytest.approx((expected[at].w_a, expected[at].index_pct, expected[at].diff_pct), abs=1e-9)
+
+
+def test_index_fits_use_the_lists_in_force(spark):
+    rng = np.random.default_rng(9)
+    day = lambda month: dt.date(2025, month, 15)
+    reviews = {("LC30", 1): "ABC", ("LC30", 4): "BCD", ("LC30", 9): "AE", ("TQ25", 2): "AF", ("TQ25", 6): "DF", ("other", 1): "AB"}
+    history = [(i, s, float(rng.uniform(0.1, 0.5)), day(m)) for (i, m), symbols in reviews.items() for s in symbols]
+    dated = [(k % 2, day(m), 100 * k + m) for k in range(2) for m in (1, 2, 3, 6, 8, 12)]
+    held = {s: {x: float(w) for x, w in zip("ACDFG", rng.dirichlet(np.ones(5)), strict=True)} for _, _, s in dated}
+    lots = spark.createDataFrame([(s, x, w) for s, own in held.items() for x, w in own.items()], "statement_id long, symbol string, weight_last double")
+    found = {r.statement_id: r for r in weight_fit.fits_by_date(
+        lots, spark.createDataFrame(dated, "account_id long, as_of date, statement_id long"),
+        spark.createDataFrame(history, "index_id string, symbol string, weight double, effective_date date")).collect()}
+    assert found.keys() == {s for _, as_of, s in dated if as_of >= day(2)}
+    before = {}
+    for account, as_of, s in dated:
+        if s not in found:
+            continue
+        last = [max(d for i, _, _, d in history if i == index and d <= as_of) for index in ("LC30", "TQ25")]
+        a, b = ({x: w for i, x, w, d in history if (i, d) == at} for at in zip(("LC30", "TQ25"), last, strict=True))
+        p, a, b = (np.array([own.get(x, 0.0) for x in "ABCDEFG"]) for own in (held[s], a, b))
+        w = min(1.0, max(0.0, (p - b) @ (a - b) / ((a - b) @ (a - b))))
+        row = found[s]
+        assert [row.list_a, row.list_b] == last and row.prev_w_a == before.get(account)
+        assert (row.w_a, row.w_b, row.distance) == pytest.approx((w, 1 - w, ((p - w * a - (1 - w) * b) ** 2).sum()))
+        before[account] = row.w_a
