@@ -225,12 +225,23 @@ def test_falls_and_holding_periods(spark):
 
 @pytest.mark.parametrize("order", [("line", "statement"), ("statement", "line")])
 def test_streamed_statements_in_any_order_and_replayed(spark, data, scratch_dir, order):
-    table = lambda name: spark.read.parquet(f"{data}/{name}.parquet")
-    rows = statement_stream.tagged_union(table("statements"), table("statement_lines"))
-    batches = [rows.filter((rows.kind == kind) & (rows.statement_id % 2 == odd)) for kind in order for odd in (1, 0)]
-    for i, batch in enumerate([*batches, batches[-1]]):
-        statement_stream.apply_statement_batch(batch, min(i, 3), scratch_dir)  # the last batch comes twice
-    assert sorted(map(str, statement_stream.current_holdings(spark, scratch_dir).collect())) == sorted(
+    tables = {"statement": spark.read.parquet(f"{data}/statements.parquet"), "line": spark.read.parquet(f"{data}/statement_lines.parquet")}
+    checkpoint = f"{scratch_dir}/checkpoint"
+
+    def run() -> None:
+        streams = [spark.readStream.schema(df.schema).parquet(f"{scratch_dir}/{kind}") for kind, df in tables.items()]
+        statement_stream.start_statement_ingest(*streams, f"{scratch_dir}/table", checkpoint).awaitTermination()
+
+    for arriving, odd in [(kind, odd) for kind in order for odd in (1, 0)]:
+        for kind, df in tables.items():
+            df.filter((F.lit(kind) == arriving) & (F.col("statement_id") % 2 == odd)).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{kind}")
+        run()
+    # Without the record of its end, the last batch is run again, as after a failure.
+    last = max(int(x) for x in os.listdir(f"{checkpoint}/commits") if x.isdigit())
+    os.remove(f"{checkpoint}/commits/{last}")
+    os.remove(f"{checkpoint}/commits/.{last}.crc")
+    run()
+    assert sorted(map(str, statement_stream.current_holdings(spark, f"{scratch_dir}/table").collect())) == sorted(
         map(str, statements.ingest(spark, data)[0].collect()))
 
 
