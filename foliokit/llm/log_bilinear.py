@@ -4,7 +4,11 @@ The tokens of a text are its words, with A-Z in lower case, and one end.  The
 most frequent tokens and groups of the others, by their last two bytes, are the
 model's classes.  A class is predicted from the two before it: the sum of their
 vectors, times the vector of each class, gives the scores that a softmax turns
-into probabilities.  Inside a group a word has its share of the group's counts.
+into probabilities.  The words of a group lie in cells of similarly frequent
+ones.  A cell has its share of the group's counts, and a second softmax over the
+vectors of its words chooses among them by the same context.  Only words too
+rare for a vector have their share of the counts; the more text there is, the
+more words have one.
 
 The vectors are trained with noise-contrastive estimation on all training
 texts.  Every task trains a copy on what it reads, and the copies are averaged,
@@ -25,13 +29,18 @@ from pyspark.sql import functions as F
 from foliokit.llm.storage import saved
 from foliokit.llm.words import find_words, text_slices
 
-#: Frequent tokens that are classes of their own, groups of other tokens, and
-#: frequent tokens whose counts every task holds (12 bytes each).
-FREQUENT, GROUPS, HELD = 960, 64, 1 << 17
+#: Frequent tokens that are classes of their own, groups of other tokens, and words of a cell.
+FREQUENT, GROUPS, CELL = 960, 64, 64
 CLASSES, SLOT_BITS = FREQUENT + GROUPS, 21
-#: Length of the vectors, tokens of a training step, noise tokens of a step.
-WIDTH, STEP_TOKENS, NOISE = 24, 1_024, 32
-RATE, ROUNDS = 0.1, 2
+#: Every task holds the tokens that occur total ** (2 / 3) / HELD times or more.  There are at most HELD times the cube
+#: root of the total, and far fewer in practice: about 90,000 of 100 million tokens, each with some 250 bytes.
+HELD = 2_500
+#: Length of the vectors, tokens of a training step, noise tokens of a step and for each word of a cell.
+WIDTH, STEP_TOKENS, NOISE, CELL_NOISE = 24, 1_024, 32, 4
+#: Step size, rounds, and updates in a task up to which those of other tasks add to them.
+RATE, ROUNDS, FEW = 0.1, 2, 20
+#: First rows of the vectors of a class as the last one, as the last but one and as the next, and of words in cells.
+LAST, FORMER, NEXT, WORDS = (i * (CLASSES + 1) for i in range(4))
 #: Hash that stands for the end of a text, and class of what precedes it.
 END, BEFORE = 1, CLASSES
 #: Different tokens that a task counts before it passes the counts on.
@@ -42,7 +51,11 @@ _LOWER[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
 
 
 class Counts(NamedTuple):
-    """Training counts: of all tokens, of different ones, and the most frequent ones, those first."""
+    """Training counts: of all tokens, of different ones, and the most frequent ones, those first.
+
+    `rows` has the place of a held token among the words in cells, or -1;
+    `word_n` and `cells` have the count and the cell at each such place.
+    """
 
     total: int
     distinct: int
@@ -51,6 +64,9 @@ class Counts(NamedTuple):
     classes: np.ndarray
     class_n: np.ndarray
     group_mass: np.ndarray
+    rows: np.ndarray
+    word_n: np.ndarray
+    cells: np.ndarray
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -94,7 +110,7 @@ def count_tokens(texts: DataFrame) -> tuple[DataFrame, Counts]:
     table = saved(texts.select("text").mapInArrow(_counted, "token long, group int, n long")
                   .groupBy("token").agg(F.min("group").alias("group"), F.sum("n").alias("n")), "token-counts")
     total, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    held = table.orderBy(F.desc("n"), "token").limit(HELD).toPandas()
+    held = table.where(F.col("n") >= total ** (2 / 3) / HELD).toPandas().sort_values(["n", "token"], ascending=[False, True])
     held = held.iloc[np.sort(np.unique(_slot(held.token.to_numpy(np.int64).view(np.uint64)), return_index=True)[1])]
     own = held.token.to_numpy(np.int64).view(np.uint64), held.group.to_numpy(np.int64), held.n.to_numpy(np.int64)
     classes = np.where(np.arange(len(held)) < FREQUENT, np.arange(len(held)), FREQUENT + own[1])
@@ -106,7 +122,18 @@ def count_tokens(texts: DataFrame) -> tuple[DataFrame, Counts]:
         alone = own[1][:FREQUENT] == g
         class_n[FREQUENT + g] = x.n - own[2][:FREQUENT][alone].sum()
         mass[g] += class_n[FREQUENT + g] + 0.5 * (x.distinct - alone.sum())
-    return table, Counts(total, distinct, own[0], own[2], classes, class_n, mass)
+    inside = FREQUENT + np.argsort(own[1][FREQUENT:], kind="stable")
+    group = own[1][inside]
+    cells = np.arange(len(group)) - np.searchsorted(group, group)
+    cells = np.cumsum((cells % CELL == 0)) - 1
+    rows = np.full(len(held), -1)
+    rows[inside] = np.arange(len(inside))
+    return table, Counts(total, distinct, own[0], own[2], classes, class_n, mass, rows, own[2][inside], cells)
+
+
+def _cell_mass(counts: Counts) -> np.ndarray:
+    """Counts of each cell, with half a count more for each word."""
+    return np.bincount(counts.cells, counts.word_n + 0.5)
 
 
 def _slot(tokens: np.ndarray) -> np.ndarray:
@@ -119,17 +146,17 @@ class _Held:
     """Finds the held tokens by hash."""
 
     def __init__(self, counts: Counts):
-        self.tokens, self.n, self.classes = (np.append(x, last) for x, last in (
-            (counts.tokens, np.uint64(0)), (counts.n, -1), (counts.classes, -1)))
+        self.tokens, self.n, self.classes, self.rows = (np.append(x, last) for x, last in (
+            (counts.tokens, np.uint64(0)), (counts.n, -1), (counts.classes, -1), (counts.rows, -1)))
         self.slots = np.full(1 << SLOT_BITS, len(counts.tokens), np.int32)
         self.slots[_slot(counts.tokens)] = np.arange(len(counts.tokens))
 
-    def look_up(self, tokens: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each token, and its count or -1."""
+    def look_up(self, tokens: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class of each token, its count or -1, and its place among the words in cells or -1."""
         i = self.slots[_slot(tokens)]
         i = np.where(self.tokens[i] == tokens, i, len(self.tokens) - 1)
         classes = self.classes[i]
-        return np.where(classes < 0, FREQUENT + group, classes), self.n[i]
+        return np.where(classes < 0, FREQUENT + group, classes), self.n[i], self.rows[i]
 
 
 def _context(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,10 +170,16 @@ def _context(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _start(counts: Counts) -> np.ndarray:
-    """Vectors before training: per class as the last, as the last but one, and as the next; and its bias."""
-    values = np.random.default_rng(1).normal(0, 0.1, (CLASSES + 1, 3 * WIDTH + 1))
-    values[:CLASSES, -1] = np.log((counts.class_n + 0.5) / (counts.class_n + 0.5).sum())
-    return values.astype(np.float32)
+    """Vectors before training, each with its bias; those of words in cells give them their share of the counts."""
+    values = np.zeros((WORDS + len(counts.word_n), WIDTH + 1), np.float32)
+    values[:WORDS, :-1] = np.random.default_rng(1).normal(0, 0.1, (WORDS, WIDTH))
+    values[NEXT : NEXT + CLASSES, -1] = np.log((counts.class_n + 0.5) / (counts.class_n + 0.5).sum())
+    values[WORDS:, -1] = np.log((counts.word_n + 0.5) / _cell_mass(counts)[counts.cells])
+    return values
+
+
+def _chance(scores: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
 
 
 class _Trainer:
@@ -154,31 +187,44 @@ class _Trainer:
 
     def __init__(self, values: np.ndarray, counts: Counts):
         self.values, self.squares = values.copy(), np.full(values.shape, 1e-2, np.float32)
+        self.updates = np.zeros(len(values), np.int64)
         share = (counts.class_n + 0.5) / (counts.class_n + 0.5).sum()
         self.log_share, self.steps = np.log(share * NOISE).astype(np.float32), np.cumsum(share)
-        self.random = np.random.default_rng(2)
+        # Shares in each cell sum to one, so that cell c covers [c, c + 1) of their running sum.
+        share = (counts.word_n + 0.5) / _cell_mass(counts)[counts.cells]
+        self.log_word_share, self.word_steps = np.log(share * CELL_NOISE).astype(np.float32), np.cumsum(share)
+        self.cells, self.random = counts.cells, np.random.default_rng(2)
 
-    def _move(self, rows: np.ndarray, part: slice, gradient: np.ndarray) -> None:
+    def _move(self, rows: np.ndarray, gradient: np.ndarray) -> None:
         order = np.argsort(rows, kind="stable")
         new = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        total, rows = np.add.reduceat(gradient[order], new), rows[order][new]
-        self.squares[rows, part] += total**2
-        self.values[rows, part] += RATE * total / np.sqrt(self.squares[rows, part])
+        total, own = np.add.reduceat(gradient[order], new), rows[order][new]
+        self.squares[own] += total**2
+        self.values[own] += RATE * total / np.sqrt(self.squares[own])
+        self.updates[own] += np.diff(new, append=len(rows))
 
-    def step(self, one: np.ndarray, two: np.ndarray, target: np.ndarray) -> None:
-        last, former, out = slice(0, WIDTH), slice(WIDTH, 2 * WIDTH), slice(2 * WIDTH, None)
+    def step(self, one: np.ndarray, two: np.ndarray, target: np.ndarray, words: np.ndarray) -> None:
+        v, n = self.values, len(target)
         noise = np.minimum(np.searchsorted(self.steps, self.random.random(NOISE)), CLASSES - 1)
-        v = self.values
-        context = np.ones((len(target), WIDTH + 1), np.float32)
-        context[:, :-1] = v[one, last] + v[two, former]
-        own, others = v[target, out], v[noise, out]
-        scores = (context * own).sum(axis=1) - self.log_share[target]
-        error = 1 / (1 + np.exp(np.clip(scores, -30, 30)))
-        wrong = -1 / (1 + np.exp(np.clip(self.log_share[noise] - context @ others.T, -30, 30)))
-        pull = (error[:, None] * own + wrong @ others)[:, :-1]
-        self._move(one, last, pull)
-        self._move(two, former, pull)
-        self._move(np.concatenate([target, noise]), out, np.concatenate([error[:, None] * context, wrong.T @ context]))
+        context = v[LAST + one] + v[FORMER + two]
+        context[:, -1] = 1
+        own, others = v[NEXT + target], v[NEXT + noise]
+        error = 1 - _chance((context * own).sum(axis=1) - self.log_share[target])
+        wrong = -_chance(context @ others.T - self.log_share[noise])
+        pull = error[:, None] * own + wrong @ others
+
+        inside = np.flatnonzero(words >= 0)
+        words, near = words[inside], context[inside]
+        drawn = np.searchsorted(self.word_steps, self.cells[words][:, None] + self.random.random((len(words), CELL_NOISE)))
+        drawn = np.column_stack([words, np.minimum(drawn, len(self.cells) - 1)])
+        options = v[WORDS + drawn]
+        blame = -_chance(np.einsum("ijk,ik->ij", options, near) - self.log_word_share[drawn])
+        blame[:, 0] += 1
+        pull[inside] += np.einsum("ij,ijk->ik", blame, options)
+        pull[:, -1] = 0
+        self._move(np.concatenate([LAST + one, FORMER + two, NEXT + target, NEXT + noise, WORDS + drawn.ravel()]),
+                   np.concatenate([pull, pull, error[:, None] * context, wrong.T @ context,
+                                   (blame[:, :, None] * near[:, None, :]).reshape(-1, WIDTH + 1)]))
 
 
 def train(texts: DataFrame, counts: Counts) -> np.ndarray:
@@ -188,35 +234,55 @@ def train(texts: DataFrame, counts: Counts) -> np.ndarray:
         start = values
 
         def trained(batches: Iterator[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
-            own, held, seen = _Trainer(start, counts), _Held(counts), 0
+            own, held = _Trainer(start, counts), _Held(counts)
             for batch in batches:
                 for _, tokens, group, first in _tokens(batch.column("text")):
-                    classes, _ = held.look_up(tokens, group)
+                    classes, _, words = held.look_up(tokens, group)
                     one, two = _context(classes, first)
                     for i in range(0, len(classes), STEP_TOKENS):
-                        own.step(*(x[i : i + STEP_TOKENS] for x in (one, two, classes)))
-                    seen += len(classes)
-            if seen:
-                rows = pa.FixedSizeListArray.from_arrays(own.values.astype(np.float64).ravel(), own.values.shape[1])
-                yield pa.record_batch({"row": np.arange(len(own.values), dtype=np.int32),
-                                       "seen": np.full(len(own.values), seen, np.int64),
-                                       "value": rows.cast(pa.list_(pa.float64()))})
+                        own.step(*(x[i : i + STEP_TOKENS] for x in (one, two, classes, words)))
+            moved = np.flatnonzero(own.updates)
+            for i in range(0, len(moved), 10_000):
+                rows = moved[i : i + 10_000]
+                value = pa.FixedSizeListArray.from_arrays(own.values[rows].ravel(), WIDTH + 1)
+                yield pa.record_batch({"row": rows.astype(np.int32), "updates": own.updates[rows],
+                                       "value": value.cast(pa.list_(pa.float32()))})
 
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part).select("text")
-        mean = own.mapInArrow(trained, "row int, seen long, value array<double>").groupBy("row").agg(F.array(*(
-            F.sum(F.col("value")[i] * F.col("seen")) / F.sum("seen") for i in range(values.shape[1]))).alias("value"))
-        found = mean.orderBy("row").collect()
-        if found:
-            values = np.array([x.value for x in found], np.float32)
+        mean = own.mapInArrow(trained, "row int, updates long, value array<float>").groupBy("row").agg(
+            F.sum("updates").alias("updates"), F.count("*").alias("copies"), F.array(*(
+                F.sum(F.col("value")[i] * F.col("updates")) / F.sum("updates") for i in range(WIDTH + 1))).alias("value"))
+        found = mean.toArrow().combine_chunks()
+        if len(found):
+            row, updates, copies = (found[x].to_numpy() for x in ("row", "updates", "copies"))
+            value = found["value"].combine_chunks().flatten().to_numpy().reshape(len(row), -1)
+            # The mean of copies that hardly moved would waste most updates of rare words.
+            further = np.sqrt(np.minimum(copies, 1 + FEW * copies / updates))
+            values = start.copy()
+            values[row] += further[:, None] * (value - start[row])
     return values
 
 
+def _log_in_cells(values: np.ndarray, counts: Counts, context: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Logarithm of the probability of each word among those of its cell."""
+    out = np.empty(len(words))
+    order = np.argsort(counts.cells[words], kind="stable")
+    cells = counts.cells[words[order]]
+    for part in np.split(order, np.flatnonzero(np.diff(cells)) + 1) if len(order) else ():
+        low, high = np.searchsorted(counts.cells, counts.cells[words[part[0]]] + np.arange(2))
+        options = values[WORDS + low : WORDS + high]
+        scores = context[part] @ options[:, :-1].T + options[:, -1]
+        scores -= scores.max(axis=1, keepdims=True)
+        out[part] = scores[np.arange(len(part)), words[part] - low] - np.log(np.exp(scores).sum(axis=1))
+    return out
+
+
 _SUMS: dict[bytes, np.ndarray] = {}
 
 
 def _log_sums(values: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """Logarithm of the sum over all classes for each context; this Python worker keeps them."""
-    name = values.tobytes()
+    name = values[:WORDS].tobytes()
     if name not in _SUMS:
         _SUMS.clear()
         _SUMS[name] = np.full((CLASSES + 1) ** 2, np.nan, np.float32)
@@ -224,8 +290,8 @@ def _log_sums(values: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarra
     new = np.unique(code[np.isnan(sums[code])])
     for i in range(0, len(new), 4_096):
         part = new[i : i + 4_096]
-        context = values[part // (CLASSES + 1), :WIDTH] + values[part % (CLASSES + 1), WIDTH : 2 * WIDTH]
-        scores = context @ values[:CLASSES, 2 * WIDTH : -1].T + values[:CLASSES, -1]
+        context = values[LAST + part // (CLASSES + 1), :-1] + values[FORMER + part % (CLASSES + 1), :-1]
+        scores = context @ values[NEXT : NEXT + CLASSES, :-1].T + values[NEXT : NEXT + CLASSES, -1]
         top = scores.max(axis=1, keepdims=True)
         sums[part] = np.log(np.exp(scores - top).sum(axis=1)) + top[:, 0]
     return sums[code]
@@ -240,20 +306,23 @@ def score(docs: DataFrame, table: DataFrame, counts: Counts, values: np.ndarray,
     that under the model.
     """
     fields = docs.select(*keep).schema
+    cell_share = np.log10(_cell_mass(counts))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_id, known = TaskContext.get().partitionId() << 33, _Held(counts)
         for batch in batches:
             for row, tokens, group, first in _tokens(batch.column("text")):
-                classes, n = known.look_up(tokens, group)
+                classes, n, words = known.look_up(tokens, group)
                 one, two = _context(classes, first)
-                context = values[one, :WIDTH] + values[two, WIDTH : 2 * WIDTH]
-                log = (context * values[classes, 2 * WIDTH : -1]).sum(axis=1) + values[classes, -1]
+                context = values[LAST + one, :-1] + values[FORMER + two, :-1]
+                log = (context * values[NEXT + classes, :-1]).sum(axis=1) + values[NEXT + classes, -1]
                 log = (log - _log_sums(values, one, two)).astype(float) / np.log(10)
                 in_group, held = classes >= FREQUENT, n >= 0
                 share = np.log10(np.where(held, n, 0.5) + 0.5)
                 log[in_group] -= np.log10(counts.group_mass)[classes[in_group] - FREQUENT]
-                log[in_group & held] += share[in_group & held]
+                inside = np.flatnonzero(words >= 0)
+                log[inside] += cell_share[counts.cells[words[inside]]] + _log_in_cells(
+                    values, counts, context[inside], words[inside]) / np.log(10)
                 rest = np.concatenate([[0], np.cumsum(~held)])[first]
                 texts = len(first) - 1
                 yield pa.RecordBatch.from_arrays([
