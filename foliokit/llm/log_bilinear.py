@@ -198,17 +198,18 @@ class _Trainer:
     def _move(self, rows: np.ndarray, gradient: np.ndarray) -> None:
         order = np.argsort(rows, kind="stable")
         new = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        total, own = np.add.reduceat(gradient[order], new), rows[order][new]
-        self.squares[own] += total**2
-        self.values[own] += RATE * total / np.sqrt(self.squares[own])
+        total, own = np.add.reduceat(gradient.take(order, axis=0), new), rows[order][new]
+        squares = self.squares.take(own, axis=0) + total**2
+        self.squares[own] = squares
+        self.values[own] = self.values.take(own, axis=0) + RATE * total / np.sqrt(squares)
         self.updates[own] += np.diff(new, append=len(rows))
 
     def step(self, one: np.ndarray, two: np.ndarray, target: np.ndarray, words: np.ndarray) -> None:
         v, n = self.values, len(target)
         noise = np.minimum(np.searchsorted(self.steps, self.random.random(NOISE)), CLASSES - 1)
-        context = v[LAST + one] + v[FORMER + two]
+        context = v.take(LAST + one, axis=0) + v.take(FORMER + two, axis=0)
         context[:, -1] = 1
-        own, others = v[NEXT + target], v[NEXT + noise]
+        own, others = v.take(NEXT + target, axis=0), v.take(NEXT + noise, axis=0)
         error = 1 - _chance((context * own).sum(axis=1) - self.log_share[target])
         wrong = -_chance(context @ others.T - self.log_share[noise])
         pull = error[:, None] * own + wrong @ others
@@ -217,7 +218,7 @@ class _Trainer:
         words, near = words[inside], context[inside]
         drawn = np.searchsorted(self.word_steps, self.cells[words][:, None] + self.random.random((len(words), CELL_NOISE)))
         drawn = np.column_stack([words, np.minimum(drawn, len(self.cells) - 1)])
-        options = v[WORDS + drawn]
+        options = v.take(WORDS + drawn, axis=0)
         blame = -_chance(np.einsum("ijk,ik->ij", options, near) - self.log_word_share[drawn])
         blame[:, 0] += 1
         pull[inside] += np.einsum("ij,ijk->ik", blame, options)
