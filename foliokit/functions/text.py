@@ -11,8 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any kind (spaces, tabs, Unicode spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space of any kind: spaces, tabs, line ends and Unicode spaces.
+WHITE_SPACE = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # A plain decimal number: optional sign, digits with at most one decimal point
 # (at least one digit), optional exponent.  Nothing else parses: no 'inf',
@@ -26,7 +26,7 @@ RULER = "-" * 25
 def trim_ws(col: Column | str) -> Column:
     """Strip leading and trailing white space, including tabs and Unicode spaces."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_plain_number(text: Column) -> Column:
@@ -42,8 +42,7 @@ def money_value(raw: Column | str, strip_percent: bool) -> Column:
     is 0, a plain number is its value, anything else is 0.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
-    removed = "[,$%]" if strip_percent else "[,$]"
-    text = trim_ws(F.regexp_replace(c, removed, ""))
+    text = trim_ws(F.translate(c, ",$%" if strip_percent else ",$", ""))
     return (F.when(c.isNull(), F.lit(None).cast("double"))
             .when((text == "") | (text == "-") | text.contains("---"), F.lit(0.0))
             .otherwise(F.coalesce(parse_plain_number(text), F.lit(0.0))))
@@ -52,18 +51,16 @@ def money_value(raw: Column | str, strip_percent: bool) -> Column:
 def shares_value(raw: Column | str) -> Column:
     """Clean a share-count cell: drop ',' and trim; a plain number or NULL."""
     c = F.col(raw) if isinstance(raw, str) else raw
-    return parse_plain_number(trim_ws(F.regexp_replace(c, ",", "")))
+    return parse_plain_number(trim_ws(F.translate(c, ",", "")))
 
 
 def contains_any(text: Column, keywords: Iterable[str]) -> Column:
     """True when ``text`` holds any keyword as a literal substring.
 
-    NULL text matches nothing (the result is False, never NULL).
+    NULL text matches nothing (the result is False, never NULL).  The keywords form
+    one array: a long chain of tests makes generated code too large for the JVM to compile.
     """
-    test = F.lit(False)
-    for word in keywords:
-        test = test | text.contains(word)
-    return F.coalesce(test, F.lit(False))
+    return F.coalesce(F.exists(F.array(*[F.lit(word) for word in keywords]), lambda word: text.contains(word)), F.lit(False))
 
 
 def is_ticker(symbol: Column) -> Column:

@@ -13,9 +13,9 @@ stock lines for three analyses:
   security, symbol, shares and market value required.
 
 Each rule is a column predicate, so a profile is a single filter over the
-parsed lines: no shuffle, all inside whole-stage code generation.  The same
-predicates give the per-rule audit, which charges every line to the first
-rule it fails.
+parsed lines, without a shuffle.  The texts that several rules test are computed
+once per line.  The same predicates give the per-rule audit, which charges every
+line to the first rule it fails.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliokit.functions.rows import computed
 from foliokit.functions.text import contains_any, is_ticker, money_value, shares_value, trim_ws
 from foliokit.sources.statements import is_report_row
 
@@ -69,66 +70,70 @@ PROFILES = {p.name: p for p in (BASIC, STANDARD, STRICT)}
 
 
 # --- single rules (each returns True where a line FAILS the rule) -------------
+# They take trimmed symbols and upper-cased security names.
 
 def missing_symbol(symbol: Column) -> Column:
-    """Symbol NULL, empty after trimming, or 'nan' in any case."""
-    t = trim_ws(symbol)
-    return symbol.isNull() | (t == "") | (F.lower(t) == "nan")
+    """Symbol NULL, empty, or 'nan' in any case."""
+    return symbol.isNull() | (symbol == "") | (F.lower(symbol) == "nan")
 
 
 def excluded_symbol(symbol: Column, excluded: Sequence[str]) -> Column:
-    """Trimmed symbol on the exclusion list (case-sensitive)."""
-    return F.coalesce(trim_ws(symbol).isin(*excluded), F.lit(False)) if excluded else F.lit(False)
+    """Symbol on the exclusion list (case-sensitive)."""
+    return F.coalesce(symbol.isin(*excluded), F.lit(False)) if excluded else F.lit(False)
 
 
-def cash_line(security: Column, symbol: Column, keywords: Sequence[str]) -> Column:
-    """Cash keyword in the upper-cased security, or symbol 'USD'."""
-    return contains_any(F.upper(security), keywords) | F.coalesce(trim_ws(symbol) == "USD",
-                                                                  F.lit(False))
+def cash_line(name: Column, symbol: Column, keywords: Sequence[str]) -> Column:
+    """Cash keyword in the name, or symbol 'USD'."""
+    return contains_any(name, keywords) | F.coalesce(symbol == "USD", F.lit(False))
 
 
 def mutual_fund(symbol: Column) -> Column:
-    """Five-character trimmed symbol ending in capital X."""
-    t = trim_ws(symbol)
-    return F.coalesce((F.length(t) == 5) & t.endswith("X"), F.lit(False))
+    """Five-character symbol ending in capital X."""
+    return F.coalesce((F.length(symbol) == 5) & symbol.endswith("X"), F.lit(False))
 
 
-def fund_name(security: Column, keywords: Sequence[str]) -> Column:
-    """Fund keyword in the upper-cased security (NULL matches nothing)."""
-    return contains_any(F.upper(security), keywords)
+def fund_name(name: Column, keywords: Sequence[str]) -> Column:
+    """Fund keyword in the name (NULL matches nothing)."""
+    return contains_any(name, keywords)
 
 
 def bad_ticker(symbol: Column) -> Column:
-    """Trimmed symbol is not 1 to 5 letters."""
-    return ~is_ticker(trim_ws(symbol))
+    """Symbol is not 1 to 5 letters."""
+    return ~is_ticker(symbol)
 
 
-def rule_failures(profile: Profile, security: Column, symbol: Column, shares: Column,
-                  market_value: Column) -> dict[str, Column]:
-    """Each audit rule of ``profile`` as a failure predicate (never NULL)."""
-    value = money_value(market_value, profile.strip_percent)
+def prepared(fields: DataFrame) -> DataFrame:
+    """Parsed lines with a trimmed symbol, the upper-cased name and whether it is a report row."""
+    return computed(fields, "statement_id", "line_no", "security", "shares", "market_value",
+                    symbol=trim_ws(F.col("symbol")), name=F.upper("security"),
+                    report_row=is_report_row(F.col("symbol"), F.col("security")))
+
+
+def rule_failures(profile: Profile) -> dict[str, Column]:
+    """Each audit rule of ``profile`` as a failure predicate (never NULL) over ``prepared`` lines."""
+    name, symbol = F.col("name"), F.col("symbol")
+    value = money_value("market_value", profile.strip_percent)
     never = F.lit(False)
     fails = {
-        "report_row": is_report_row(symbol, security),
+        "report_row": F.col("report_row"),
         "missing_symbol": missing_symbol(symbol),
         "excluded_symbol": excluded_symbol(symbol, profile.excluded),
-        "cash": cash_line(security, symbol, profile.cash_keywords) if profile.cash_keywords
+        "cash": cash_line(name, symbol, profile.cash_keywords) if profile.cash_keywords
         else never,
         "mutual_fund": mutual_fund(symbol) if profile.mutual_fund_rule else never,
-        "fund_name": fund_name(security, profile.fund_keywords),
+        "fund_name": fund_name(name, profile.fund_keywords),
         "ticker_shape": bad_ticker(symbol),
         "non_positive_value": F.coalesce(~(value > 0), F.lit(True)) if profile.positive_value
         else never,
-        "incomplete": (security.isNull() | symbol.isNull() | shares_value(shares).isNull()
+        "incomplete": (name.isNull() | symbol.isNull() | shares_value("shares").isNull()
                        | value.isNull()) if profile.require_complete else never,
     }
     return fails
 
 
-def first_failed_rule(profile: Profile, fields: DataFrame) -> Column:
-    """Name of the first rule a parsed line fails, or 'kept'."""
-    fails = rule_failures(profile, F.col("security"), F.col("symbol"), F.col("shares"),
-                          F.col("market_value"))
+def first_failed_rule(profile: Profile) -> Column:
+    """Name of the first rule that one of the ``prepared`` lines fails, or 'kept'."""
+    fails = rule_failures(profile)
     out = None
     for name in RULES[:-1]:
         out = F.when(fails[name], F.lit(name)) if out is None else out.when(fails[name],
@@ -145,16 +150,14 @@ def stock_sleeve(fields: DataFrame, profile: Profile | str) -> DataFrame:
     Repeated symbols (tax lots) stay separate lines.
     """
     p = PROFILES[profile] if isinstance(profile, str) else profile
-    fails = rule_failures(p, F.col("security"), F.col("symbol"), F.col("shares"),
-                          F.col("market_value"))
     keep = F.lit(True)
-    for cond in fails.values():
+    for cond in rule_failures(p).values():
         keep = keep & ~cond
-    cols = ["statement_id", "line_no", "security", trim_ws(F.col("symbol")).alias("symbol")]
+    cols = ["statement_id", "line_no", "security", "symbol"]
     if p.require_complete:
         cols.append(shares_value("shares").alias("shares"))
     cols.append(money_value("market_value", p.strip_percent).alias("market_value"))
-    return fields.filter(keep).select(*cols)
+    return prepared(fields).filter(keep).select(*cols)
 
 
 def filter_audit(fields: DataFrame, profiles: Sequence[Profile] = (BASIC, STANDARD, STRICT)
@@ -165,12 +168,9 @@ def filter_audit(fields: DataFrame, profiles: Sequence[Profile] = (BASIC, STANDA
     counts included.  One aggregate keyed by statement: the per-profile rule
     is computed as a column, counted with conditional sums, then unpivoted.
     """
-    aggs = []
-    for p in profiles:
-        rule = first_failed_rule(p, fields)
-        for r in RULES:
-            aggs.append(F.count(F.when(rule == r, True)).alias(f"{p.name}__{r}"))
-    wide = fields.groupBy("statement_id").agg(*aggs)
+    charged = computed(prepared(fields), "statement_id", **{p.name: first_failed_rule(p) for p in profiles})
+    wide = charged.groupBy("statement_id").agg(*[
+        F.count(F.when(F.col(p.name) == r, True)).alias(f"{p.name}__{r}") for p in profiles for r in RULES])
     stack = F.explode(F.array(*[
         F.struct(F.lit(p.name).alias("profile"), F.lit(r).alias("rule"),
                  F.col(f"{p.name}__{r}").alias("lines"))

@@ -51,7 +51,7 @@ def drop_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed symbols; lines with a missing, empty or 'nan' symbol dropped."""
     f = fields(spark, data_dir)
-    return f.filter(~C.missing_symbol(F.col("symbol"))).select(*KEYS, _trimmed())
+    return f.filter(~C.missing_symbol(trim_ws("symbol"))).select(*KEYS, _trimmed())
 
 
 def money_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def exclude_symbols(spark: SparkSession, data_dir: str,
                     excluded: tuple[str, ...] = C.EXCLUDED_SYMBOLS) -> DataFrame:
     """Lines whose trimmed symbol is not on the exclusion list."""
     f = fields(spark, data_dir)
-    return (f.filter(~C.excluded_symbol(F.col("symbol"), excluded))
+    return (f.filter(~C.excluded_symbol(trim_ws("symbol"), excluded))
             .select(*KEYS, "security", _trimmed()))
 
 
@@ -79,28 +79,28 @@ def exclude_cash(spark: SparkSession, data_dir: str,
                  keywords: tuple[str, ...] = C.CASH_KEYWORDS) -> DataFrame:
     """Lines without a cash keyword in the name and without symbol 'USD'."""
     f = fields(spark, data_dir)
-    return (f.filter(~C.cash_line(F.col("security"), F.col("symbol"), keywords))
+    return (f.filter(~C.cash_line(F.upper("security"), trim_ws("symbol"), keywords))
             .select(*KEYS, "security", _trimmed()))
 
 
 def exclude_mutual_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose trimmed symbol is not five characters ending in capital X."""
     f = fields(spark, data_dir)
-    return f.filter(~C.mutual_fund(F.col("symbol"))).select(*KEYS, "security", _trimmed())
+    return f.filter(~C.mutual_fund(trim_ws("symbol"))).select(*KEYS, "security", _trimmed())
 
 
 def exclude_fund_names(spark: SparkSession, data_dir: str,
                        keywords: tuple[str, ...] = C.FUND_KEYWORDS_STANDARD) -> DataFrame:
     """Lines whose upper-cased name holds no ETF, fund, trust or bond keyword."""
     f = fields(spark, data_dir)
-    return (f.filter(~C.fund_name(F.col("security"), keywords))
+    return (f.filter(~C.fund_name(F.upper("security"), keywords))
             .select(*KEYS, "security", _trimmed()))
 
 
 def valid_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose trimmed symbol is one to five letters."""
     f = fields(spark, data_dir)
-    return f.filter(~C.bad_ticker(F.col("symbol"))).select(*KEYS, "security", _trimmed())
+    return f.filter(~C.bad_ticker(trim_ws("symbol"))).select(*KEYS, "security", _trimmed())
 
 
 def positive_positions(spark: SparkSession, data_dir: str) -> DataFrame:

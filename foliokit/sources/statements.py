@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliokit.functions.rows import computed
 from foliokit.functions.text import RULER, money_value, shares_value, trim_ws
 from foliokit.sources.files import NumberedLines
 
@@ -91,8 +92,7 @@ def header_positions(lines: DataFrame, header_line: str | int = HEADER_LINE) ->
     has_all = F.lit(True)
     for p in pos.values():
         has_all = has_all & (p > 0)
-    return (lines.filter(F.col("line_no") == _number(header_line))
-            .select("statement_id", names.alias("names"))
+    return (computed(lines.filter(F.col("line_no") == _number(header_line)), "statement_id", names=names)
             .select("statement_id", *[p.alias(f"pos_{k}") for k, p in pos.items()],
                     has_all.alias("has_header")))
 
@@ -124,10 +124,9 @@ def fields_of(lines: DataFrame, headers: DataFrame, header_line: str | int = HEA
     """Join de-duplicated lines to their header positions and cut out the fields."""
     body = lines.filter((F.col("line_no") > _number(header_line)) & (F.col("line") != ""))
     joined = body.join(headers.filter("has_header"), "statement_id")
-    fields = split_csv(F.col("line"))
-    return joined.select(
-        "statement_id", "line_no",
-        *[field(fields, F.col(f"pos_{k}")).alias(k) for k in NEEDED_COLUMNS])
+    cells = joined.withColumn("cells", split_csv(F.col("line")))
+    return computed(cells, "statement_id", "line_no",
+                    **{k: field(F.col("cells"), F.col(f"pos_{k}")) for k in NEEDED_COLUMNS})
 
 
 def is_report_row(symbol: Column, security: Column) -> Column:
