@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from foliokit.operators.joins import is_small, lookup_join
+from foliokit.operators.joins import is_small
 from foliokit.sources.prices import usable
 from foliokit.sources.tables import saved
 
@@ -23,17 +23,19 @@ MONTH_BYTES = 1_500
 
 
 def known_intervals(bars: DataFrame) -> DataFrame:
-    """Per usable delivery: symbol, trade_date, close, when it was known, and the current close of that date.
+    """Per usable delivery: symbol, its month, trade_date, close, when it was known, and the current close of that date.
 
     ``known_until`` is NULL for the current delivery, and ``close_now`` where the
     date has no usable close any more.
     """
-    per_date = Window.partitionBy("symbol", "trade_date")
+    # All steps, and the grouping by month, keep one partitioning.
+    per_date = Window.partitionBy("symbol", "_month", "trade_date")
     by_load = per_date.orderBy("loaded_at")
     whole = by_load.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     now = F.last("close").over(whole)
-    return (bars.select("symbol", "trade_date", "loaded_at", "close").dropDuplicates(["symbol", "trade_date", "loaded_at"])
-            .select("symbol", "trade_date", "close", F.col("loaded_at").alias("known_from"),
+    return (bars.select("symbol", F.trunc("trade_date", "month").alias("_month"), "trade_date", "loaded_at", "close")
+            .repartition("symbol", "_month").dropDuplicates(["symbol", "_month", "trade_date", "loaded_at"])
+            .select("symbol", "_month", "trade_date", "close", F.col("loaded_at").alias("known_from"),
                     F.lead("loaded_at").over(by_load).alias("known_until"), F.when(usable(now), now).alias("close_now"))
             .filter(usable(F.col("close"))))
 
@@ -47,26 +49,30 @@ def _latest(intervals: Column, day: Column, moment: Column | None) -> Column:
     return F.try_element_at(F.filter(intervals, holds), F.lit(-1))
 
 
-def with_known_price(asked: DataFrame, bars: DataFrame, day: str, moment: str | None, spread_by: list[str],
-                     name: str = "price") -> DataFrame:
+def _with_price(rows: DataFrame, intervals: str, day: str, moment: Column | None, kept: list[str], name: str) -> DataFrame:
+    """The columns ``kept`` and the price that a list of intervals gives for a day, or NULL."""
+    found = F.col("_found")
+    return rows.withColumn("_found", _latest(F.col(intervals), F.col(day), moment)).select(*kept, F.when(found.isNotNull(), F.struct(
+        *[found[c].alias(c) for c in ("trade_date", "close", "close_now")])).alias(name))
+
+
+def with_known_price(asked: DataFrame, bars: DataFrame, day: str, moment: str | None, name: str = "price") -> DataFrame:
     """Add the price of ``symbol`` on ``day`` as it was known at ``moment``, or as it is known now.
 
     The new column is a struct of trade_date, close and close_now, or NULL if the
-    symbol had no price up to that day.  ``spread_by`` names columns that differ
-    between the rows of one symbol, so that a widely held one meets its prices in many tasks.
+    symbol had no price up to that day.  Each list of prices is shuffled once; adaptive
+    execution splits the rows of a widely held symbol over several tasks.
     """
     at = F.col(moment) if moment else None
     entry = F.struct("trade_date", "known_from", "known_until", "close", "close_now")
-    months = saved(known_intervals(bars).groupBy("symbol", F.trunc("trade_date", "month").alias("_month"))
-                   .agg(F.sort_array(F.collect_list(entry)).alias("_own")), "price-months")
-    small = is_small(months, MONTH_BYTES)
-    found = lookup_join(asked.withColumn("_month", F.trunc(day, "month")), months, ["symbol", "_month"], spread_by, "left", small=small)
-    found = found.withColumn("_found", _latest(F.col("_own"), F.col(day), at)).drop("_own")
+    months = saved(known_intervals(bars).groupBy("symbol", "_month").agg(F.sort_array(F.collect_list(entry)).alias("_own")),
+                   "price-months")
+    by_month = F.broadcast(months) if is_small(months, MONTH_BYTES) else months
+    in_month = asked.withColumn("_month", F.trunc(day, "month")).join(by_month, ["symbol", "_month"], "left")
+    found = saved(_with_price(in_month, "_own", day, at, asked.columns, name), "month-prices")
     # The others look through the symbol's earlier months.
-    earlier = months.groupBy(F.col("symbol").alias("_open")).agg(F.flatten(F.transform(F.sort_array(
-        F.collect_list(F.struct("_month", "_own"))), lambda x: x["_own"])).alias("_all"))
-    rest = found.withColumn("_open", F.when(F.col("_found").isNull(), F.col("symbol")))
-    found = lookup_join(rest, earlier, "_open", spread_by, "left", small=small)
-    price = F.coalesce("_found", _latest(F.col("_all"), F.col(day), at))
-    return found.select(*asked.columns, F.when(price.isNotNull(), F.struct(
-        price["trade_date"].alias("trade_date"), price["close"].alias("close"), price["close_now"].alias("close_now"))).alias(name))
+    rest = found.filter(F.col(name).isNull()).drop(name)
+    earlier = months.join(rest.select("symbol").distinct(), "symbol", "left_semi").groupBy("symbol").agg(F.flatten(F.transform(
+        F.sort_array(F.collect_list(F.struct("_month", "_own"))), lambda x: x["_own"])).alias("_all"))
+    older = _with_price(rest.join(earlier, "symbol", "left"), "_all", day, at, asked.columns, name)
+    return found.filter(F.col(name).isNotNull()).unionByName(older)

@@ -23,8 +23,8 @@ def value_check(holdings: DataFrame, statements: DataFrame, bars: DataFrame) ->
     A position without any known price has NULL in the columns from price_date on.
     """
     received = statements.groupBy("statement_id").agg(F.max("received_at").alias("received_at"))
-    asked = holdings.filter(F.col("symbol").isNotNull()).join(received, "statement_id")
-    priced = with_known_price(asked, bars, "as_of", "received_at", ["statement_id", "line_no"])
+    asked = holdings.filter(F.col("symbol").isNotNull()).drop("security").join(received, "statement_id")
+    priced = with_known_price(asked, bars, "as_of", "received_at")
     value = F.col("shares") * F.col("price.close")
     gap = F.col("market_value") - value
     return priced.select(
@@ -55,7 +55,7 @@ def performance(holdings: DataFrame, bars: DataFrame, benchmark: str = BENCHMARK
         dates.select("account_id", "as_of", "next", F.lit(benchmark).alias("symbol"), F.lit(0.0).alias("value"), F.lit(True).alias("is_bench")))
     days = saved(lines.select("symbol", "as_of", "next").distinct(), "priced-days")
     asked = days.select("symbol", F.col("as_of").alias("day")).union(days.select("symbol", "next")).distinct()
-    prices = saved(with_known_price(asked, bars, "day", None, ["day"]).select("symbol", "day", F.col("price.close").alias("close")), "day-prices")
+    prices = saved(with_known_price(asked, bars, "day", None).select("symbol", "day", F.col("price.close").alias("close")), "day-prices")
     change = (days.join(prices.select("symbol", F.col("day").alias("as_of"), F.col("close").alias("before")), ["symbol", "as_of"])
               .join(prices.select("symbol", F.col("day").alias("next"), F.col("close").alias("after")), ["symbol", "next"])
               .filter(F.col("before") > 0).select("symbol", "as_of", "next", (F.col("after") / F.col("before")).alias("change")))

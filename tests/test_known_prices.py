@@ -76,3 +76,11 @@ def test_performance_between_statements(spark):
             assert r.hold_return == (None if expected is None else pytest.approx(expected))
             assert r.covered == (pytest.approx(base / total) if total > 0 else None)
             assert r.bench_return == pytest.approx(price("BXM", day) / price("BXM", before) - 1)
+
+
+def test_prices_are_not_copied_for_each_task(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    bars, statements, holdings = made_rows(4)
+    found = value_check(spark.createDataFrame(holdings, HOLDINGS), spark.createDataFrame(statements, "statement_id long, received_at timestamp"),
+                        spark.createDataFrame(bars, BARS))
+    assert "_copy" not in found._jdf.queryExecution().optimizedPlan().toString()
