@@ -74,4 +74,5 @@ def performance(holdings: DataFrame, bars: DataFrame, benchmark: str = BENCHMARK
 
 def account_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account's holdings earned between its statements, beside the broad benchmark."""
-    return performance(saved(ingest(spark, data_dir)[0], "holdings"), read_table(spark, data_dir, "daily_bars"))
+    holdings = ingest(spark, data_dir)[0].select("account_id", "as_of", "symbol", "market_value")
+    return performance(saved(holdings, "holdings"), read_table(spark, data_dir, "daily_bars"))
