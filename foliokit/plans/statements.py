@@ -17,7 +17,7 @@ from foliokit.operators import weights as W
 from foliokit.session import new_run_dir
 from foliokit.sources import statements as S
 from foliokit.sources.prices import BENCHMARKS, close_prices
-from foliokit.sources.tables import read_table
+from foliokit.sources.tables import read_table, saved
 
 KEYS = ["statement_id", "line_no"]
 
@@ -201,8 +201,10 @@ def statement_files_ingest(spark: SparkSession, data_dir: str, files_dir: str,
     Holdings and quarantine are written as by ``statement_ingest``.
     """
     out = out_dir or new_run_dir(spark, "statement_files_ingest")
-    holdings, quarantine = S.statement_ingest(read_table(spark, data_dir, "statements"),
-                                              S.read_statement_files(spark, files_dir))
+    statements = read_table(spark, data_dir, "statements")
+    # Stored, as the ingest uses the lines several times.
+    lines = saved(S.read_statement_files(spark, files_dir, statements), "statement-file-lines")
+    holdings, quarantine = S.statement_ingest(statements, lines)
     write_holdings(holdings, quarantine, out)
     return spark.read.schema(holdings.schema).parquet(f"{out}/holdings")
 

@@ -15,10 +15,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 #: Bytes of files that a task reads, and what opening a file counts as.
 TASK_BYTES, OPEN_BYTES = 64 << 20, 64 << 10
+#: Files that a task reads when their names are given.
+TASK_FILES = 4_000
 #: Bytes read from a file at once, and lines that are handed over together.
 READ_BYTES, BATCH_LINES = 1 << 20, 5_000
 
@@ -105,3 +108,21 @@ class NumberedLinesReader(DataSourceReader):
     def _batch(rows: list[tuple[str, int, str]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
             zip(*rows, strict=True), (pa.string(), pa.int32(), pa.string()), strict=True)], ["file_name", "line_no", "line"])
+
+
+def read_named_files(names: DataFrame, folder: str) -> DataFrame:
+    """``NumberedLines`` rows of the files of a folder that the column ``file_name`` lists.
+
+    No process holds the names of all files: each task looks for its own share of
+    them.  Files that do not exist give no rows.
+    """
+    reader = NumberedLinesReader(folder, "")
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = reader._files()
+        for batch in batches:
+            paths = [posixpath.join(root, name) for name in batch.column(0).to_pylist()]
+            yield from reader.read(FileGroup([x.path for x in files.get_file_info(paths) if x.type == pa.fs.FileType.File]))
+
+    n_tasks = names.count() // TASK_FILES + 1
+    return names.select("file_name").repartition(n_tasks, "file_name").mapInArrow(lines, NumberedLines({}).schema())

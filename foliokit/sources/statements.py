@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from foliokit.functions.rows import computed
 from foliokit.functions.text import RULER, money_value, shares_value, trim_ws
-from foliokit.sources.files import NumberedLines
+from foliokit.sources.files import NumberedLines, read_named_files
 
 HEADER_LINE = 5
 NEEDED_COLUMNS = {"security": "Security", "symbol": "Symbol", "shares": "Shares",
@@ -58,16 +58,21 @@ def field(fields: Column, position: Column) -> Column:
     return F.when(~value.isin(*MISSING_TOKENS), value)
 
 
-def read_statement_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_statement_files(spark: SparkSession, folder: str, statements: DataFrame | None = None) -> DataFrame:
     """statement_id, line_no and line of every ``<statement_id>.csv`` file in a folder.
 
     Many small files share a task, and a large one is streamed.  Files with
-    other names are skipped.
+    other names are skipped.  With ``statements`` only the files of their ids are
+    read, and the folder is never listed, so it may hold any number of files.
     """
-    spark.dataSource.register(NumberedLines)
     statement = F.regexp_extract("file_name", r"^(\d+)\.csv$", 1)
-    return (spark.read.format("numbered_lines").option("suffix", ".csv").load(folder)
-            .filter(statement != "").select(statement.cast("long").alias("statement_id"), "line_no", "line"))
+    if statements is None:
+        spark.dataSource.register(NumberedLines)
+        found = spark.read.format("numbered_lines").option("suffix", ".csv").load(folder)
+    else:
+        names = statements.select(F.concat(F.col("statement_id").cast("string"), F.lit(".csv")).alias("file_name")).distinct()
+        found = read_named_files(names, folder)
+    return (found.filter(statement != "").select(statement.cast("long").alias("statement_id"), "line_no", "line"))
 
 
 def distinct_lines(statement_lines: DataFrame) -> DataFrame:

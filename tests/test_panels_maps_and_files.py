@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from foliokit.sources.files import lines_of, packed
+from foliokit.sources.files import NumberedLinesReader, lines_of, packed
 from foliokit.sources.models import allocations_from_maps
 from foliokit.sources.panels import read_price_panels
 from foliokit.sources.statements import read_statement_files, statement_fields
@@ -46,6 +46,15 @@ def test_long_quoted_fields_and_empty_last_lines(spark, scratch_dir):
     assert (row.symbol, row.shares, row.market_value, row.security) == ("AAA", "1", "2", long.replace('""', '"'))
 
 
+def test_known_statements_are_read_without_listing_the_folder(spark, scratch_dir, monkeypatch):
+    for name in ("1.csv", "2.csv", "30.csv", "notes.csv"):
+        write(scratch_dir, name, f"{name}\n\nend")
+    monkeypatch.setattr(NumberedLinesReader, "partitions", None)
+    known = spark.createDataFrame([(1,), (30,), (30,), (4,)], "statement_id long")
+    found = {tuple(r) for r in read_statement_files(spark, scratch_dir, known).collect()}
+    assert found == {(i, n, line) for i in (1, 30) for n, line in ((1, f"{i}.csv"), (2, ""), (3, "end"))}
+
+
 def test_lines_across_reads_and_files_across_tasks():
     text = b"a\r\n\nlong line\nb\rc\n\xc3\xa9\n\nend"
     for size in (1, 2, 5, 100):
