@@ -6,6 +6,7 @@ code generation on the executors.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -16,8 +17,9 @@ WHITE_SPACE = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x2
 
 # A plain decimal number: optional sign, digits with at most one decimal point
 # (at least one digit), optional exponent.  Nothing else parses: no 'inf',
-# no '1_000', no parentheses.
-PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# no '1_000', no parentheses.  White space around it is left out of the group.
+PLAIN_NUMBER = (rf"^[{WHITE_SPACE}]*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
+                rf"[{WHITE_SPACE}]*+\z")
 
 # The symbol text of a statement's ruler row: 25 hyphens.
 RULER = "-" * 25
@@ -30,37 +32,49 @@ def trim_ws(col: Column | str) -> Column:
 
 
 def parse_plain_number(text: Column) -> Column:
-    """The value of ``text`` if it is a plain number, else NULL."""
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+    """The value of ``text`` without the white space around it if it is a plain number, else NULL.
+
+    The text is named once, so that whatever cleans it runs once per row.
+    """
+    return F.regexp_extract(text, PLAIN_NUMBER, 1).try_cast("double")
+
+
+def without(text: Column, characters: str) -> Column:
+    """``text`` with every one of the characters removed."""
+    for x in characters:
+        text = F.replace(text, F.lit(x), F.lit(""))
+    return text
 
 
 def money_value(raw: Column | str, strip_percent: bool) -> Column:
     """Clean a money cell.
 
     NULL stays NULL.  Otherwise ',' and '$' (and '%' when ``strip_percent``)
-    are removed and white space trimmed; empty text, '-' or text holding '---'
-    is 0, a plain number is its value, anything else is 0.
+    are removed and white space trimmed; a plain number is its value, and anything
+    else, such as empty text, '-' or '---', is 0.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
-    text = trim_ws(F.translate(c, ",$%" if strip_percent else ",$", ""))
-    return (F.when(c.isNull(), F.lit(None).cast("double"))
-            .when((text == "") | (text == "-") | text.contains("---"), F.lit(0.0))
-            .otherwise(F.coalesce(parse_plain_number(text), F.lit(0.0))))
+    number = parse_plain_number(without(c, ",$%" if strip_percent else ",$"))
+    return F.when(c.isNotNull(), F.coalesce(number, F.lit(0.0)))
 
 
 def shares_value(raw: Column | str) -> Column:
     """Clean a share-count cell: drop ',' and trim; a plain number or NULL."""
     c = F.col(raw) if isinstance(raw, str) else raw
-    return parse_plain_number(trim_ws(F.translate(c, ",", "")))
+    return parse_plain_number(without(c, ","))
 
 
 def contains_any(text: Column, keywords: Iterable[str]) -> Column:
     """True when ``text`` holds any keyword as a literal substring.
 
-    NULL text matches nothing (the result is False, never NULL).  The keywords form
-    one array: a long chain of tests makes generated code too large for the JVM to compile.
+    NULL text matches nothing (the result is False, never NULL).  All keywords are
+    looked for together, and only where one of their first characters stands.
     """
-    return F.coalesce(F.exists(F.array(*[F.lit(word) for word in keywords]), lambda word: text.contains(word)), F.lit(False))
+    words = list(keywords)
+    if not words:
+        return F.lit(False)
+    start = f"(?=[{''.join(sorted({re.escape(word[0]) for word in words}))}])" if all(words) else ""
+    return F.coalesce(text.rlike(f"{start}(?:{'|'.join(map(re.escape, words))})"), F.lit(False))
 
 
 def is_ticker(symbol: Column) -> Column:

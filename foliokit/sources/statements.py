@@ -40,22 +40,21 @@ MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 _CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
-def split_csv(line: Column) -> Column:
-    """Split one CSV line into an array of field texts, quotes removed."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+def raw_cells(line: Column) -> Column:
+    """Split one CSV line into an array of field texts as written, with their quotes."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
-    def unquote(x: Column) -> Column:
-        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-        inner = x.substr(F.lit(2), F.length(x) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
 
-    return F.transform(raw, unquote)
+def unquoted(cell: Column) -> Column:
+    """The text of one field without the quotes around it."""
+    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
+    return F.when(quoted, F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def field(fields: Column, position: Column) -> Column:
-    """The field at a 1-based position, NULL if absent or a missing-value token."""
-    value = F.when(F.size(fields) >= position, F.get(fields, position - 1))
-    return F.when(~value.isin(*MISSING_TOKENS), value)
+def split_csv(line: Column) -> Column:
+    """Split one CSV line into an array of field texts, quotes removed."""
+    return F.transform(raw_cells(line), unquoted)
 
 
 def read_statement_files(spark: SparkSession, folder: str, statements: DataFrame | None = None) -> DataFrame:
@@ -129,9 +128,11 @@ def fields_of(lines: DataFrame, headers: DataFrame, header_line: str | int = HEA
     """Join de-duplicated lines to their header positions and cut out the fields."""
     body = lines.filter((F.col("line_no") > _number(header_line)) & (F.col("line") != ""))
     joined = body.join(headers.filter("has_header"), "statement_id")
-    cells = joined.withColumn("cells", split_csv(F.col("line")))
-    return computed(cells, "statement_id", "line_no",
-                    **{k: field(F.col("cells"), F.col(f"pos_{k}")) for k in NEEDED_COLUMNS})
+    # Only the needed cells are unquoted; each select uses what the one before it worked out.
+    cells = joined.select("statement_id", "line_no", *[f"pos_{k}" for k in NEEDED_COLUMNS], raw_cells(F.col("line")).alias("cells"))
+    texts = cells.select("statement_id", "line_no", *[unquoted(F.get("cells", F.col(f"pos_{k}") - 1)).alias(k) for k in NEEDED_COLUMNS])
+    return computed(texts, "statement_id", "line_no",
+                    **{k: F.when(~F.col(k).isin(*MISSING_TOKENS), F.col(k)) for k in NEEDED_COLUMNS})
 
 
 def is_report_row(symbol: Column, security: Column) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from foliokit.functions.text import WHITE_SPACE, trim_ws
+from pyspark.sql import functions as F
+
+from foliokit.functions.text import WHITE_SPACE, contains_any, money_value, shares_value, trim_ws
 from foliokit.operators.cleaning import filter_audit, stock_sleeve
 from foliokit.sources.statements import statement_fields
 
@@ -23,3 +25,19 @@ def test_white_space_of_any_kind_is_trimmed(spark):
     texts = [WHITE_SPACE + "a b" + WHITE_SPACE, "\u200ba", "", WHITE_SPACE, None, "\u00e9\u3000"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(trim_ws("t")).collect()
     assert [r[0] for r in rows] == ["a b", "\u200ba", "", "", None, "\u00e9"]
+
+
+@pytest.mark.parametrize("clean", [lambda c: money_value(c, True), lambda c: money_value(c, False), shares_value])
+def test_a_cell_is_cleaned_once(spark, clean):
+    cells = spark.range(3).select(clean(F.reverse(F.col("id").cast("string"))).alias("value"))
+    # Once for the value and, for money, once to see whether there is any.
+    assert cells._jdf.queryExecution().optimizedPlan().toString().count("reverse(") <= 2
+
+
+def test_keywords_are_literal_text(spark):
+    names = spark.createDataFrame([("A.B FUND",), ("AXB",), ("A (C)",), ("",), (None,)], "name string")
+    found = lambda words: [r[0] for r in names.select(contains_any(F.col("name"), words)).collect()]
+    assert found(["A.B", "(C)"]) == [True, False, True, False, False]
+    assert found([" FUND", "]X", "^"]) == [True, False, False, False, False]
+    assert found([]) == [False] * 5
+    assert found([""]) == [True] * 4 + [False]
