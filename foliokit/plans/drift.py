@@ -8,8 +8,9 @@ Plan: one aggregate over the window's closes gives each symbol its first and
 last priced dates with their closes.  Those two closes are all that a statement
 can need: its window starts with the earliest first date among its symbols, so
 a symbol priced on that day has it as its own first date, and likewise at the
-end.  Sleeve lines look up that one row per symbol, then per-statement windows
-pick the dates and normalise the weights.
+end.  The aggregate is stored, and as it has one row per symbol it is broadcast
+unless there are very many.  Sleeve lines look it up as they are parsed, and
+per-statement windows over the same lines pick the dates and normalise the weights.
 """
 
 from __future__ import annotations
@@ -20,16 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from foliokit.operators.joins import lookup_join
+from foliokit.operators.joins import is_small, lookup_join
 from foliokit.plans.statements import sleeve
 from foliokit.sources.prices import close_prices
 from foliokit.functions.fmt import format_percent, format_signed_percent, format_text
-from foliokit.sources.tables import read_table
+from foliokit.sources.tables import read_table, saved
 
 WINDOW_START = dt.date(2025, 10, 16)
 WINDOW_END = dt.date(2026, 4, 16)  # inclusive
 TOP_K = 35
 MIN_TRADE = 1e-6  # shares
+#: Bytes that a symbol's endpoints take in memory, at most.
+ENDS_BYTES = 200
 
 
 def symbol_window_prices(prices: DataFrame) -> DataFrame:
@@ -40,27 +43,31 @@ def symbol_window_prices(prices: DataFrame) -> DataFrame:
         F.max_by("close", "trade_date").alias("last_close"))
 
 
-def endpoint_lookup(strict_sleeve: DataFrame, prices: DataFrame) -> DataFrame:
-    """(statement_id, symbol, then_date, now_date, price_then, price_now) per held symbol."""
-    held = strict_sleeve.select("statement_id", "symbol").distinct()
-    looked = lookup_join(held, symbol_window_prices(prices), "symbol", "statement_id", "left")
+def with_endpoints(held: DataFrame, ends: DataFrame, small: bool = False) -> DataFrame:
+    """``held`` with its statement's then_date and now_date, and its symbol's price_then and price_now.
+
+    ``ends`` is the output of ``symbol_window_prices``, broadcast if it is ``small``.
+    """
     per_stmt = Window.partitionBy("statement_id")
-    return (looked.repartition("statement_id")
+    return (lookup_join(held, ends, "symbol", "statement_id", "left", small=small)
             .withColumn("then_date", F.min("first_date").over(per_stmt))
             .withColumn("now_date", F.max("last_date").over(per_stmt))
-            .select("statement_id", "symbol", "then_date", "now_date",
+            .select(*held.columns, "then_date", "now_date",
                     F.when(F.col("first_date") == F.col("then_date"), F.col("first_close"))
                     .alias("price_then"),
                     F.when(F.col("last_date") == F.col("now_date"), F.col("last_close"))
                     .alias("price_now")))
 
 
-def drift_positions_of(strict_sleeve: DataFrame, endpoints: DataFrame) -> DataFrame:
+def endpoint_lookup(strict_sleeve: DataFrame, ends: DataFrame, small: bool = False) -> DataFrame:
+    """(statement_id, symbol, then_date, now_date, price_then, price_now) per held symbol."""
+    return with_endpoints(strict_sleeve.select("statement_id", "symbol").distinct(), ends, small)
+
+
+def drift_positions_of(strict_sleeve: DataFrame, ends: DataFrame, small: bool = False) -> DataFrame:
     """Weights then and now with shares fixed, drift and holding return per line."""
     per_stmt = Window.partitionBy("statement_id")
-    valued = (strict_sleeve.join(endpoints.select("statement_id", "symbol", "price_then",
-                                                  "price_now"),
-                                 ["statement_id", "symbol"], "left")
+    valued = (with_endpoints(strict_sleeve, ends, small)
               .withColumn("value_then", F.col("shares") * F.col("price_then"))
               .withColumn("value_now", F.col("shares") * F.col("price_now")))
 
@@ -118,14 +125,19 @@ def window_prices(spark: SparkSession, data_dir: str, start: dt.date = WINDOW_ST
                         end + dt.timedelta(days=1))
 
 
+def window_ends(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
+    """The stored ``symbol_window_prices`` of the window, and whether they are few enough to be broadcast."""
+    ends = saved(symbol_window_prices(window_prices(spark, data_dir)), "window-ends")
+    return ends, is_small(ends, ENDS_BYTES)
+
+
 def endpoint_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held stock's close on its statement's first and last window dates."""
-    return endpoint_lookup(sleeve(spark, data_dir, "strict"), window_prices(spark, data_dir))
+    return endpoint_lookup(sleeve(spark, data_dir, "strict"), *window_ends(spark, data_dir))
 
 
 def drift_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = sleeve(spark, data_dir, "strict")
-    return drift_positions_of(s, endpoint_lookup(s, window_prices(spark, data_dir)))
+    return drift_positions_of(sleeve(spark, data_dir, "strict"), *window_ends(spark, data_dir))
 
 
 def drift_report(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:

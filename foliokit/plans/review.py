@@ -44,7 +44,7 @@ def review(latest: DataFrame, fields: DataFrame, prices: DataFrame, index_weight
     index_mix = FT.fit_two_weights_from_sums(
         WF.universe_sums(W.collapse_lots(standard), index_weights, (WF.INDEX_A, WF.INDEX_B)), "statement_id")
     recent = prices.filter(date_range_filter("trade_date", D.WINDOW_START, D.WINDOW_END, end_inclusive=True))
-    drift = (D.drift_positions_of(strict, D.endpoint_lookup(strict, recent)).groupBy("statement_id")
+    drift = (D.drift_positions_of(strict, D.symbol_window_prices(recent)).groupBy("statement_id")
              .agg((F.sum(F.abs("drift")) / 2).alias("price_drift")))
     return (latest.join(W.sleeve_summary(standard), "statement_id", "left")
             .join(mix.select("statement_id", F.col("w_a").alias("bench_w_a"), F.col("w_b").alias("bench_w_b"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from foliokit.functions.text import WHITE_SPACE, contains_any, money_value, shares_value, trim_ws
 from foliokit.operators.cleaning import filter_audit, stock_sleeve
+from foliokit.plans.drift import drift_positions_of
 from foliokit.sources.statements import statement_fields
 
 
@@ -41,3 +42,12 @@ def test_keywords_are_literal_text(spark):
     assert found([" FUND", "]X", "^"]) == [True, False, False, False, False]
     assert found([]) == [False] * 5
     assert found([""]) == [True] * 4 + [False]
+
+
+def test_drift_reads_the_lines_once(spark):
+    source = spark.range(3).selectExpr("id AS statement_id", "5 AS line_no", "uuid() AS line")
+    ends = spark.createDataFrame([], "symbol string, first_date date, last_date date, first_close double, last_close double")
+    ends = ends.unionByName(spark.range(3).selectExpr("uuid() AS symbol", "current_date() AS first_date", "current_date() AS last_date",
+                                                      "rand() AS first_close", "rand() AS last_close"))
+    positions = drift_positions_of(stock_sleeve(statement_fields(source), "strict"), ends)
+    assert positions._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") <= 2
