@@ -256,7 +256,8 @@ def weight_comparison_report(spark: SparkSession, data_dir: str, k: int = TOP_K)
 
 def weight_comparison_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight comparison as text, with each statement's stock value and number of lines."""
-    lines = sleeve(spark, data_dir, "standard")
+    # Stored, as the report and the summary both read the lines.
+    lines = saved(sleeve(spark, data_dir, "standard"), "stock-lines")
     report = comparison_report(W.collapse_lots(lines), read_table(spark, data_dir, "index_weights"))
     even = lambda name: F.when(F.abs(name) < 1e-12, F.lit(0.0)).otherwise(F.col(name))
     share = lambda name: F.col(name) / F.lit(100.0)

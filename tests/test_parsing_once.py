@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foliokit.functions.text import WHITE_SPACE, contains_any, money_value, shares_value, trim_ws
 from foliokit.operators.cleaning import filter_audit, stock_sleeve
 from foliokit.plans.drift import drift_positions_of
+from foliokit.plans.weight_fit import weight_comparison_display
 from foliokit.sources.statements import statement_fields
 
 
@@ -51,3 +52,8 @@ def test_drift_reads_the_lines_once(spark):
                                                       "rand() AS first_close", "rand() AS last_close"))
     positions = drift_positions_of(stock_sleeve(statement_fields(source), "strict"), ends)
     assert positions._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") <= 2
+
+
+def test_displayed_comparison_reads_stored_lines(spark, sf0001):
+    shown = weight_comparison_display(spark, sf0001)
+    assert "regexp_extract_all(" not in shown._jdf.queryExecution().optimizedPlan().toString()
