@@ -15,16 +15,21 @@ priced, has to be looked at portfolio by portfolio.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from foliokit.operators.joins import BROADCAST_BYTES, fanout_join
+from foliokit.operators.joins import fanout_join
 from foliokit.operators.returns import simple_return
 
+#: Bytes up to which the returns of all symbols are sent to every task: 60,000 symbols over two years.
+BROADCAST_BYTES = 256 << 20
+
 
 class WindowDates(NamedTuple):
     """The dates of a price window.
@@ -85,11 +90,36 @@ def summed_returns(weights: DataFrame, arrays: DataFrame, n_symbols: int, n_date
 
     ``weights`` has the key, symbol and weight, with every symbol in ``arrays``.
     A portfolio holds a symbol at most once, so what is gathered for one portfolio
-    is bounded by the number of symbols.
+    is bounded by the number of symbols.  Unless the arrays are very large, every task
+    gets them as one matrix, and a portfolio gathers only the rows and weights it needs.
     """
-    held = fanout_join(weights.select(key, "symbol", "weight"), arrays, "symbol", key,
-                       small=n_symbols * n_dates * 8 <= BROADCAST_BYTES)
+    weight = F.coalesce("weight", F.lit(0.0)).alias("weight")
+    if n_symbols * n_dates * 8 <= BROADCAST_BYTES:
+        table = arrays.toArrow()
+        matrix = table["returns"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, n_dates)
+        places = arrays.sparkSession.createDataFrame(list(zip(table["symbol"].to_pylist(), range(table.num_rows))), "symbol string, place int")
+        return (weights.join(F.broadcast(places), "symbol").groupBy(key).agg(F.collect_list(F.struct("place", weight)).alias("held"))
+                .select(key, _matrix_sums(arrays.sparkSession, matrix)(F.col("held.place"), F.col("held.weight")).alias("returns"))
+                # Partitioned again as arrays, or the many rows made of them would have to be.
+                .repartition(key))
+    held = fanout_join(weights.select(key, "symbol", "weight"), arrays, "symbol", key)
     zero = F.array_repeat(F.lit(0.0), n_dates)
     total = F.reduce("held", zero, lambda done, x: F.zip_with(done, x["returns"], lambda a, r: a + x["weight"] * r))
-    return (held.groupBy(key).agg(F.collect_list(F.struct(F.coalesce("weight", F.lit(0.0)).alias("weight"), "returns")).alias("held"))
-            .select(key, total.alias("returns")))
+    return held.groupBy(key).agg(F.collect_list(F.struct(weight, "returns")).alias("held")).select(key, total.alias("returns"))
+
+
+def _matrix_sums(spark: SparkSession, matrix: np.ndarray) -> Callable[..., Column]:
+    """A function of places and weights that adds up the weighted rows of a matrix at these places."""
+    shared = spark.sparkContext.broadcast(matrix)
+
+    @F.arrow_udf("array<double>")
+    def sums(places: pa.Array, weights: pa.Array) -> pa.Array:
+        rows = shared.value
+        ends = places.offsets.to_numpy()
+        ends, place, weight = ends - ends[0], places.flatten().to_numpy(), weights.flatten().to_numpy()
+        out = np.empty((len(places), rows.shape[1]))
+        for i, (start, end) in enumerate(zip(ends[:-1], ends[1:])):
+            np.dot(weight[start:end], rows[place[start:end]], out=out[i])
+        return pa.ListArray.from_arrays(np.arange(len(out) + 1, dtype="int32") * rows.shape[1], out.ravel())
+
+    return sums

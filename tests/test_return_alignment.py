@@ -58,3 +58,12 @@ def test_alignment_equals_a_walk_through_each_calendar(spark, monkeypatch, gaps,
     assert len(found) == len(expected)
     for r in found:
         assert all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(r[2:], expected[r.statement_id, r.trade_date], strict=True))
+
+
+def test_returns_are_summed_as_one_matrix(spark):
+    arrays = spark.createDataFrame([("A", [1.0, 2.0]), ("B", [10.0, -4.0]), ("C", [5.0, 5.0])], "symbol string, returns array<double>")
+    weights = spark.createDataFrame([(1, "A", 0.5), (1, "B", 0.5), (2, "C", None), (3, "B", 1.0)], "k long, symbol string, weight double")
+    summed = panel.summed_returns(weights, arrays, 3, 2, "k")
+    assert {r.k: r.returns for r in summed.collect()} == {1: [5.5, -1.0], 2: [0.0, 0.0], 3: [10.0, -4.0]}
+    # A portfolio gathers places in the matrix, not copies of the arrays.
+    assert "zip_with" not in summed._jdf.queryExecution().optimizedPlan().toString()
