@@ -150,14 +150,18 @@ def stock_sleeve(fields: DataFrame, profile: Profile | str) -> DataFrame:
     Repeated symbols (tax lots) stay separate lines.
     """
     p = PROFILES[profile] if isinstance(profile, str) else profile
-    keep = F.lit(True)
-    for cond in rule_failures(p).values():
-        keep = keep & ~cond
-    cols = ["statement_id", "line_no", "security", "symbol"]
+    fails = rule_failures(p)
+    # Amounts are parsed once, and only in lines that pass the rules for their texts.
+    texts = F.lit(True)
+    for rule in ("report_row", "missing_symbol", "excluded_symbol", "mutual_fund", "ticker_shape", "cash", "fund_name"):
+        texts = texts & ~fails[rule]
+    amounts = {"market_value": money_value("market_value", p.strip_percent)}
     if p.require_complete:
-        cols.append(shares_value("shares").alias("shares"))
-    cols.append(money_value("market_value", p.strip_percent).alias("market_value"))
-    return prepared(fields).filter(keep).select(*cols)
+        amounts = {"shares": shares_value("shares"), **amounts}
+    stocks = computed(prepared(fields).filter(texts), "statement_id", "line_no", "security", "symbol", **amounts)
+    if p.positive_value:
+        stocks = stocks.filter(F.col("market_value") > 0)
+    return stocks.dropna(subset=["security", *amounts]) if p.require_complete else stocks
 
 
 def filter_audit(fields: DataFrame, profiles: Sequence[Profile] = (BASIC, STANDARD, STRICT)

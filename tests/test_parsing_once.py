@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foliokit.functions.text import WHITE_SPACE, contains_any, money_value, shares_value, trim_ws
 from foliokit.operators.cleaning import filter_audit, stock_sleeve
 from foliokit.plans.drift import drift_positions_of
+from foliokit.plans.statements import statement_turnover
 from foliokit.plans.weight_fit import weight_comparison_display
 from foliokit.sources.statements import statement_fields
 
@@ -57,3 +58,15 @@ def test_drift_reads_the_lines_once(spark):
 def test_displayed_comparison_reads_stored_lines(spark, sf0001):
     shown = weight_comparison_display(spark, sf0001)
     assert "regexp_extract_all(" not in shown._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("profile, amounts", [("basic", 1), ("standard", 1), ("strict", 2)])
+def test_amounts_are_parsed_once(spark, profile, amounts):
+    fields = spark.range(3).selectExpr("id AS statement_id", "5 AS line_no", *[f"uuid() AS {c}" for c in ("security", "symbol", "shares", "market_value")])
+    plan = stock_sleeve(fields, profile)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == amounts
+
+
+def test_turnover_reads_stored_values(spark, sf0001):
+    plan = statement_turnover(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all(" not in plan
