@@ -232,8 +232,9 @@ def turnover(holdings: DataFrame) -> DataFrame:
     Weights are NULL on a date whose total is not above 0.
     """
     dates = Window.partitionBy("account_id").orderBy("as_of")
-    held = (holdings.filter(F.col("symbol").isNotNull()).groupBy("account_id", "as_of", "symbol")
-            .agg(F.coalesce(F.sum("market_value"), F.lit(0.0)).alias("value")))
+    # Stored, as both the totals and the comparisons read it.
+    held = saved(holdings.filter(F.col("symbol").isNotNull()).groupBy("account_id", "as_of", "symbol")
+                 .agg(F.coalesce(F.sum("market_value"), F.lit(0.0)).alias("value")), "symbol-values")
     per_date = (held.groupBy("account_id", "as_of").agg(F.sum("value").alias("total"))
                 .withColumn("total", F.when(F.col("total") > 0, F.col("total")))
                 .withColumn("prev_as_of", F.lag("as_of").over(dates))
