@@ -12,8 +12,8 @@ stock lines for three analyses:
   parsed with percent signs kept, no positive-value rule, and every one of
   security, symbol, shares and market value required.
 
-Each rule is a column predicate, so a profile is a single filter over the
-parsed lines, without a shuffle.  The texts that several rules test are computed
+Each rule is a column predicate, so a profile only filters the parsed lines,
+without a shuffle.  The texts that several rules test are computed
 once per line.  The same predicates give the per-rule audit, which charges every
 line to the first rule it fails.
 """
