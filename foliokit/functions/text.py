@@ -68,13 +68,18 @@ def contains_any(text: Column, keywords: Iterable[str]) -> Column:
     """True when ``text`` holds any keyword as a literal substring.
 
     NULL text matches nothing (the result is False, never NULL).  All keywords are
-    looked for together, and only where one of their first characters stands.
+    looked for together, and each only where its first character stands.
     """
     words = list(keywords)
     if not words:
         return F.lit(False)
-    start = f"(?=[{''.join(sorted({re.escape(word[0]) for word in words}))}])" if all(words) else ""
-    return F.coalesce(text.rlike(f"{start}(?:{'|'.join(map(re.escape, words))})"), F.lit(False))
+    if not all(words):
+        return text.isNotNull()
+    rests: dict[str, list[str]] = {}
+    for word in words:
+        rests.setdefault(word[0], []).append(re.escape(word[1:]))
+    start = f"(?=[{''.join(sorted(map(re.escape, rests)))}])"
+    return F.coalesce(text.rlike(start + "(?:" + "|".join(f"{re.escape(x)}(?:{'|'.join(rest)})" for x, rest in rests.items()) + ")"), F.lit(False))
 
 
 def is_ticker(symbol: Column) -> Column:

@@ -151,14 +151,20 @@ def stock_sleeve(fields: DataFrame, profile: Profile | str) -> DataFrame:
     """
     p = PROFILES[profile] if isinstance(profile, str) else profile
     fails = rule_failures(p)
-    # Amounts are parsed once, and only in lines that pass the rules for their texts.
-    texts = F.lit(True)
-    for rule in ("report_row", "missing_symbol", "excluded_symbol", "mutual_fund", "ticker_shape", "cash", "fund_name"):
-        texts = texts & ~fails[rule]
+    # The short symbols are tested first, then the names, and amounts are parsed only in lines that pass.
+    symbols = F.lit(True)
+    for rule in ("missing_symbol", "excluded_symbol", "mutual_fund", "ticker_shape"):
+        symbols = symbols & ~fails[rule]
+    trimmed = computed(fields, "statement_id", "line_no", "security", "shares", "market_value", symbol=trim_ws(F.col("symbol"))).filter(symbols)
+    # A ruler's symbol is no ticker, so trimming hides no report row.  Cash and fund keywords are looked for together.
+    cash = p.cash_keywords or ()
+    named = trimmed.filter(~fund_name(F.upper("security"), (*cash, *p.fund_keywords)) & ~is_report_row(F.col("symbol"), F.col("security")))
+    if cash:
+        named = named.filter(F.col("symbol") != "USD")
     amounts = {"market_value": money_value("market_value", p.strip_percent)}
     if p.require_complete:
         amounts = {"shares": shares_value("shares"), **amounts}
-    stocks = computed(prepared(fields).filter(texts), "statement_id", "line_no", "security", "symbol", **amounts)
+    stocks = computed(named, "statement_id", "line_no", "security", "symbol", **amounts)
     if p.positive_value:
         stocks = stocks.filter(F.col("market_value") > 0)
     return stocks.dropna(subset=["security", *amounts]) if p.require_complete else stocks

@@ -67,6 +67,14 @@ def test_amounts_are_parsed_once(spark, profile, amounts):
     assert plan.count("regexp_extract(") == amounts
 
 
+@pytest.mark.parametrize("profile", ["basic", "standard", "strict"])
+def test_names_are_searched_once(spark, profile):
+    fields = spark.range(3).selectExpr("id AS statement_id", "5 AS line_no", *[f"uuid() AS {c}" for c in ("security", "symbol", "shares", "market_value")])
+    plan = stock_sleeve(fields, profile)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the shape of the symbol and once for all keywords in the name.
+    assert plan.count("RLIKE") == 2
+
+
 def test_turnover_reads_stored_values(spark, sf0001):
     plan = statement_turnover(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_extract_all(" not in plan
